@@ -1,0 +1,30 @@
+"""Fact-to-dimension joins with a checked broadcast.
+
+A dimension is broadcast only when the optimizer's size estimate is under a limit.  Beyond it the
+join is a shuffle join; with adaptive execution on, a fact key holding a large share of rows is split
+across several tasks (skew join) instead of landing in one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakesmith.session import estimated_bytes
+
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Join ``fact`` to ``dim`` on equal, non-null keys; broadcast ``dim`` only if it is provably small."""
+    if estimated_bytes(dim) <= broadcast_limit:
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
