@@ -289,3 +289,68 @@ def streaming_writes_report(spark: SparkSession, tables_dir: str, after: dt.date
         params["outputMode"].alias("output_mode"),
         params["queryId"].alias("query_id"),
     )
+
+
+# Reference SQL (DuckDB dialect).
+_VALID = "json_valid(line) AND ltrim(line) LIKE '{%'"
+PROGRESS_FLATTEN_SQL = (
+    "SELECT json_extract_string(line, '$.id') AS id, json_extract_string(line, '$.runId') AS run_id, "
+    "json_extract_string(line, '$.name') AS name, "
+    "TRY_CAST(json_extract_string(line, '$.timestamp') AS TIMESTAMPTZ) AS ts, "
+    "TRY_CAST(json_extract(line, '$.batchId') AS BIGINT) AS batch_id, "
+    "TRY_CAST(json_extract(line, '$.numInputRows') AS BIGINT) AS num_input_rows, "
+    "TRY_CAST(json_extract(line, '$.inputRowsPerSecond') AS DOUBLE) AS input_rows_per_second, "
+    "TRY_CAST(json_extract(line, '$.processedRowsPerSecond') AS DOUBLE) AS processed_rows_per_second, "
+    "TRY_CAST(json_extract(line, '$.durationMs.triggerExecution') AS BIGINT) AS trigger_ms, "
+    "TRY_CAST(json_extract(line, '$.durationMs.addBatch') AS BIGINT) AS add_batch_ms, "
+    "TRY_CAST(json_extract_string(line, '$.eventTime.watermark') AS TIMESTAMPTZ) AS watermark, "
+    "TRY_CAST(json_extract(line, '$.sink.numOutputRows') AS BIGINT) AS sink_rows "
+    f"FROM progress_log WHERE {_VALID}"
+)
+STREAM_DAILY_SUMMARY_SQL = (
+    f"WITH l AS (SELECT DISTINCT stream_id, date, line FROM progress_log WHERE {_VALID}) "
+    "SELECT stream_id, date, count(*) AS records, "
+    "CAST(sum(TRY_CAST(json_extract(line, '$.numInputRows') AS BIGINT)) AS BIGINT) AS input_rows, "
+    "count(*) FILTER (WHERE TRY_CAST(json_extract(line, '$.numInputRows') AS BIGINT) = 0) AS empty_batches, "
+    "max(TRY_CAST(json_extract(line, '$.batchId') AS BIGINT)) AS max_batch_id, "
+    "count(DISTINCT json_extract_string(line, '$.runId')) AS runs FROM l GROUP BY 1, 2"
+)
+TERMINATIONS_REPORT_SQL = (
+    "SELECT id AS stream_id, runId AS run_id, epoch_ms(timestamp) AS ended_at, exception IS NOT NULL AS failed, "
+    "split_part(exception, chr(10), 1) AS error FROM stream_terminations"
+)
+NEWEST_FIRST_SQL = (
+    "WITH p AS (SELECT origin.pipeline_id AS pid FROM flow_events GROUP BY 1 ORDER BY count(*) DESC, pid LIMIT 1) "
+    "SELECT id, timestamp, event_type, level, origin.update_id AS update_id, origin.flow_name AS flow_name, message "
+    "FROM flow_events WHERE origin.pipeline_id = (SELECT pid FROM p) ORDER BY timestamp DESC, id ASC"
+)
+ORIGIN_IDS_SQL = (
+    "SELECT origin.pipeline_id AS pipeline_id, max(origin.pipeline_name) AS pipeline_name FROM flow_events GROUP BY 1"
+)
+_AUTO = "CASE WHEN json_valid(details) THEN json_extract_string(details, '$.autoscale.{f}') END"
+AUTOSCALE_UTILIZATION_SQL = (
+    "WITH a AS (SELECT * FROM flow_events WHERE event_type = 'autoscale'), "
+    "u AS (SELECT origin.update_id AS uid FROM a GROUP BY 1 ORDER BY count(*) DESC, uid LIMIT 1), "
+    f"s AS (SELECT timestamp, {_AUTO.format(f='status')} AS status, "
+    f"TRY_CAST({_AUTO.format(f='requested_num_executors')} AS DOUBLE) AS req FROM a WHERE origin.update_id = (SELECT uid FROM u)) "
+    "SELECT timestamp, CASE WHEN status = 'RESIZING' THEN req END AS starting_num_executors, "
+    "CASE WHEN status = 'SUCCEEDED' THEN req END AS succeeded_num_executors, "
+    "CASE WHEN status = 'PARTIALLY_SUCCEEDED' THEN req END AS partially_succeeded_num_executors, "
+    "CASE WHEN status = 'FAILED' THEN req END AS failed_num_executors FROM s"
+)
+FLOW_UPDATE_SUMMARY_SQL = (
+    "WITH e AS (SELECT * FROM flow_events QUALIFY row_number() OVER (PARTITION BY id) = 1) "
+    "SELECT origin.update_id AS update_id, max(origin.pipeline_id) AS pipeline_id, min(timestamp) AS first_event, "
+    "max(timestamp) AS last_event, count(*) AS events, count(*) FILTER (WHERE event_type = 'autoscale') AS autoscale_events, "
+    f"CAST(max(CASE WHEN event_type = 'autoscale' THEN TRY_CAST({_AUTO.format(f='requested_num_executors')} AS DOUBLE) END) AS BIGINT) AS peak_requested, "
+    f"count(*) FILTER (WHERE event_type = 'autoscale' AND {_AUTO.format(f='status')} = 'FAILED') AS failed_resizes, "
+    "CAST(coalesce(sum(CASE WHEN event_type = 'flow_progress' AND json_valid(details) THEN "
+    "TRY_CAST(json_extract(details, '$.flow_progress.metrics.num_output_rows') AS BIGINT) END), 0) AS BIGINT) AS flow_rows "
+    "FROM e GROUP BY 1"
+)
+TABLE_WRITE_SUMMARY_SQL = (
+    "SELECT table_name, count(*) AS versions, max(version) AS last_version, max(timestamp) AS last_change, "
+    "CAST(sum(TRY_CAST(operationMetrics['numOutputRows'] AS BIGINT)) AS BIGINT) AS rows_written, "
+    "count(*) FILTER (WHERE operation IN ('WRITE', 'STREAMING UPDATE') AND operationMetrics['numOutputRows'] = '0') AS zero_row_writes "
+    "FROM write_history GROUP BY 1"
+)

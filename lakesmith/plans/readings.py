@@ -217,3 +217,78 @@ def name_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("device_id", normalize_name("device_name").alias("norm_name"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views named after the tables) stating what each job returns.
+READINGS_DISTINCT_SQL = "SELECT DISTINCT * FROM device_readings"
+DUPLICATE_IDENTITIES_SQL = (
+    "SELECT device_id, timestamp, count(*) AS n FROM device_readings "
+    "GROUP BY device_id, timestamp HAVING count(*) > 1"
+)
+DEVICE_LIST_SQL = "SELECT DISTINCT device_id FROM device_readings"
+RANK_TIES_SQL = (
+    "SELECT device_id, timestamp, "
+    "CAST(rank() OVER (PARTITION BY device_id ORDER BY device_id) AS INTEGER) AS rnk, "
+    "CAST(dense_rank() OVER (PARTITION BY device_id ORDER BY device_id) AS INTEGER) AS dense_rnk "
+    "FROM device_readings"
+)
+SEQUENCE_NUMBER_SQL = (
+    "SELECT device_id, timestamp, source_file, "
+    "CAST(dense_rank() OVER (PARTITION BY device_id ORDER BY timestamp ASC NULLS FIRST) AS INTEGER) AS reading_no "
+    "FROM device_readings"
+)
+TIME_PARTS_SQL = (
+    "SELECT device_id, timestamp, epoch_ms(timestamp) AS event_ts, "
+    "strftime(epoch_ms(timestamp), '%Y-%m-%d %H:%M:%S') AS event_time_text, "
+    "CAST(epoch_ms(timestamp) AS DATE) AS event_date, CAST(day(epoch_ms(timestamp)) AS INTEGER) AS event_day, "
+    "CAST(hour(epoch_ms(timestamp)) AS INTEGER) AS event_hour FROM device_readings"
+)
+HOURLY_COUNTS_SQL = (
+    "SELECT CAST(epoch_ms(timestamp) AS DATE) AS event_date, CAST(hour(epoch_ms(timestamp)) AS INTEGER) AS event_hour, "
+    "count(*) AS n FROM device_readings GROUP BY 1, 2"
+)
+DAYS_SINCE_SQL = (
+    "SELECT device_id, timestamp, CAST(abs(1744675200000 - timestamp) // 86400000 AS BIGINT) AS days FROM device_readings"
+)
+ISO_TIME_SQL = (
+    "SELECT device_id, timestamp, CAST(epoch_ms(timestamp) AS DATE) AS utc_date, "
+    "strftime(epoch_ms(timestamp), '%Y-%m-%dT%H:%M:%S.%gZ') AS iso FROM device_readings"
+)
+CO2_PIVOT_SQL = (
+    "SELECT cca3, CAST(sum(CASE WHEN lcd = 'red' THEN 0 ELSE c02_level END) AS BIGINT) AS normal_co2, "
+    "CAST(sum(CASE WHEN lcd = 'red' THEN c02_level ELSE 0 END) AS BIGINT) AS alert_co2 "
+    "FROM device_readings GROUP BY cca3"
+)
+STATS_BY_CCA3_SQL = (
+    "SELECT cca3, count(device_id) AS device_count, avg(humidity) AS avg_humidity FROM device_readings GROUP BY cca3"
+)
+STATS_BY_CCA2_SQL = (
+    "SELECT cca2, count(device_id) AS device_count, avg(humidity) AS avg_humidity FROM device_readings GROUP BY cca2"
+)
+ROWS_PER_LOAD_SQL = (
+    "SELECT NULLIF(regexp_extract(source_file, 'ingest_date=([^/]*)', 1), '') AS load_id, count(*) AS n "
+    "FROM device_readings GROUP BY 1 ORDER BY 1"
+)
+DEVICE_IN_RANGE_SQL = (
+    "WITH d AS (SELECT device_id FROM device_readings WHERE device_id IS NOT NULL GROUP BY device_id "
+    "ORDER BY count(*) DESC, device_id LIMIT 1) "
+    "SELECT device_id, timestamp, humidity, lcd, source_file FROM device_readings "
+    "WHERE device_id = (SELECT device_id FROM d) AND timestamp >= 1741564800000 AND timestamp < 1741651200000"
+)
+COUNTRY_LOOKUP_SQL = (
+    "SELECT r.device_id, r.cca3, l.region FROM device_readings r LEFT JOIN "
+    "(VALUES ('ARV', 'north'), ('BRH', 'north'), ('CDR', NULL), ('DMR', 'south')) AS l(cca3, region) "
+    "ON r.cca3 = l.cca3"
+)
+ENRICH_DEVICES_SQL = (
+    "SELECT r.device_id, r.timestamp, r.humidity, d.model, d.firmware, d.cca3 AS registry_cca3 "
+    "FROM device_readings r JOIN devices d ON r.device_id = d.device_id"
+)
+LEFT_DEVICES_SQL = (
+    "SELECT r.device_id, r.timestamp, r.humidity, d.model, d.firmware, d.cca3 AS registry_cca3 "
+    "FROM device_readings r LEFT JOIN devices d ON r.device_id = d.device_id"
+)
+NAME_NORMALIZED_SQL = (
+    "SELECT device_id, lower(regexp_replace(device_name, '^\\s+|\\s+$', '', 'g')) AS norm_name, count(*) AS n "
+    "FROM device_readings GROUP BY 1, 2"
+)

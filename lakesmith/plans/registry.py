@@ -195,3 +195,83 @@ def feed_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB dialect) for the default parameters.
+_BATCH1 = "s AS (SELECT device_id, device_name, ip, cca3, firmware, settings FROM device_updates WHERE batch_no = 1)"
+DEVICE_UPSERT_SQL = (
+    f"WITH {_BATCH1} "
+    "SELECT t.device_id, s.device_name, s.ip, t.cca2, s.cca3, t.cn, t.model, s.firmware, s.settings, t.registered_at, t.updated_at "
+    "FROM devices t JOIN s ON t.device_id = s.device_id "
+    "UNION ALL SELECT t.* FROM devices t WHERE t.device_id NOT IN (SELECT device_id FROM s WHERE device_id IS NOT NULL) "
+    "UNION ALL SELECT s.device_id, s.device_name, s.ip, NULL, s.cca3, NULL, NULL, s.firmware, s.settings, NULL, NULL "
+    "FROM s WHERE s.device_id IS NULL OR s.device_id NOT IN (SELECT device_id FROM devices)"
+)
+SETTINGS_UPSERT_SQL = (
+    f"WITH {_BATCH1} "
+    "SELECT t.device_id, s.settings FROM devices t JOIN s ON t.device_id = s.device_id "
+    "UNION ALL SELECT t.device_id, t.settings FROM devices t WHERE t.device_id NOT IN (SELECT device_id FROM s WHERE device_id IS NOT NULL) "
+    "UNION ALL SELECT s.device_id, s.settings FROM s WHERE s.device_id IS NULL OR s.device_id NOT IN (SELECT device_id FROM devices)"
+)
+UPDATE_ONLY_SQL = (
+    f"WITH {_BATCH1} "
+    "SELECT t.device_id, CASE WHEN s.device_id IS NULL THEN t.device_name ELSE s.device_name END AS device_name, "
+    "CASE WHEN s.device_id IS NULL THEN t.ip ELSE s.ip END AS ip, t.cca2, "
+    "CASE WHEN s.device_id IS NULL THEN t.cca3 ELSE s.cca3 END AS cca3, t.cn, t.model, "
+    "CASE WHEN s.device_id IS NULL THEN t.firmware ELSE s.firmware END AS firmware, "
+    "CASE WHEN s.device_id IS NULL THEN t.settings ELSE s.settings END AS settings, t.registered_at, t.updated_at "
+    "FROM devices t LEFT JOIN s ON t.device_id = s.device_id"
+)
+UPSERT_ALL_BATCHES_SQL = (
+    "WITH last AS (SELECT * FROM device_updates WHERE device_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY batch_no DESC) = 1) "
+    "SELECT t.device_id, CASE WHEN l.device_id IS NULL THEN t.device_name ELSE l.device_name END, "
+    "CASE WHEN l.device_id IS NULL THEN t.ip ELSE l.ip END, t.cca2, "
+    "CASE WHEN l.device_id IS NULL THEN t.cca3 ELSE l.cca3 END, t.cn, t.model, "
+    "CASE WHEN l.device_id IS NULL THEN t.firmware ELSE l.firmware END, "
+    "CASE WHEN l.device_id IS NULL THEN t.settings ELSE l.settings END, t.registered_at, t.updated_at "
+    "FROM devices t LEFT JOIN last l ON t.device_id = l.device_id "
+    "UNION ALL SELECT device_id, device_name, ip, NULL, cca3, NULL, NULL, firmware, settings, NULL, NULL "
+    "FROM last WHERE device_id NOT IN (SELECT device_id FROM devices) "
+    "UNION ALL SELECT device_id, device_name, ip, NULL, cca3, NULL, NULL, firmware, settings, NULL, NULL "
+    "FROM device_updates WHERE device_id IS NULL"
+)
+UPDATES_APPLY_LATEST_SQL = (
+    "SELECT device_id, device_name, ip, cca3, firmware, settings, battery_level, event_timestamp, batch_no "
+    "FROM device_updates WHERE device_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY event_timestamp DESC, batch_no DESC) = 1"
+)
+UPDATE_WHERE_SQL = (
+    "SELECT device_id, cca3, CASE WHEN cca3 = 'ARV' THEN '9.9.9' ELSE firmware END AS firmware, updated_at FROM devices"
+)
+DELETE_WHERE_SQL = (
+    "SELECT device_id, device_name, firmware, cca3 FROM devices WHERE firmware IS NULL OR NOT starts_with(firmware, '1.')"
+)
+CHANGE_CAPTURE_SQL = (
+    f"WITH {_BATCH1} "
+    "SELECT t.device_id, t.device_name, t.ip, t.cca3, t.firmware, 'update_preimage' AS _change_type, CAST(1 AS BIGINT) AS _commit_version "
+    "FROM devices t JOIN s ON t.device_id = s.device_id "
+    "UNION ALL SELECT t.device_id, s.device_name, s.ip, s.cca3, s.firmware, 'update_postimage', 1 "
+    "FROM devices t JOIN s ON t.device_id = s.device_id "
+    "UNION ALL SELECT s.device_id, s.device_name, s.ip, s.cca3, s.firmware, 'insert', 1 "
+    "FROM s WHERE s.device_id IS NULL OR s.device_id NOT IN (SELECT device_id FROM devices)"
+)
+SLICES_UNION_SQL = (
+    "SELECT device_id, device_name, ip, firmware, count(*) AS copies FROM ("
+    "SELECT device_id, device_name, ip, firmware FROM devices WHERE device_id % 3 <> 0 UNION ALL "
+    "SELECT device_id, device_name, ip, firmware FROM devices WHERE device_id % 2 = 0) GROUP BY ALL"
+)
+ID_UNION_SQL = (
+    "SELECT 'devices' AS source, CAST(device_id AS VARCHAR) AS id FROM devices UNION ALL "
+    "SELECT 'device_updates', CAST(batch_no AS VARCHAR) FROM device_updates UNION ALL "
+    "SELECT 'game_transactions', txn_id FROM game_transactions"
+)
+FEED_RANGE_SQL = (
+    "SELECT * FROM device_feed WHERE _commit_version BETWEEN (SELECT min(_commit_version) + 10 FROM device_feed) "
+    "AND (SELECT min(_commit_version) + 100 FROM device_feed)"
+)
+FEED_LATEST_SQL = (
+    "SELECT device_id, device_name, cca3, firmware, _change_type, _commit_version FROM device_feed "
+    "WHERE _change_type <> 'update_preimage' "
+    "QUALIFY rank() OVER (PARTITION BY device_id ORDER BY _commit_version DESC) = 1"
+)

@@ -7,30 +7,50 @@ declare the schema where one is known, so no job pays for schema inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_B, _S, _D, _T = LongType(), StringType(), DoubleType(), TimestampType()
 
 # Reading columns as landed by devices, in table order.
-READINGS_DDL = (
-    "device_id bigint, device_name string, ip string, cca2 string, cca3 string, cn string, "
-    "latitude double, longitude double, scale string, temp bigint, humidity bigint, "
-    "battery_level bigint, c02_level bigint, lcd string, timestamp bigint, "
-    "source_file string, file_modified timestamp"
+READINGS_SCHEMA = StructType(
+    [
+        StructField("device_id", _B), StructField("device_name", _S), StructField("ip", _S),
+        StructField("cca2", _S), StructField("cca3", _S), StructField("cn", _S),
+        StructField("latitude", _D), StructField("longitude", _D), StructField("scale", _S),
+        StructField("temp", _B), StructField("humidity", _B), StructField("battery_level", _B),
+        StructField("c02_level", _B), StructField("lcd", _S), StructField("timestamp", _B),
+        StructField("source_file", _S), StructField("file_modified", _T),
+    ]
 )
-READINGS_SCHEMA = StructType.fromDDL(READINGS_DDL)
-READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
+READING_COLUMNS = READINGS_SCHEMA.fieldNames()
 # The fifteen columns a device writes; the last two describe the landing file.
 READING_VALUE_COLUMNS = READING_COLUMNS[:15]
 
-DEVICES_DDL = (
-    "device_id bigint, device_name string, ip string, cca2 string, cca3 string, cn string, "
-    "model string, firmware string, settings map<string,string>, registered_at timestamp, "
-    "updated_at timestamp"
+DEVICES_SCHEMA = StructType(
+    [
+        StructField("device_id", _B), StructField("device_name", _S), StructField("ip", _S),
+        StructField("cca2", _S), StructField("cca3", _S), StructField("cn", _S), StructField("model", _S),
+        StructField("firmware", _S), StructField("settings", MapType(_S, _S)),
+        StructField("registered_at", _T), StructField("updated_at", _T),
+    ]
 )
-DEVICE_COLUMNS = [f.name for f in StructType.fromDDL(DEVICES_DDL).fields]
+DEVICE_COLUMNS = DEVICES_SCHEMA.fieldNames()
 
-FEED_DDL = (
-    "device_id bigint, device_name string, cca3 string, firmware string, _change_type string, "
-    "_commit_version bigint, _commit_timestamp timestamp"
+# Change-feed rows: one row image per change, tagged with its type and commit.
+FEED_SCHEMA = StructType(
+    [
+        StructField("device_id", _B), StructField("device_name", _S), StructField("cca3", _S),
+        StructField("firmware", _S), StructField("_change_type", _S), StructField("_commit_version", _B),
+        StructField("_commit_timestamp", _T),
+    ]
 )
 
 

@@ -14,3 +14,11 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``value`` row per line of the files under ``path``."""
     return spark.read.text(path)
+
+
+def read_partitioned_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """Lines of text files under ``key=value`` folders, read through a glob below ``root``.
+
+    A glob alone loses the folder values; ``basePath`` keeps them as (typed) columns.
+    """
+    return spark.read.option("basePath", root).text(f"{root.rstrip('/')}/{glob}")
