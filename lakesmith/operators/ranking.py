@@ -5,6 +5,8 @@ holds a large share of the data.  Here the distinct (group, order value) pairs a
 partial aggregate, range-partitioned on (group, order) so a hot group is split across many tasks,
 ranked inside each slice, and shifted by the totals of the earlier slices of the same group.
 Only the small table of slice totals is windowed per group, and it holds at most one row per slice.
+The slices are written once to the shared work folder: it cuts the lineage and keeps the sampled
+range bounds fixed for every later use.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesmith.session import work_dir
+
 
 def rank_within(
     df: DataFrame,
@@ -45,17 +49,22 @@ def rank_within(
 
     in_slice = Window.partitionBy("_pid", *g).orderBy(F.col("_o").asc_nulls_first())
     before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    whole_slice = Window.partitionBy("_pid", *g)
     local = sliced.select(
         *g,
         "_o",
         "_pid",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"),
         (F.row_number().over(in_slice) - 1).alias("_keys_before"),
-        "_n",
-    )
-    totals = local.groupBy("_pid", *g).agg(
-        F.sum("_n").alias("_slice_rows"), F.count(F.lit(1)).alias("_slice_keys")
+        F.sum("_n").over(whole_slice).alias("_slice_rows"),
+        F.count(F.lit(1)).over(whole_slice).alias("_slice_keys"),
     )
+    # Range bounds come from a sample, so the slices are written once and both branches below read
+    # the same slices (recomputing them could draw different bounds).
+    path = f"{work_dir(spark, 'rank-slices')}/slices"
+    local.write.parquet(path)
+    local = spark.read.parquet(path)
+    totals = local.where(F.col("_keys_before") == 0).select("_pid", *g, "_slice_rows", "_slice_keys")
     earlier = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # Every derived table gets its own column names, so no join below is a self-join.
     offsets = totals.select(

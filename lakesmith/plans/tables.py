@@ -63,12 +63,16 @@ def file_order(df: DataFrame) -> DataFrame:
 def compact_auto(spark: SparkSession, tables_dir: str, writes: int = 6, min_files: int = 5, files_per_write: int = 2) -> DataFrame:
     """Append readings in ``writes`` loads (by landing-file order) to a table partitioned by lcd,
     compacting after each load every partition that has reached ``min_files`` files."""
+    root = work_dir(spark, "auto-compact")
     df = file_order(_readings(spark, tables_dir)).withColumn(
         "_load", (F.col("file_no") * writes / F.col("n_files")).cast("int")
     )
-    table = layout.AutoCompactingTable(spark, work_dir(spark, "auto-compact"), "lcd", min_files)
+    # Split the input into its loads once (one scan); each load then reads only its own folder.
+    df.select("lcd", "device_id", "timestamp", "source_file", "_load").write.partitionBy("_load").parquet(f"{root}/loads")
+    loads = spark.read.parquet(f"{root}/loads")
+    table = layout.AutoCompactingTable(spark, root, "lcd", min_files)
     for load in range(writes):
-        part = df.where(F.col("_load") == load).select("lcd", "device_id", "timestamp", "source_file")
+        part = loads.where(F.col("_load") == load).select("lcd", "device_id", "timestamp", "source_file")
         table.append(part, files_per_partition=files_per_write)
     return table.read().select("lcd", "device_id", "timestamp", "source_file")
 
