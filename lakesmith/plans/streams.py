@@ -195,3 +195,24 @@ def transactions_dedup_within_watermark(spark: SparkSession, tables_dir: str, de
     out = stateful.dedup_within_watermark(s, ["txn_id"], "received_at", delay)
     ingest.append_stream(out, f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
+
+
+# Reference SQL (DuckDB dialect) for the stream jobs whose output is fixed by the tables.
+_ROUTES = (
+    "SELECT CASE WHEN device_id % 2 = 0 THEN 'even' ELSE 'odd' END AS route, device_id, timestamp, humidity, source_file "
+    "FROM device_readings WHERE device_id IS NOT NULL"
+)
+ROUTED_READINGS_SQL = _ROUTES
+PARTITIONED_BY_DATE_SQL = (
+    "SELECT *, make_timestamp(CAST(floor(timestamp / 1000) AS BIGINT) * 1000000) AS event_timestamp, "
+    "CAST(epoch_ms(timestamp) AS DATE) AS event_date FROM device_readings"
+)
+RUNNING_COUNT_SQL = "SELECT lcd, count(*) AS n FROM device_readings GROUP BY lcd"
+PASSTHROUGH_SQL = "SELECT device_id, epoch_ms(timestamp) AS event_time, humidity, source_file FROM device_readings"
+UNION_SOURCES_SQL = "SELECT device_id, timestamp, source_file FROM device_readings"
+SPLIT_AND_COUNT_SQL = "SELECT cca3, count(*) AS n FROM device_readings GROUP BY cca3"
+PUBLISHED_SQL = (
+    "SELECT CASE WHEN scale = 'Celsius' THEN 'readings_celsius' ELSE 'readings_fahrenheit' END AS table_name, "
+    "device_id, scale, temp, timestamp FROM device_readings WHERE scale IN ('Celsius', 'Fahrenheit')"
+)
+ROW_SINK_SQL = "SELECT device_id, timestamp, lcd FROM device_readings"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakesmith.plans import oplogs, payloads, readings, registry
+from lakesmith.plans import oplogs, payloads, readings, registry, streams
 from tests.oracle import assert_same
 
 CASES = [
@@ -55,6 +55,25 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
 
 
+STREAM_CASES = [
+    (streams.route_via_bronze, streams.ROUTED_READINGS_SQL),
+    (streams.route_via_view, streams.ROUTED_READINGS_SQL),
+    (streams.route_single_pass, streams.ROUTED_READINGS_SQL),
+    (streams.partitioned_by_date, streams.PARTITIONED_BY_DATE_SQL),
+    (streams.running_count, streams.RUNNING_COUNT_SQL),
+    (streams.watermark_passthrough, streams.PASSTHROUGH_SQL),
+    (streams.union_sources, streams.UNION_SOURCES_SQL),
+    (streams.split_and_count, streams.SPLIT_AND_COUNT_SQL),
+    (streams.publish_named_tables, streams.PUBLISHED_SQL),
+    (streams.row_sink, streams.ROW_SINK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_job_matches_reference_sql(spark, sf_dir, job, sql):
+    assert_same(job(spark, sf_dir), sf_dir, sql)
+
+
 # On the odd copy a batch can carry one device id twice; upserting it must fail (see test_merge.py).
 ODD_CASES = [c for c in CASES if c[0] is not registry.upsert_all_batches]
 
