@@ -5,7 +5,7 @@ Parquet has no transaction log, so a change is a function from the old snapshot
 write the result to a new location (never over the folder the plan is reading).  One writer per table
 is assumed and no isolation is promised.
 
-Merge contract: a null key never matches; every target row of a matched key is updated; the update
+Merge rules: a null key never matches; every target row of a matched key is updated; the update
 takes the source value even when it is null (presence markers decide, not ``coalesce``); two source
 rows matching one target row fail the job inside the plan; maps are replaced whole.
 """

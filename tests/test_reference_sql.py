@@ -3,7 +3,7 @@
 import pytest
 
 from lakesmith.plans import oplogs, payloads, readings, registry, streams
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (readings.readings_distinct, readings.READINGS_DISTINCT_SQL),
