@@ -33,6 +33,7 @@ def write_rebalanced(
     partition_cols: Sequence[str] = (),
     target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
     mode: str = "errorifexists",
+    max_records_per_file: int | None = None,
 ) -> None:
     """Optimized write: shuffle by the partition columns before writing so each partition value gets
     few, evenly sized files.
@@ -46,6 +47,8 @@ def write_rebalanced(
     try:
         hinted = df.hint("rebalance", *partition_cols) if partition_cols else df.hint("rebalance")
         w = hinted.write.mode(mode)
+        if max_records_per_file:
+            w = w.option("maxRecordsPerFile", max_records_per_file)
         if partition_cols:
             w = w.partitionBy(*partition_cols)
         w.parquet(path)
@@ -66,22 +69,21 @@ def compact(
     """Rewrite a table fragmented into small files as fewer large ones at a new location.
 
     Readers of ``source`` are undisturbed.  Rows per output file are capped from the table's measured
-    bytes per row so that only the last file of a partition falls below the target size.
+    bytes per row, so only the last file of a partition falls below the target size.  For a
+    partitioned table the rewrite goes through the rebalancing shuffle, so a partition value holding a
+    large share of the rows is written by several tasks.
     """
     listing = files.data_files(spark, source)
     total_bytes = sum(f.size for f in listing)
     df = spark.read.parquet(source)
     rows = df.count()  # answered from Parquet footers
     rows_per_file = max(1, int(target_file_bytes * rows / max(total_bytes, 1))) if rows else 1
-    n = max(1, math.ceil(total_bytes / target_file_bytes))
-    if partition_cols:
-        out = df.repartition(*[F.col(c) for c in partition_cols])
-    else:
-        out = df.repartition(n) if n > 1 else df.coalesce(1)
-    w = out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if partition_cols:
-        w = w.partitionBy(*partition_cols)
-    w.parquet(target)
+        write_rebalanced(df, target, partition_cols, target_file_bytes, max_records_per_file=rows_per_file)
+        return
+    n = max(1, math.ceil(total_bytes / target_file_bytes))
+    out = df.repartition(n) if n > 1 else df.coalesce(1)
+    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(target)
 
 
 class AutoCompactingTable:

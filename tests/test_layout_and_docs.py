@@ -146,3 +146,15 @@ def test_upsert_is_idempotent(spark, sf_dir, batch):
     twice = merge.upsert(once, src, "device_id")
     key = lambda r: repr((r.device_id, r.device_name, sorted((r.settings or {}).items())))
     assert sorted(map(key, once.collect())) == sorted(map(key, twice.collect()))
+
+
+def test_partitioned_compaction_keeps_rows_and_partitions(spark, scratch):
+    df = spark.range(0, 6000).withColumn("p", (F.col("id") % 3).cast("string"))
+    df.repartition(40).write.partitionBy("p").parquet(f"{scratch}/frag")
+    layout.compact(spark, f"{scratch}/frag", f"{scratch}/compact", ["p"], target_file_bytes=1 << 20)
+    before = len(glob.glob(f"{scratch}/frag/p=*/*.parquet"))
+    after = len(glob.glob(f"{scratch}/compact/p=*/*.parquet"))
+    assert after < before
+    back = spark.read.parquet(f"{scratch}/compact")
+    assert sorted(r.id for r in back.collect()) == list(range(6000))
+    assert back.where((F.col("id") % 3).cast("string") != F.col("p")).count() == 0
