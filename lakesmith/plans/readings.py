@@ -219,6 +219,45 @@ def name_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+LATE_AFTER_MINUTES = 60
+
+
+def arrival_delay(spark: SparkSession, tables_dir: str, late_after_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Per landing load: readings, readings that landed more than ``late_after_minutes`` after their
+    event time, and the longest delay in whole minutes.  Sizes watermark delays for the streams.
+
+    Delay = landing file's modification time minus event time; rows without event time count in
+    ``n`` only.
+    """
+    df = _readings(spark, tables_dir)
+    delay_ms = F.unix_millis("file_modified") - F.col("timestamp")
+    return df.groupBy(load_id().alias("load_id")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(delay_ms > late_after_minutes * 60_000).alias("late_rows"),
+        F.floor(F.max(delay_ms) / 60_000).cast("bigint").alias("max_delay_minutes"),
+    )
+
+
+def devices_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered device with its number of readings and its latest event time (null if it
+    never sent one).  Readings are aggregated per device first (partial aggregation), so the join is
+    between two per-device tables."""
+    per_device = (
+        _readings(spark, tables_dir)
+        .where(F.col("device_id").isNotNull())
+        .groupBy("device_id")
+        .agg(F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("_last"))
+    )
+    devices = read_table(spark, tables_dir, "devices").select("device_id", "model")
+    return devices.join(per_device, "device_id", "left").select(
+        "device_id",
+        "model",
+        F.coalesce(F.col("readings"), F.lit(0)).alias("readings"),
+        times.instant_from_millis("_last").alias("last_reading"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views named after the tables) stating what each job returns.
 READINGS_DISTINCT_SQL = "SELECT DISTINCT * FROM device_readings"
 DUPLICATE_IDENTITIES_SQL = (
@@ -292,3 +331,15 @@ NAME_NORMALIZED_SQL = (
     "SELECT device_id, lower(regexp_replace(device_name, '^\\s+|\\s+$', '', 'g')) AS norm_name, count(*) AS n "
     "FROM device_readings GROUP BY 1, 2"
 )
+ARRIVAL_DELAY_SQL = (
+    "SELECT NULLIF(regexp_extract(source_file, 'ingest_date=([^/]*)', 1), '') AS load_id, count(*) AS n, "
+    "count(*) FILTER (WHERE epoch_ms(file_modified) - timestamp > 3600000) AS late_rows, "
+    "CAST(floor(max(epoch_ms(file_modified) - timestamp) / 60000) AS BIGINT) AS max_delay_minutes "
+    "FROM device_readings GROUP BY 1"
+)
+DEVICES_LAST_SEEN_SQL = (
+    "WITH r AS (SELECT device_id, count(*) AS readings, max(timestamp) AS last FROM device_readings "
+    "WHERE device_id IS NOT NULL GROUP BY 1) "
+    "SELECT d.device_id, d.model, coalesce(r.readings, 0) AS readings, epoch_ms(r.last) AS last_reading "
+    "FROM devices d LEFT JOIN r ON d.device_id = r.device_id"
+)

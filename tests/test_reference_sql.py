@@ -23,6 +23,8 @@ CASES = [
     (readings.enrich_devices, readings.ENRICH_DEVICES_SQL),
     (readings.left_devices, readings.LEFT_DEVICES_SQL),
     (readings.name_normalized, readings.NAME_NORMALIZED_SQL),
+    (readings.arrival_delay, readings.ARRIVAL_DELAY_SQL),
+    (readings.devices_last_seen, readings.DEVICES_LAST_SEEN_SQL),
     (registry.device_upsert, registry.DEVICE_UPSERT_SQL),
     (registry.settings_upsert, registry.SETTINGS_UPSERT_SQL),
     (registry.update_only, registry.UPDATE_ONLY_SQL),
