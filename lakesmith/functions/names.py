@@ -1,6 +1,5 @@
 """Reusable name normalisation, registered as a SQL function so SQL and DataFrame code share one body."""
 
-from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,3 +21,27 @@ def register_normalize_name(spark: SparkSession, name: str = NORMALIZE_NAME_FUNC
 def normalize_name(col, name: str = NORMALIZE_NAME_FUNCTION) -> Column:
     """Call the registered function from DataFrame code."""
     return F.call_function(name, F.col(col) if isinstance(col, str) else col)
+
+
+def register_catalog_function(spark: SparkSession, database: str, name: str = NORMALIZE_NAME_FUNCTION) -> str:
+    """Create the same function in a database of the catalog, callable as ``database.name(text)``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    qualified = f"{database}.{name}"
+    spark.sql(f"CREATE OR REPLACE FUNCTION {qualified}(name STRING) RETURNS STRING RETURN {_BODY}")
+    return qualified
+
+
+def normalize_name_vectorized():
+    """The same normalisation as a vectorized Python function (Arrow batches, not row by row).
+
+    It is opaque to the optimizer, so prefer the SQL function; this form exists for code that must
+    run Python over the names.
+    """
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def normalize(names: pd.Series) -> pd.Series:
+        return names.str.strip().str.lower()
+
+    return normalize

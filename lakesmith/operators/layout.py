@@ -27,6 +27,38 @@ def write_range_files(df: DataFrame, path: str, by: str, n_files: int, fmt: str
        .write.mode("errorifexists").format(fmt).save(path))
 
 
+def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 10, relative_error: float = 0.001):
+    """A Z-order (Morton) key over several columns: each column is mapped to a range bucket of
+    ``2**bits`` buckets by approximate quantiles (one pass over the data, a small sketch per task),
+    and the bucket bits are interleaved so rows close in every column get close keys.
+    Nulls take bucket 0."""
+    probs = [i / (1 << bits) for i in range(1, 1 << bits)]
+    bounds = df.approxQuantile(list(cols), probs, relative_error)
+    buckets = []
+    for c, b in zip(cols, bounds):
+        cuts = sorted(set(b))
+        bucket = F.lit(0)
+        for cut in cuts:
+            bucket = bucket + F.when(F.col(c) > F.lit(cut), 1).otherwise(0)
+        buckets.append(F.coalesce(bucket, F.lit(0)).cast("long"))
+    key = F.lit(0).cast("long")
+    for bit in range(bits):
+        for i, b in enumerate(buckets):
+            shifted = F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * len(buckets) + i)
+            key = key.bitwiseOR(shifted)
+    return key
+
+
+def write_zordered(df: DataFrame, path: str, cols: Sequence[str], n_files: int, bits: int = 6) -> None:
+    """Cluster rows by a Z-order key over ``cols`` into ``n_files`` files (one column: a range sort)."""
+    if len(cols) == 1:
+        write_range_files(df, path, cols[0], n_files)
+        return
+    keyed = df.withColumn("_z", zorder_key(df, cols, bits))
+    (keyed.repartitionByRange(n_files, "_z").sortWithinPartitions("_z").drop("_z")
+          .write.mode("errorifexists").parquet(path))
+
+
 def write_rebalanced(
     df: DataFrame,
     path: str,

@@ -76,3 +76,14 @@ def validate_baskets(docs: DataFrame, xsd_path: str, id_col: str = "doc_id", xml
 def write_xsd(spark, path: str, xsd: str = BASKET_XSD) -> str:
     files.write_text(spark, path, xsd)
     return path
+
+
+def read_xml_files(spark, path: str, row_tag: str, schema: str | None = None, xsd_path: str | None = None) -> DataFrame:
+    """One row per ``row_tag`` element of the XML files under ``path``; attributes become ``_name``
+    columns.  With ``xsd_path`` each record is validated and invalid ones land in ``_corrupt_record``."""
+    reader = spark.read.option("rowTag", row_tag)
+    if schema:
+        reader = reader.schema(schema)
+    if xsd_path:
+        reader = reader.option("rowValidationXSDPath", xsd_path).option("mode", "PERMISSIVE")
+    return reader.xml(path)
