@@ -22,14 +22,28 @@ _S = "_in_source"
 
 
 def _merge_join(target: DataFrame, source: DataFrame, key: str, shared: Sequence[str], how: str):
+    """Join target and source on non-null keys.
+
+    Rows with a null key can never match, so they bypass the join: they would otherwise all hash to
+    one join partition, and a full outer join cannot be split by adaptive skew handling.  They are
+    added back after the join with the same columns (target-only or source-only rows).
+    """
     t = target.withColumn(_T, F.lit(True))
+    t_keyed, t_null = t.where(F.col(key).isNotNull()), t.where(F.col(key).isNull())
     # Source rows per key, counted where the source is already partitioned by key for the join.
-    s = source.select(
+    s_keyed = source.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_s_key"),
         *[F.col(c).alias(f"_s_{c}") for c in shared],
         F.count(F.lit(1)).over(Window.partitionBy(F.col(key))).alias("_s_per_key"),
     ).withColumn(_S, F.lit(True))
-    j = t.join(s, t[key] == s["_s_key"], how)
+    s_null = source.where(F.col(key).isNull()).select(
+        F.col(key).alias("_s_key"), *[F.col(c).alias(f"_s_{c}") for c in shared], F.lit(1).cast("long").alias("_s_per_key")
+    ).withColumn(_S, F.lit(True))
+    j = t_keyed.join(s_keyed, t_keyed[key] == s_keyed["_s_key"], how)
+    # Null-key target rows stay as they are; null-key source rows are unmatched source rows.
+    j = j.unionByName(t_null, allowMissingColumns=True)
+    if how == "full_outer":
+        j = j.unionByName(s_null, allowMissingColumns=True)
     matched = F.coalesce(F.col(_T), F.lit(False)) & F.coalesce(F.col(_S), F.lit(False))
     # Two source rows for one target row is ambiguous; fail inside the plan rather than pick one.
     guard = F.when(
