@@ -13,11 +13,9 @@ from pyspark.sql.types import StructType
 from lakesmith.operators import layout
 from lakesmith.plans.readings import country_stats
 from lakesmith.session import use_utc
-from lakesmith.sources import files
-from lakesmith.sources.tables import READING_COLUMNS
 from lakesmith.streaming import ingest, stateful, tracking
 from lakesmith.streaming.changes import LatestPerKeyTable
-from lakesmith.streaming.runs import drain_and_stop, run_to_end, with_trigger
+from lakesmith.streaming.runs import drain_and_stop
 
 JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
