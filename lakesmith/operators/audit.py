@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from lakesmith.session import shared_root
 from lakesmith.sources import files
 
 AUDIT_SCHEMA = StructType(
@@ -25,6 +26,7 @@ AUDIT_SCHEMA = StructType(
 
 class AuditedTable:
     def __init__(self, spark: SparkSession, path: str, audit_path: str):
+        shared_root(spark)  # overwrites checkpoint their input there
         self.spark = spark
         self.path = path
         self.audit_path = audit_path

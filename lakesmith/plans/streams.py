@@ -87,6 +87,8 @@ def _targets(root: str) -> dict[str, str]:
 
 
 def route_via_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land tagged readings in a bronze table partitioned by parity tag, then stream each tag to its
+    own table; rows with a null device id get no tag and reach no table."""
     root = work_dir(spark, "route-bronze")
     tagged = _readings_stream(spark, tables_dir).select(*ROUTE_COLUMNS, parity_tag("device_id").alias("tag"))
     routing.route_via_table(spark, tagged, "tag", PARITY_ROUTES, f"{root}/bronze", _targets(root), f"{root}/checkpoints")
@@ -94,6 +96,7 @@ def route_via_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_via_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route readings by parity with no bronze copy: one query and checkpoint per target table."""
     root = work_dir(spark, "route-view")
     tagged = _readings_stream(spark, tables_dir).select(*ROUTE_COLUMNS, parity_tag("device_id").alias("tag"))
     routing.route_via_view(tagged, "tag", PARITY_ROUTES, _targets(root), f"{root}/checkpoints")
@@ -101,6 +104,7 @@ def route_via_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_single_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route readings by parity reading each micro-batch once for both targets (replay-safe)."""
     root = work_dir(spark, "route-single")
     tagged = _readings_stream(spark, tables_dir).select(*ROUTE_COLUMNS, parity_tag("device_id").alias("tag"))
     routing.route_single_pass(tagged, "tag", PARITY_ROUTES, _targets(root), f"{root}/checkpoint")
