@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmith.operators import layout
-from lakesmith.plans.readings import country_stats
 from lakesmith.session import use_utc
+from lakesmith.sources import files
 from lakesmith.streaming import ingest, stateful, tracking
 from lakesmith.streaming.changes import LatestPerKeyTable
 from lakesmith.streaming.runs import drain_and_stop
@@ -34,19 +34,79 @@ def ingest_raw(
     ingest.append_stream(s, raw, checkpoint, trigger=trigger, name=None)
 
 
+ROLLUP_CODES = ("cca2", "cca3")
+
+
+def _code_partials(df: DataFrame) -> DataFrame:
+    """Mergeable per-code partial aggregates: readings with a device id, humidity sum and count."""
+    parts = [
+        df.groupBy(F.lit(kind).alias("code_kind"), F.col(kind).alias("code")).agg(
+            F.count("device_id").alias("device_count"),
+            F.sum("humidity").alias("humidity_sum"),
+            F.count("humidity").alias("humidity_n"),
+        )
+        for kind in ROLLUP_CODES
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def country_rollup(spark: SparkSession, landing: str, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Ingest landed readings into the raw table, then recompute (overwrite) the per-cca2 and
-    per-cca3 statistics tables; returns both as one labelled table."""
-    raw, aggs = f"{root}/raw", f"{root}/aggregates"
-    ingest_raw(spark, landing, raw, f"{root}/checkpoints/raw", schema, fmt)
-    readings = spark.read.parquet(raw)
-    for kind in ("cca2", "cca3"):
-        country_stats(readings, kind).write.mode("overwrite").parquet(f"{aggs}/{kind}")
+    """Ingest landed readings into the raw table and keep per-cca2 / per-cca3 reading counts and mean
+    humidity; the two statistics tables are overwritten at the end of every run.
+
+    Counts and sums are mergeable, so each micro-batch adds its own partial aggregates to a small
+    per-code state (one row per code) instead of re-reading the raw table: a run costs the new data,
+    not the whole history.  Raw rows and state snapshots are written under the batch id, so a batch
+    replayed after a failure replaces its own output.
+    """
+    use_utc(spark)
+    raw, state, aggs = f"{root}/raw", f"{root}/state", f"{root}/aggregates"
+    write_raw = ingest.write_batch_by_id(raw)
+
+    def latest_state(before: int | None = None) -> str | None:
+        ids = sorted(
+            int(p.rsplit("batch=", 1)[1].split("/")[0])
+            for p in {f.path.rsplit("/", 1)[0] for f in files.data_files(spark, state)}
+            if "batch=" in p
+        )
+        ids = [i for i in ids if before is None or i < before]
+        return f"{state}/batch={ids[-1]}" if ids else None
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_raw(batch, batch_id)
+        prev = latest_state(before=batch_id)
+        partial = _code_partials(batch)
+        if prev is not None:
+            partial = spark.read.parquet(prev).unionByName(partial)
+        merged = partial.groupBy("code_kind", "code").agg(
+            F.sum("device_count").alias("device_count"),
+            F.sum("humidity_sum").alias("humidity_sum"),
+            F.sum("humidity_n").alias("humidity_n"),
+        )
+        merged.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+
+    s = ingest.file_stream(spark, landing, schema, fmt, options=_reader_options(fmt))
+    ingest.foreach_batch_stream(s, run, f"{root}/checkpoints/raw")
+    last = latest_state()
+    if last is None:
+        current = spark.createDataFrame(
+            [], "code_kind string, code string, device_count bigint, humidity_sum bigint, humidity_n bigint"
+        )
+    else:
+        current = spark.read.parquet(last)
+    stats = current.select(
+        "code_kind", "code", F.col("device_count").cast("bigint").alias("device_count"),
+        (F.col("humidity_sum") / F.col("humidity_n")).cast("double").alias("avg_humidity"),
+    )
+    for kind in ROLLUP_CODES:
+        stats.where(F.col("code_kind") == kind).select(
+            F.col("code").alias(kind), "device_count", "avg_humidity"
+        ).write.mode("overwrite").parquet(f"{aggs}/{kind}")
     parts = [
         spark.read.parquet(f"{aggs}/{kind}").select(
             F.lit(kind).alias("code_kind"), F.col(kind).alias("code"), "device_count", "avg_humidity"
         )
-        for kind in ("cca2", "cca3")
+        for kind in ROLLUP_CODES
     ]
     return parts[0].unionByName(parts[1])
 

@@ -164,3 +164,24 @@ def test_checkpoint_report_lists_committed_batches(spark, scratch):
     pipelines.ingest_raw(spark, landing, f"{scratch}/raw", f"{scratch}/ck", SCHEMA, max_files=1)
     rep = tracking.checkpoint_report(spark, f"{scratch}/ck")
     assert collect(rep, "batch_id", "committed") == [(0, True), (1, True), (2, True)]
+
+
+def test_rollup_state_equals_full_recompute_across_runs(spark, scratch):
+    from lakesmith.plans.readings import country_stats
+    from lakesmith.sources.tables import READINGS_SCHEMA
+
+    def readings(rows):
+        full = [(d, None, None, c2, c3, "n", 0.0, 0.0, "Celsius", 1, h, 1, 1, "red", 1, "f", None) for d, c2, c3, h in rows]
+        return spark.createDataFrame(full, READINGS_SCHEMA)
+
+    landing, root = f"{scratch}/landing", f"{scratch}/rollup"
+    first = [(1, "AV", "ARV", 10), (None, "AV", "ARV", 20), (2, "av", None, None)]
+    second = [(3, None, "ARV ", 5), (1, "AV", "ARV", None)]
+    readings(first).coalesce(1).write.parquet(f"{landing}/a")
+    pipelines.country_rollup(spark, f"{landing}/*", root, READINGS_SCHEMA)
+    readings(second).coalesce(1).write.parquet(f"{landing}/b")
+    got = pipelines.country_rollup(spark, f"{landing}/*", root, READINGS_SCHEMA)
+    everything = readings(first + second)
+    want = [("cca2",) + tuple(r) for r in country_stats(everything, "cca2").collect()]
+    want += [("cca3",) + tuple(r) for r in country_stats(everything, "cca3").collect()]
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(want, key=repr)
