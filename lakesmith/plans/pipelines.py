@@ -14,6 +14,7 @@ from lakesmith.operators import layout
 from lakesmith.session import use_utc
 from lakesmith.sources import files
 from lakesmith.streaming import ingest, stateful, tracking
+from lakesmith.streaming.tracking import wait_for as tracking_wait
 from lakesmith.streaming.changes import LatestPerKeyTable
 from lakesmith.streaming.runs import drain_and_stop
 
@@ -114,18 +115,37 @@ def country_rollup(spark: SparkSession, landing: str, root: str, schema: StructT
 def rate_limited_hops(spark: SparkSession, landing: str, root: str, schema: StructType, columns: list[str]) -> tuple[DataFrame, int, int]:
     """Landing -> bronze -> silver, each hop admitting at most one file per micro-batch.
 
-    Returns the silver table and the number of data batches of each hop.
+    The hops are two queries with their own checkpoints running side by side: silver picks up each
+    bronze file as soon as bronze commits it.  Returns the silver table and the number of data
+    batches of each hop.
     """
     use_utc(spark)
     s1 = ingest.file_stream(spark, landing, schema, max_files=1)
-    q1 = ingest.append_stream(s1, f"{root}/bronze", f"{root}/checkpoints/bronze")
-    s2 = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/bronze").select(*columns)
-    q2 = ingest.append_stream(s2, f"{root}/silver", f"{root}/checkpoints/silver")
-    hop1 = sum(1 for p in q1.recentProgress if p["numInputRows"] > 0)
-    hop2 = sum(1 for p in q2.recentProgress if p["numInputRows"] > 0)
+    q1 = ingest.append_stream(s1, f"{root}/bronze", f"{root}/checkpoints/bronze", trigger="processingTime",
+                              interval="0 seconds", wait=False)
+    try:
+        # The second hop's source needs the bronze sink's log, which the first batch creates.
+        tracking_wait(lambda: q1.lastProgress is not None or not q1.isActive)
+        s2 = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/bronze").select(*columns)
+        q2 = ingest.append_stream(s2, f"{root}/silver", f"{root}/checkpoints/silver", trigger="processingTime",
+                                  interval="0 seconds", wait=False)
+        hop1 = hop2 = 0
+        try:
+            q1.processAllAvailable()
+            hop1 = _data_batches(q1)
+            q2.processAllAvailable()
+            hop2 = _data_batches(q2)
+        finally:
+            q2.stop()
+    finally:
+        q1.stop()
     return spark.read.parquet(f"{root}/silver"), hop1, hop2
 
 
+def _data_batches(q) -> int:
+    return sum(1 for p in q.recentProgress if p["numInputRows"] > 0)
+
+
 def idempotent_reruns(spark: SparkSession, landing: str, root: str, schema: StructType, columns: list[str]) -> DataFrame:
     """Run 1 ingests all files through a per-batch writer that writes each batch under its batch id;
     runs 2 and 3 restart with no new files, with and without no-data batches.  The target must not

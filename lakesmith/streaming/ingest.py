@@ -60,6 +60,7 @@ def append_stream(
     name: str | None = None,
     fmt: str = "parquet",
     wait: bool = True,
+    interval: str = "1 second",
 ):
     """Checkpointed append of a stream into a file table; waits for a bounded run to finish."""
     w = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
@@ -67,7 +68,7 @@ def append_stream(
         w = w.partitionBy(*partition_by)
     if name:
         w = w.queryName(name)
-    q = with_trigger(w, trigger).start(target)
+    q = with_trigger(w, trigger, interval).start(target)
     return run_to_end(q) if wait and trigger != "processingTime" else q
 
 

@@ -185,3 +185,12 @@ def test_rollup_state_equals_full_recompute_across_runs(spark, scratch):
     want = [("cca2",) + tuple(r) for r in country_stats(everything, "cca2").collect()]
     want += [("cca3",) + tuple(r) for r in country_stats(everything, "cca3").collect()]
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_rate_limited_hops_take_one_file_per_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in range(4):
+        land(landing, f"{i}.parquet", [(i, i, "t")] * (i + 1), 1_000_000 + i)
+    silver, hop1, hop2 = pipelines.rate_limited_hops(spark, landing, scratch, SCHEMA, ["k", "ts"])
+    assert collect(silver, "k") == [(0,), (1,), (1,), (2,), (2,), (2,), (3,), (3,), (3,), (3,)]
+    assert hop1 >= 4 and hop2 >= 4
