@@ -154,10 +154,12 @@ class AutoCompactingTable:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:8]}"
         self.spark.read.parquet(*[f.path for f in old]).coalesce(1).write.parquet(staging)
         new = files.data_files(self.spark, staging)
-        for f in old:
-            files.delete(self.spark, f.path)
+        # Move the compacted file in before removing the files it replaces: a crash in between can
+        # leave rows twice (visible, repairable) but never loses them.  There is no transaction log.
         for f in new:
             files.rename(self.spark, f.path, f"{part_dir}/compacted-{uuid.uuid4().hex[:8]}.parquet")
+        for f in old:
+            files.delete(self.spark, f.path)
         files.delete(self.spark, staging)
         self.compactions.append((self._writes, part))
 
