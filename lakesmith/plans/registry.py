@@ -73,7 +73,11 @@ def apply_batches_in_order(spark: SparkSession, root: str, initial: DataFrame |
     for b in batches:
         if last is not None and b <= last:
             continue
-        current = write_snapshot(apply_fn(current, b), f"{root}/snapshot-{b}")
+        # Overwrite: a run that stopped after writing snapshot b but before recording it redoes b
+        # from snapshot b-1, which gives the same rows.
+        path = f"{root}/snapshot-{b}"
+        apply_fn(current, b).write.mode("overwrite").parquet(path)
+        current = spark.read.parquet(path)
         files.write_text(spark, state_path, json.dumps({"last_batch": b}))
         last = b
     return current

@@ -54,24 +54,23 @@ class LatestPerKeyTable:
     """A keyed table kept at the newest row per key, merged from micro-batches.
 
     Each batch is merged with the previous snapshot by ``max_by`` over ``order`` and written as
-    snapshot N under ``root``; ``root/state.json``-style bookkeeping is the stream checkpoint itself.
-    A replayed batch merges the same rows again, which cannot change a maximum.
+    snapshot N under ``root``; the stream checkpoint records which batches are done.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str]):
         self.spark, self.root, self.keys, self.order = spark, root.rstrip("/"), list(keys), list(order)
 
-    def _latest_snapshot(self) -> str | None:
+    def _latest_snapshot(self, before: int | None = None) -> str | None:
         snaps = [f for f in files.data_files(self.spark, self.root) if "/snapshot=" in f.path]
         ids = sorted({int(f.path.split("/snapshot=")[1].split("/")[0]) for f in snaps})
+        ids = [i for i in ids if before is None or i < before]
         return f"{self.root}/snapshot={ids[-1]}" if ids else None
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch into snapshot ``batch_id``, always built from the newest snapshot
+        before it, so a replayed batch (even after a half-written snapshot) redoes the same merge."""
         rows = batch.where(F.col(self.keys[0]).isNotNull() & F.col(self.order[0]).isNotNull())
-        prev = self._latest_snapshot()
-        if prev is not None and prev.endswith(f"snapshot={batch_id}"):
-            # A replay of the last committed batch: its snapshot already holds the merge.
-            return
+        prev = self._latest_snapshot(before=batch_id)
         both = rows if prev is None else self.spark.read.parquet(prev).select(*rows.columns).unionByName(rows)
         latest_per_key(both, self.keys, self.order).write.mode("overwrite").parquet(f"{self.root}/snapshot={batch_id}")
 

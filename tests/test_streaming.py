@@ -194,3 +194,15 @@ def test_rate_limited_hops_take_one_file_per_batch(spark, scratch):
     silver, hop1, hop2 = pipelines.rate_limited_hops(spark, landing, scratch, SCHEMA, ["k", "ts"])
     assert collect(silver, "k") == [(0,), (1,), (1,), (2,), (2,), (2,), (3,), (3,), (3,), (3,)]
     assert hop1 >= 4 and hop2 >= 4
+
+
+def test_latest_per_key_table_replay_is_harmless(spark, scratch):
+    from lakesmith.streaming.changes import LatestPerKeyTable
+
+    t = LatestPerKeyTable(spark, f"{scratch}/t", ["k"], ["ts"])
+    b0 = spark.createDataFrame([(1, 5, "a"), (2, 1, "b")], SCHEMA)
+    b1 = spark.createDataFrame([(1, 3, "late"), (2, 9, "new"), (None, 99, "nokey")], SCHEMA)
+    t.merge_batch(b0, 0)
+    t.merge_batch(b1, 1)
+    t.merge_batch(b1, 1)  # replayed batch
+    assert collect(t.read(), "k", "ts", "tag") == [(1, 5, "a"), (2, 9, "new")]
