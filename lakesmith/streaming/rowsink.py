@@ -9,6 +9,7 @@ its own output.
 from __future__ import annotations
 
 import json
+import uuid
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -40,9 +41,13 @@ class PartitionFileWriter:
         self.arrow_schema = to_arrow_schema(schema)
         fs, base = _filesystem(self.root)
         folder = f"{base}/epoch={epoch_id}"
-        fs.create_dir(folder, recursive=True)
+        try:
+            fs.create_dir(folder, recursive=True)
+        except FileExistsError:
+            pass  # another partition of the epoch created it first
         self.fs, self.path = fs, f"{folder}/part-{partition_id:05d}.parquet"
-        self.tmp = self.path + ".inprogress"
+        # A per-attempt temporary name: two attempts of one partition never write the same file.
+        self.tmp = f"{folder}/.part-{partition_id:05d}-{uuid.uuid4().hex}.inprogress"
         self.sink = fs.open_output_stream(self.tmp)
         self.writer = pq.ParquetWriter(self.sink, self.arrow_schema)
         self.buffer: list[tuple] = []
@@ -63,6 +68,7 @@ class PartitionFileWriter:
             self._flush()
 
     def close(self, error) -> None:
+        """Publish the file atomically on success; on failure (which Spark reports itself) drop it."""
         try:
             if error is None:
                 self._flush()
@@ -73,4 +79,3 @@ class PartitionFileWriter:
             self.fs.move(self.tmp, self.path)
         else:
             self.fs.delete_file(self.tmp)
-            raise error
