@@ -291,6 +291,35 @@ def streaming_writes_report(spark: SparkSession, tables_dir: str, after: dt.date
     )
 
 
+
+def table_file_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lake table: files added and removed over its history, compactions run, and the net file
+    growth; tables that add many files between compactions are the ones worth compacting."""
+    h = _history(spark, tables_dir)
+    metrics = F.col("operationMetrics")
+    added = F.coalesce(metrics["numAddedFiles"].try_cast("bigint"), metrics["numFiles"].try_cast("bigint"), F.lit(0))
+    removed = F.coalesce(metrics["numRemovedFiles"].try_cast("bigint"), F.lit(0))
+    return h.groupBy("table_name").agg(
+        F.sum(added).cast("bigint").alias("files_added"),
+        F.sum(removed).cast("bigint").alias("files_removed"),
+        F.count_if(F.col("operation") == "OPTIMIZE").alias("compactions"),
+        (F.sum(added) - F.sum(removed)).cast("bigint").alias("net_files"),
+    )
+
+
+def stream_batch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream: micro-batches that read data (stored repeats once), their mean and longest trigger
+    time and mean sink write time, from the stored progress records."""
+    log = _progress_log(spark, tables_dir).select("stream_id", "date", "line").distinct()
+    p = flatten_progress(parse_progress(log)).where(F.col("num_input_rows") > 0)
+    return p.groupBy(F.col("id").alias("stream_id")).agg(
+        F.count(F.lit(1)).alias("data_batches"),
+        F.avg("trigger_ms").alias("avg_trigger_ms"),
+        F.max("trigger_ms").alias("max_trigger_ms"),
+        F.avg("add_batch_ms").alias("avg_add_batch_ms"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 _VALID = "json_valid(line) AND ltrim(line) LIKE '{%'"
 PROGRESS_FLATTEN_SQL = (
@@ -354,3 +383,20 @@ TABLE_WRITE_SUMMARY_SQL = (
     "count(*) FILTER (WHERE operation IN ('WRITE', 'STREAMING UPDATE') AND operationMetrics['numOutputRows'] = '0') AS zero_row_writes "
     "FROM write_history GROUP BY 1"
 )
+TABLE_FILE_CHURN_SQL = (
+    "SELECT table_name, CAST(sum(coalesce(TRY_CAST(operationMetrics['numAddedFiles'] AS BIGINT), "
+    "TRY_CAST(operationMetrics['numFiles'] AS BIGINT), 0)) AS BIGINT) AS files_added, "
+    "CAST(sum(coalesce(TRY_CAST(operationMetrics['numRemovedFiles'] AS BIGINT), 0)) AS BIGINT) AS files_removed, "
+    "count(*) FILTER (WHERE operation = 'OPTIMIZE') AS compactions, "
+    "CAST(sum(coalesce(TRY_CAST(operationMetrics['numAddedFiles'] AS BIGINT), TRY_CAST(operationMetrics['numFiles'] AS BIGINT), 0)) "
+    "- sum(coalesce(TRY_CAST(operationMetrics['numRemovedFiles'] AS BIGINT), 0)) AS BIGINT) AS net_files "
+    "FROM write_history GROUP BY 1"
+)
+STREAM_BATCH_LATENCY_SQL = (
+    f"WITH l AS (SELECT DISTINCT stream_id, date, line FROM progress_log WHERE {_VALID}) "
+    "SELECT json_extract_string(line, '$.id') AS stream_id, count(*) AS data_batches, "
+    "avg(TRY_CAST(json_extract(line, '$.durationMs.triggerExecution') AS BIGINT)) AS avg_trigger_ms, "
+    "max(TRY_CAST(json_extract(line, '$.durationMs.triggerExecution') AS BIGINT)) AS max_trigger_ms, "
+    "avg(TRY_CAST(json_extract(line, '$.durationMs.addBatch') AS BIGINT)) AS avg_add_batch_ms "
+    "FROM l WHERE TRY_CAST(json_extract(line, '$.numInputRows') AS BIGINT) > 0 GROUP BY 1"
+)

@@ -49,6 +49,8 @@ CASES = [
     (oplogs.autoscale_utilization, oplogs.AUTOSCALE_UTILIZATION_SQL),
     (oplogs.flow_update_summary, oplogs.FLOW_UPDATE_SUMMARY_SQL),
     (oplogs.table_write_summary, oplogs.TABLE_WRITE_SUMMARY_SQL),
+    (oplogs.table_file_churn, oplogs.TABLE_FILE_CHURN_SQL),
+    (oplogs.stream_batch_latency, oplogs.STREAM_BATCH_LATENCY_SQL),
 ]
 
 
