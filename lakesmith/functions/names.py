@@ -23,9 +23,13 @@ def normalize_name(col, name: str = NORMALIZE_NAME_FUNCTION) -> Column:
     return F.call_function(name, F.col(col) if isinstance(col, str) else col)
 
 
-def register_catalog_function(spark: SparkSession, database: str, name: str = NORMALIZE_NAME_FUNCTION) -> str:
-    """Create the same function in a database of the catalog, callable as ``database.name(text)``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+def register_catalog_function(
+    spark: SparkSession, database: str, name: str = NORMALIZE_NAME_FUNCTION, location: str | None = None
+) -> str:
+    """Create the same function in a database of the catalog, callable as ``database.name(text)``.
+    The database is created (at ``location`` if given) when missing."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     qualified = f"{database}.{name}"
     spark.sql(f"CREATE OR REPLACE FUNCTION {qualified}(name STRING) RETURNS STRING RETURN {_BODY}")
     return qualified

@@ -9,9 +9,9 @@ from lakesmith.sources import xml_docs
 from lakesmith.streaming.runs import preview
 
 
-def test_name_function_forms_agree(spark):
+def test_name_function_forms_agree(spark, scratch):
     names.register_normalize_name(spark)
-    qualified = names.register_catalog_function(spark, "fns")
+    qualified = names.register_catalog_function(spark, "fns", location=f"{scratch}/fns")
     df = spark.createDataFrame([("  Ab Cd ",), ("ÉCLAIR",), (None,), ("x",)], "device_name string")
     vec = names.normalize_name_vectorized()
     out = df.select(
