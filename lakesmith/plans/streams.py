@@ -39,7 +39,7 @@ def partitioned_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
         times.whole_seconds_instant("timestamp").alias("event_timestamp"),
         times.utc_date("timestamp").alias("event_date"),
     )
-    ingest.append_stream(df, f"{root}/table", f"{root}/checkpoint", partition_by=["event_date"], name=None)
+    ingest.append_stream(df, f"{root}/table", f"{root}/checkpoint", partition_by=["event_date"], name="readings_by_event_date")
     schema = StructType(READINGS_SCHEMA.fields + [df.schema["event_timestamp"], df.schema["event_date"]])
     return spark.read.schema(schema).parquet(f"{root}/table")
 
