@@ -229,11 +229,11 @@ UPDATE_ONLY_SQL = (
 UPSERT_ALL_BATCHES_SQL = (
     "WITH last AS (SELECT * FROM device_updates WHERE device_id IS NOT NULL "
     "QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY batch_no DESC) = 1) "
-    "SELECT t.device_id, CASE WHEN l.device_id IS NULL THEN t.device_name ELSE l.device_name END, "
-    "CASE WHEN l.device_id IS NULL THEN t.ip ELSE l.ip END, t.cca2, "
-    "CASE WHEN l.device_id IS NULL THEN t.cca3 ELSE l.cca3 END, t.cn, t.model, "
-    "CASE WHEN l.device_id IS NULL THEN t.firmware ELSE l.firmware END, "
-    "CASE WHEN l.device_id IS NULL THEN t.settings ELSE l.settings END, t.registered_at, t.updated_at "
+    "SELECT t.device_id, CASE WHEN l.device_id IS NULL THEN t.device_name ELSE l.device_name END AS device_name, "
+    "CASE WHEN l.device_id IS NULL THEN t.ip ELSE l.ip END AS ip, t.cca2, "
+    "CASE WHEN l.device_id IS NULL THEN t.cca3 ELSE l.cca3 END AS cca3, t.cn, t.model, "
+    "CASE WHEN l.device_id IS NULL THEN t.firmware ELSE l.firmware END AS firmware, "
+    "CASE WHEN l.device_id IS NULL THEN t.settings ELSE l.settings END AS settings, t.registered_at, t.updated_at "
     "FROM devices t LEFT JOIN last l ON t.device_id = l.device_id "
     "UNION ALL SELECT device_id, device_name, ip, NULL, cca3, NULL, NULL, firmware, settings, NULL, NULL "
     "FROM last WHERE device_id NOT IN (SELECT device_id FROM devices) "
