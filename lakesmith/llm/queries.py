@@ -2,12 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakesmith.llm.line_rules import apply_quality_rules
+from lakesmith.llm.mixture import mix_sources
 from lakesmith.llm.near_documents import near_documents
+from lakesmith.llm.token_files import read_token_files, write_token_files
 from lakesmith.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share at least 80 % of their four-word shingles."""
     return near_documents(read_table(spark, tables_dir, "documents"), width=4, percent=80)
+
+
+def quality_weight() -> Column:
+    """Sampling weight of a labelled document: good ones are drawn four times as readily as bad ones."""
+    return F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
+
+
+def with_quality(docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with the quality label of those that have one."""
+    labels = read_table(docs.sparkSession, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    return docs.select("doc_id", "source", "text").join(labels, "doc_id", "left")
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mix_sources(with_quality(docs, tables_dir), quality_weight())
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return apply_quality_rules(read_table(spark, tables_dir, "documents"))
+
+
+def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from binary files."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    listing = write_token_files(read_table(spark, tables_dir, "documents"), path, end_id=2)
+    return read_token_files(listing).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
