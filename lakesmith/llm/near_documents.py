@@ -2,7 +2,7 @@
 
 Each document's set of word shingles is sketched into 128 buckets.  A bucket keeps the smallest hash
 that falls into it, compressed to its count of leading zeros and ten mantissa bits, so a register
-takes two bytes.  Four registers in a row make a band; documents that share a band are candidates.
+takes two bytes.  Six registers make a band; documents that share a band are candidates.
 The share of equal registers, corrected for accidental matches, estimates the Jaccard similarity and
 sorts out most candidates; links are confirmed on the full shingle sets.
 """
@@ -20,14 +20,21 @@ from lakesmith.llm.tables import components, written
 from lakesmith.llm.words import chunks, mix, shingle_sets
 
 REGISTERS = 128
-BAND = 4  # registers of 16 bits: a band is one 64-bit number
+# Six registers a band, each register in two bands.  Of documents with a similarity of 0.8, three in a
+# million share none of the 42 bands; a passage common to otherwise different documents seldom fills one.
+BANDS = np.concatenate([np.arange(126).reshape(21, 6), np.arange(126).reshape(6, 21).T])
 MANTISSA_BITS = 10
 # Two minima of different shingles agree in their leading zeros about every third time.
 COLLISION = 2.0**-MANTISSA_BITS / 3
 # Three standard deviations of the estimate at a similarity of 0.8.
 MARGIN = 3 * (0.8 * 0.2 / REGISTERS) ** 0.5
 
-_SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+# The lowest bits of all registers make a check that fits in two numbers.  They differ in 13 places on
+# average at a similarity of 0.8, over 30 times in a million; in 51 at a similarity of 0.2.
+MOST_BITS_APART = 30
+
+_SKETCH = """doc_id long, n_shingles long, set_a long, set_b long, registers array<long>, bands array<long>,
+    low_bits long, high_bits long"""
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -59,20 +66,33 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     return (packed ^ (steps * np.uint64(0x9E37))).astype(np.uint16).reshape(n, REGISTERS)
 
 
+def band_keys(rows: np.ndarray) -> np.ndarray:
+    """One 64-bit key per sketch and band."""
+    keys = np.tile(np.arange(len(BANDS), dtype=np.uint64), (len(rows), 1))
+    for column in BANDS.T:
+        keys = mix(keys * np.uint64(31) + rows[:, column] + np.uint64(1))
+    return keys
+
+
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """One row per document: size, 128-bit fingerprint and bands of its shingle set."""
+    """One row per document: size, 128-bit fingerprint, registers and bands of its shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             sets = shingle_sets(batch["text"], width)
             full = [s for s in sets if len(s)]
-            bands = iter(registers(full).view(np.int64).tolist() if full else [])
+            rows = registers(full) if full else np.empty((0, REGISTERS), np.uint16)
+            packed, bands = iter(rows.view(np.int64).tolist()), iter(band_keys(rows).view(np.int64).tolist())
+            bits = np.zeros((len(sets), 2), np.int64)
+            bits[[len(s) > 0 for s in sets]] = np.packbits(rows & 1, axis=1).view(np.int64)
             total = [[int(mix(s + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for k in (1, 2)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(total[0], pa.int64()),
                  pa.array(total[1], pa.int64()),
-                 pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                 pa.array([next(packed) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                 pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                 pa.array(bits[:, 0]), pa.array(bits[:, 1])],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "bands", "low_bits", "high_bits"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SKETCH)
@@ -84,7 +104,7 @@ def estimated(pairs: DataFrame, sketch: DataFrame, threshold: float) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (
-                batch[c].flatten().to_numpy().view(np.uint16).reshape(-1, REGISTERS) for c in ("bands_a", "bands_b")
+                batch[c].flatten().to_numpy().view(np.uint16).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b")
             )
             estimate = ((x == y).mean(axis=1) - COLLISION) / (1 - COLLISION)
             out = pa.RecordBatch.from_arrays(
@@ -92,13 +112,13 @@ def estimated(pairs: DataFrame, sketch: DataFrame, threshold: float) -> DataFram
             )
             yield out.filter(pa.array(estimate >= threshold - MARGIN))
 
-    side = sketch.select("doc_id", "bands", "n_shingles")
+    side = sketch.select("doc_id", "registers", "n_shingles")
     return (
-        pairs.join(side.toDF("a", "bands_a", "size_a"), "a")
-        .join(side.toDF("b", "bands_b", "size_b"), "b")
+        pairs.join(side.toDF("a", "registers_a", "size_a"), "a")
+        .join(side.toDF("b", "registers_b", "size_b"), "b")
         # Sets whose sizes differ by more cannot be that similar.
         .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-6)
-        .select("a", "b", "bands_a", "bands_b")
+        .select("a", "b", "registers_a", "registers_b")
         .mapInArrow(run, "a long, b long, estimate double")
     )
 
@@ -124,6 +144,30 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     )
 
 
+def between_components(inside: DataFrame, some: bool) -> DataFrame:
+    """Pairs of documents that share a bucket but not a component ``c``.
+
+    One of the two is always outside the bucket's largest component.  With ``some``, the other one is among
+    up to 16 documents of the largest; else all are paired.
+    """
+    largest = inside.groupBy("key", "c").count().groupBy("key").agg(
+        F.count("*").alias("parts"), F.max_by("c", F.struct("count", "c")).alias("largest")
+    ).where("parts > 1").drop("parts")
+    rows = inside.join(largest, "key")
+    rest = rows.where("c <> largest").select(
+        "key", *(F.col(c).alias(f"{c}_x") for c in ("doc_id", "c", "low_bits", "high_bits")))
+    if some:
+        rows = rows.where("c = largest").join(
+            rows.where("c = largest").groupBy("key", F.expr("pmod(xxhash64(doc_id), 16)"))
+            .agg(F.min("doc_id").alias("doc_id")).select("key", "doc_id"), ["key", "doc_id"])
+    return (
+        rest.join(rows, "key").where("c_x <> c and (c = largest or doc_id_x < doc_id)")
+        .where(F.expr("bit_count(low_bits ^ low_bits_x) + bit_count(high_bits ^ high_bits_x)") <= MOST_BITS_APART)
+        .select(F.least("doc_id_x", "doc_id").alias("a"), F.greatest("doc_id_x", "doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are at least ``percent`` % similar.
 
@@ -152,11 +196,11 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     single = sketch.join(member.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").where(
         "bands is not null").dropDuplicates(["doc_id"])
-    banded = single.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    pivots = banded.groupBy("band", "key").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "band").alias("h"), "doc_id")).alias("p")
-    ).where("n > 1").select("band", "key", F.col("p.doc_id").alias("pivot"))
-    shared = written(banded.join(pivots, ["band", "key"]), "bands")  # only buckets of two or more
+    banded = single.select("doc_id", "low_bits", "high_bits", F.explode("bands").alias("key"))
+    pivots = banded.groupBy("key").agg(
+        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "key").alias("h"), "doc_id")).alias("p")
+    ).where("n > 1").select("key", F.col("p.doc_id").alias("pivot"))
+    shared = written(banded.join(pivots, "key"), "bands")  # only buckets of two or more
 
     pairs = written(
         estimated(
@@ -170,10 +214,10 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         docs.select(F.col("doc_id").cast("long"), "text")
         .join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts"
     )
-    # The most promising pair of every class first, then the best between components that these leave.
-    best = lambda p, *keys: p.groupBy(*keys).agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("p"))
+    # The most promising pair of every class first, then all pairs between the components that these leave.
+    best = lambda key: pairs.groupBy(key).agg(F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b")).alias("p"))
     links = written(
-        confirmed(best(pairs, "a").union(best(pairs, "b")).select("p.*").distinct(), texts, width, percent), "links"
+        confirmed(best("a").union(best("b")).select("p.*").distinct(), texts, width, percent), "links"
     )
     same_id = member.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     found = written(components(links), "components")
@@ -182,24 +226,16 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         found.select(F.col("id").alias(key), F.col("component_id").alias(f"_{name}")), key, "left"
     ).withColumn(name, F.coalesce(f"_{name}", key)).drop(f"_{name}")
     crossing = label(label(pairs, "a", "ca"), "b", "cb").where("ca <> cb")
-    more = confirmed(
-        best(crossing, F.least("ca", "cb"), F.greatest("ca", "cb")).select("p.*").distinct(), texts, width, percent
-    )
-    links = written(links.union(more), "links")
+    links = written(links.union(confirmed(crossing, texts, width, percent)), "links")
     found = written(components(links), "components")
 
-    # In buckets that still hold several components, compare all but the largest with every other row.
-    inside = written(label(shared.select("band", "key", "doc_id"), "doc_id", "c"), "inside")
-    largest = inside.groupBy("band", "key", "c").count().groupBy("band", "key").agg(
-        F.count("*").alias("parts"), F.max_by("c", F.struct("count", "c")).alias("largest")
-    ).where("parts > 1").drop("parts")
-    open_rows = inside.join(largest, ["band", "key"])
-    rest = open_rows.where("c <> largest").select("band", "key", F.col("doc_id").alias("x"), F.col("c").alias("cx"))
-    across = (
-        rest.join(open_rows, ["band", "key"]).where("cx <> c and (c = largest or x < doc_id)")
-        .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
-    )
-    links = links.union(confirmed(estimated(across, single, threshold), texts, width, percent))
+    # In buckets that still hold several components, compare all but the largest with some rows of it, and
+    # what this leaves over with every other row.
+    for some in (True, False):
+        inside = written(label(shared, "doc_id", "c"), "inside")
+        across = written(estimated(between_components(inside, some), single, threshold), "across")
+        links = written(links.union(confirmed(across, texts, width, percent)), "links")
+        found = written(components(links), "components") if some else None
     found = components(links.union(same_id))
     return (
         sketch.select("doc_id", "n_shingles")
