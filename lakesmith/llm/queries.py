@@ -7,10 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.llm.classifier import Model, score_documents, train
 from lakesmith.llm.line_rules import apply_quality_rules
 from lakesmith.llm.mixture import mix_sources
 from lakesmith.llm.near_documents import near_documents
+from lakesmith.llm.near_vectors import near_vectors
+from lakesmith.llm.shards import assign_shards, write_shards
+from lakesmith.llm.tables import written
 from lakesmith.llm.token_files import read_token_files, write_token_files
+from lakesmith.llm.warc import read_warc, write_warc
+from lakesmith.session import work_dir
 from lakesmith.sources.tables import read_table
 
 
@@ -48,3 +54,42 @@ def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     return read_token_files(listing).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload size, digest and kind of every page's record, read back from web archives."""
+    pieces = read_warc(write_warc(read_table(spark, tables_dir, "pages")), with_data=False)
+    records = written(pieces.where("last").drop("data"), "warc-records")
+    stored = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("digest_so_far").alias("header_digest"), F.col("bytes_so_far").alias("stored_bytes")
+    ).distinct()
+    return records.join(stored, ["refers_to", "header_digest"], "left").select(
+        "page_id", F.coalesce("stored_bytes", "bytes_so_far").alias("payload_bytes"),
+        F.when(F.col("record_type") == "revisit", F.col("header_digest")).otherwise(F.col("digest_so_far")).alias("payload_digest"),
+        "record_type", "refers_to",
+    )
+
+
+def quality_model(docs: DataFrame, tables_dir: str) -> Model:
+    """Classifier for documents fit for training: of good quality and not toxic."""
+    labels = read_table(docs.sparkSession, tables_dir, "labels")
+    return train(docs, labels.select("doc_id", F.expr("int(quality = 1 and coalesce(toxic, 0) = 0)").alias("good")))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and verdict of the quality classifier for every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_documents(docs, quality_model(docs, tables_dir))
+
+
+def size_bounded_shards(spark: SparkSession, tables_dir: str, limit_bytes: int = 64 << 20) -> DataFrame:
+    """Documents written to shards of at most 64 MB of text, read back with the shard of each."""
+    path = work_dir(spark, "shards")
+    write_shards(assign_shards(read_table(spark, tables_dir, "documents"), limit_bytes), path)
+    schema = "doc_id long, n_bytes long, shard_bytes long, shard string"
+    return spark.read.schema(schema).parquet(path).select("doc_id", F.expr("substring(shard, 2)").alias("shard"), "n_bytes", "shard_bytes")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.95 or more."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
