@@ -178,3 +178,13 @@ def score_documents(docs: DataFrame, model: Model, least: float = 0.5) -> DataFr
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "good_score": score, "kept": score >= least})
 
     return docs.select(F.col("doc_id").cast("long"), "text", "lang", "source").mapInArrow(run, "doc_id long, good_score double, kept boolean")
+
+
+def keep_good_documents(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``score_documents`` would keep, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            yield batch.filter(pa.array(model.score(batch) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.llm.classifier import Model, score_documents, train
+from lakesmith.llm.line_dedup import remove_repeated_lines
 from lakesmith.llm.line_rules import apply_quality_rules
 from lakesmith.llm.mixture import mix_sources
 from lakesmith.llm.near_documents import near_documents
 from lakesmith.llm.near_vectors import near_vectors
+from lakesmith.llm.pieces import PieceModel, decode, encode
 from lakesmith.llm.shards import assign_shards, write_shards
 from lakesmith.llm.tables import written
 from lakesmith.llm.token_files import read_token_files, write_token_files
@@ -93,3 +95,18 @@ def size_bounded_shards(spark: SparkSession, tables_dir: str, limit_bytes: int =
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and components of embeddings with a cosine of 0.95 or more."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+
+
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    return PieceModel.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them."""
+    model = piece_model()
+    return decode(encode(read_table(spark, tables_dir, "documents"), model), model)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the lines that no earlier document has."""
+    return remove_repeated_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed_lines")
