@@ -73,9 +73,10 @@ def _merged(edges) -> F.Column:
 
     def merge(cuts, _):
         where = lambda e: F.array_position(cuts, e["at"])
-        fits = F.filter(edges, lambda e: (where(e) > 0) & F.coalesce(F.get(cuts, (where(e) + 1).cast("int")) == e["to"], F.lit(False)))
+        fits = F.filter(edges, lambda e: (F.get(cuts, (where(e) + 1).cast("int")) == e["to"]) & (where(e) > 0))
         best = F.array_max(F.transform(fits, lambda e: F.struct(e["score"].alias("s"), (-e["at"]).alias("a"), e["to"].alias("to"))))
-        return F.when(F.size(fits) == 0, cuts).otherwise(F.filter(cuts, lambda c: (c <= -best["a"]) | (c >= best["to"])))
+        joined = lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= -b["a"]) | (c >= b["to"])))
+        return F.get(F.transform(F.array(best), joined), F.lit(0))  # names the best edge, to find it once per step
 
     length = F.length("unit")
     return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), merge)
@@ -98,9 +99,10 @@ def _best_path(edges, unknown: float) -> F.Column:
 def segment(spark: SparkSession, units: DataFrame, model: PieceModel) -> DataFrame:
     """Piece ids of each distinct ``unit``; characters without a piece become their UTF-8 bytes."""
     pieces = spark.createDataFrame(model.pieces, "piece string, score double, id int")
+    units = units.repartition("unit")  # the lattice is grouped and joined where its units are
     edges = lattice(units, pieces, model.longest)
     edges = units.join(edges, "unit", "left").withColumn("edges", F.coalesce("edges", F.array().cast(_EDGE)))
-    cuts = _merged(F.col("edges")) if model.is_bpe else _best_path(F.col("edges"), min(s for _, s, _ in model.pieces) - 10)
+    cuts = _merged(F.filter("edges", lambda e: e["to"] - e["at"] > 1)) if model.is_bpe else _best_path(F.col("edges"), min(s for _, s, _ in model.pieces) - 10)
     part = lambda at, to: F.coalesce(
         F.transform(F.filter("edges", lambda e: (e["at"] == at) & (e["to"] == to)), lambda e: e["id"]), F.array().cast("array<int>"))
     code = lambda at, to: F.transform(

@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from lakesmith.llm.shared_files import new_file, open_file
 from lakesmith.llm.tables import written
 from lakesmith.llm.words import chunks
-from lakesmith.session import work_dir
+from lakesmith.session import qualified, work_dir
 
 _HEADER = struct.Struct("<4sIQQQ")  # mark, documents, ids, distinct ids, data bytes
 _MARK = b"TIDS"
@@ -128,7 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
 
     The tokenizer must split at white space, as those with end-of-word pieces do.
     """
-    folder = work_dir(docs.sparkSession, "token-files")
+    folder = qualified(docs.sparkSession, work_dir(docs.sparkSession, "token-files"))
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.llm.shared_files import new_file, open_file
 from lakesmith.llm.tables import written
-from lakesmith.session import work_dir
+from lakesmith.session import qualified, work_dir
 
 PIECE_BYTES = 1 << 20
 FILE_BYTES = 1 << 30
@@ -54,7 +54,7 @@ def write_warc(pages: DataFrame) -> DataFrame:
     * A row without ``page_id`` is always a response; so is each row that repeats the largest ``page_id``.
     * Other columns are ignored; an empty table gives no file.
     """
-    folder = work_dir(pages.sparkSession, "warc")
+    folder = qualified(pages.sparkSession, work_dir(pages.sparkSession, "warc"))
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
     known = rows.select("page_id", "sha1")
