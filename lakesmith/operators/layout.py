@@ -4,7 +4,6 @@ reports.  Each is a plain Spark write; sizes come from file listings, rows from
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
 
@@ -100,22 +99,18 @@ def compact(
 ) -> None:
     """Rewrite a table fragmented into small files as fewer large ones at a new location.
 
-    Readers of ``source`` are undisturbed.  Rows per output file are capped from the table's measured
-    bytes per row, so only the last file of a partition falls below the target size.  For a
-    partitioned table the rewrite goes through the rebalancing shuffle, so a partition value holding a
-    large share of the rows is written by several tasks.
+    Readers of ``source`` are undisturbed.  The rows are dealt evenly over as many files as reach the
+    target size, at least one.  For a partitioned table the rewrite goes through the rebalancing shuffle,
+    so a partition value holding a large share of the rows is written by several tasks.
     """
-    listing = files.data_files(spark, source)
-    total_bytes = sum(f.size for f in listing)
+    total_bytes = sum(f.size for f in files.data_files(spark, source))
     df = spark.read.parquet(source)
-    rows = df.count()  # answered from Parquet footers
-    rows_per_file = max(1, int(target_file_bytes * rows / max(total_bytes, 1))) if rows else 1
     if partition_cols:
-        write_rebalanced(df, target, partition_cols, target_file_bytes, max_records_per_file=rows_per_file)
+        write_rebalanced(df, target, partition_cols, target_file_bytes)
         return
-    n = max(1, math.ceil(total_bytes / target_file_bytes))
+    n = max(1, total_bytes // target_file_bytes)
     out = df.repartition(n) if n > 1 else df.coalesce(1)
-    out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(target)
+    out.write.mode("errorifexists").parquet(target)
 
 
 class AutoCompactingTable:

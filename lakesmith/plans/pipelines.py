@@ -16,7 +16,7 @@ from lakesmith.sources import files
 from lakesmith.streaming import ingest, stateful, tracking
 from lakesmith.streaming.tracking import wait_for as tracking_wait
 from lakesmith.streaming.changes import LatestPerKeyTable
-from lakesmith.streaming.runs import drain_and_stop
+from lakesmith.streaming.runs import committed_batches, drain_and_stop
 
 JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -132,9 +132,9 @@ def rate_limited_hops(spark: SparkSession, landing: str, root: str, schema: Stru
         hop1 = hop2 = 0
         try:
             q1.processAllAvailable()
-            hop1 = _data_batches(q1)
+            hop1 = committed_batches(spark, f"{root}/checkpoints/bronze")
             q2.processAllAvailable()
-            hop2 = _data_batches(q2)
+            hop2 = committed_batches(spark, f"{root}/checkpoints/silver")
         finally:
             q2.stop()
     finally:
@@ -142,10 +142,6 @@ def rate_limited_hops(spark: SparkSession, landing: str, root: str, schema: Stru
     return spark.read.parquet(f"{root}/silver"), hop1, hop2
 
 
-def _data_batches(q) -> int:
-    return sum(1 for p in q.recentProgress if p["numInputRows"] > 0)
-
-
 def idempotent_reruns(spark: SparkSession, landing: str, root: str, schema: StructType, columns: list[str]) -> DataFrame:
     """Run 1 ingests all files through a per-batch writer that writes each batch under its batch id;
     runs 2 and 3 restart with no new files, with and without no-data batches.  The target must not
@@ -205,10 +201,10 @@ def byte_capped_drain(spark: SparkSession, landing: str, root: str, schema: Stru
     """Run A drains the landing under a per-batch byte cap (always at least one file per batch);
     run B reads everything in one run-once batch.  Returns both targets and run A's batch count."""
     a = ingest.file_stream(spark, landing, schema, max_bytes=max_bytes).select(*columns)
-    qa = ingest.append_stream(a, f"{root}/a", f"{root}/checkpoints/a")
+    ingest.append_stream(a, f"{root}/a", f"{root}/checkpoints/a")
     b = ingest.file_stream(spark, landing, schema, max_bytes=max_bytes).select(*columns)
     ingest.append_stream(b, f"{root}/b", f"{root}/checkpoints/b", trigger="once")
-    batches = sum(1 for p in qa.recentProgress if p["numInputRows"] > 0)
+    batches = committed_batches(spark, f"{root}/checkpoints/a")
     return spark.read.parquet(f"{root}/a"), spark.read.parquet(f"{root}/b"), batches
 
 

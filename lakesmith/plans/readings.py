@@ -12,7 +12,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakesmith.functions import times
 from lakesmith.functions.names import normalize_name, register_normalize_name
 from lakesmith.operators.dedup import duplicate_identities
-from lakesmith.operators.joins import join_dimension
 from lakesmith.operators.ranking import rank_within
 from lakesmith.session import use_utc
 from lakesmith.sources.tables import READING_COLUMNS, read_table
@@ -196,7 +195,7 @@ def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inner join of readings to the device registry on device id."""
     r = _readings(spark, tables_dir).select("device_id", "timestamp", "humidity")
-    return join_dimension(r, _registry(spark, tables_dir), "device_id", "inner").select(
+    return r.join(_registry(spark, tables_dir), "device_id", "inner").select(
         "device_id", "timestamp", "humidity", "model", "firmware", "registry_cca3"
     )
 
@@ -204,7 +203,7 @@ def enrich_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def left_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Left join of readings to the registry: unmatched and null-id readings remain."""
     r = _readings(spark, tables_dir).select("device_id", "timestamp", "humidity")
-    return join_dimension(r, _registry(spark, tables_dir), "device_id", "left").select(
+    return r.join(_registry(spark, tables_dir), "device_id", "left").select(
         "device_id", "timestamp", "humidity", "model", "firmware", "registry_cca3"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmith.functions import times
-from lakesmith.session import use_utc, work_dir
+from lakesmith.session import qualified, use_utc, work_dir
 from lakesmith.sources.tables import READINGS_SCHEMA, read_table, stream_table
 from lakesmith.streaming import ingest, rate, routing, stateful
 from lakesmith.streaming.rowsink import PartitionFileWriter
@@ -155,7 +155,7 @@ def row_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver streamed readings through an executor-side per-row writer; read its files back."""
     root = work_dir(spark, "row-sink")
     df = _readings_stream(spark, tables_dir).select("device_id", "timestamp", "lcd")
-    w = df.writeStream.foreach(PartitionFileWriter(f"{root}/files", df.schema)).option(
+    w = df.writeStream.foreach(PartitionFileWriter(qualified(spark, f"{root}/files"), df.schema)).option(
         "checkpointLocation", f"{root}/checkpoint"
     )
     run_to_end(with_trigger(w, "availableNow").start())

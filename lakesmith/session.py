@@ -1,11 +1,11 @@
-"""Session-level helpers: time zone, shared work folders and plan size estimates."""
+"""Session-level helpers: time zone and shared work folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -39,8 +39,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lakesmith/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Optimizer's size estimate of a DataFrame's output, in bytes (no job is run)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    size = stats.sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI: without a scheme, Spark means the cluster's default file system, while code
+    in a task would take it for a local path."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    return "file://" + full.removeprefix("file:") if full.startswith("file:/") and not full.startswith("file://") else full

@@ -66,9 +66,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, **options) -> DataFrame:
     """Read one named table of a tables folder as a file stream with a declared schema.
 
-    The folder may hold other tables, so the stream filters file names to the table's own.
+    The table may be a single file or a folder of files.  File sources list folders, so the path is given
+    as a pattern that matches the table alone.  A micro-batch admits 16 GB of files unless the option
+    ``maxBytesPerTrigger`` says otherwise.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(16 << 30))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")

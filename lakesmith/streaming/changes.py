@@ -36,20 +36,28 @@ def copy_changes(spark: SparkSession, feed_dir: str, schema: StructType, target:
 
 def forward_inserts(spark: SparkSession, feed_dir: str, schema: StructType, target: str, checkpoint: str,
                     columns: Sequence[str], max_files: int | None = None) -> None:
-    """Forward the insert rows of commits that only inserted; a commit holding any other change type is
-    skipped whole.  Each commit is judged on its whole version folder (a batch read pruned to the
-    versions of the micro-batch), even when its rows arrive in several micro-batches."""
+    """Forward the insert rows of commits that only inserted; read them with ``read_forwarded``.
+
+    A commit's rows may arrive in several micro-batches, and a late delete or update spoils inserts that
+    came before it.  So each batch stores its inserts, and apart from them the versions of all other
+    changes; reading leaves out every insert of such a version."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.select("_commit_version").distinct()
-        whole = spark.read.schema(schema).parquet(feed_dir).join(versions, "_commit_version", "left_semi")
-        dirty = whole.where(F.col("_change_type") != "insert").select("_commit_version").distinct()
-        keep = batch.where(F.col("_change_type") == "insert").join(dirty, "_commit_version", "left_anti")
-        keep.select(*columns).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        inserted = F.col("_change_type") == "insert"
+        rows = batch.where(inserted).select(*dict.fromkeys([*columns, "_commit_version"]))
+        rows.write.mode("overwrite").parquet(f"{target}/inserts/batch_id={batch_id}")
+        batch.where(~inserted).select("_commit_version").distinct().write.mode("overwrite").parquet(
+            f"{target}/changed/batch_id={batch_id}")
 
     foreach_batch_stream(change_stream(spark, feed_dir, schema, None, max_files), run, checkpoint)
 
 
+def read_forwarded(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
+    """The rows that ``forward_inserts`` has let through so far."""
+    changed = spark.read.parquet(f"{target}/changed").select("_commit_version").distinct()
+    return spark.read.parquet(f"{target}/inserts").join(changed, "_commit_version", "left_anti").select(*columns)
+
+
 class LatestPerKeyTable:
     """A keyed table kept at the newest row per key, merged from micro-batches.
 

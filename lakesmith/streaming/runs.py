@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -33,14 +35,8 @@ def drain_and_stop(*queries: StreamingQuery) -> None:
             q.stop()
 
 
-def batches_with_data(query: StreamingQuery) -> int:
-    """Micro-batches of the last run that read rows (from the query's recent progress)."""
-    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
-
-
-def preview(df, name: str, limit_rows: int = 1000):
-    """Drain a small streaming result into an in-memory table ``name`` and return it as a batch
-    DataFrame (for inspection only; the memory sink keeps every row on the driver)."""
-    q = df.writeStream.format("memory").queryName(name).outputMode("append").trigger(availableNow=True).start()
-    q.awaitTermination()
-    return df.sparkSession.table(name).limit(limit_rows)
+def committed_batches(spark: SparkSession, checkpoint: str) -> int:
+    """Micro-batches that a stream has committed, counted from its checkpoint (progress records are only
+    kept for the latest hundred)."""
+    commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
+    return commits.where(F.col("path").rlike("/[0-9]+$")).count()

@@ -1,4 +1,4 @@
-"""Scalar functions (SQL, catalog and vectorized forms agree), XML file reading, memory-sink preview
+"""Scalar functions (SQL, catalog and vectorized forms agree), XML file reading
 and multi-column clustering."""
 
 from pyspark.sql import functions as F
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lakesmith.functions import names, times
 from lakesmith.operators import layout
 from lakesmith.sources import xml_docs
-from lakesmith.streaming.runs import preview
 
 
 def test_name_function_forms_agree(spark, scratch):
@@ -43,12 +42,6 @@ def test_xml_files_by_row_tag(spark, scratch):
     assert sorted((r._id, r.title, r.price) for r in rows) == [("b1", "A", 2.5), ("b2", "B", None)]
 
 
-def test_preview_memory_sink(spark, scratch):
-    spark.range(5).write.parquet(f"{scratch}/src")
-    s = spark.readStream.schema("id long").parquet(f"{scratch}/src").where(F.col("id") % 2 == 0)
-    assert sorted(r.id for r in preview(s, "preview_even").collect()) == [0, 2, 4]
-
-
 def test_zorder_clusters_two_columns(spark, scratch):
     df = spark.range(0, 20000).select((F.col("id") % 200).alias("a"), (F.col("id") / 100).cast("long").alias("b"))
     layout.write_zordered(df, f"{scratch}/z", ["a", "b"], 16)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lakesmith.operators import merge
 from lakesmith.operators.dedup import duplicate_identities, latest_per_key, rows_at_max
-from lakesmith.operators.joins import join_dimension
 from lakesmith.operators.ranking import rank_within
 
 
@@ -102,12 +101,3 @@ def test_update_and_delete_where_treat_null_as_false(spark):
     upd = merge.update_where(df, F.col("fw").startswith("1."), {"fw": F.lit("9")})
     assert rows(upd) == sorted([(1, "9"), (2, None), (3, "2.0")], key=repr)
     assert rows(merge.delete_where(df, F.col("fw").startswith("1."))) == sorted([(2, None), (3, "2.0")], key=repr)
-
-
-def test_join_dimension_left_and_inner(spark):
-    fact = spark.createDataFrame([(1,), (2,), (3,), (1,), (None,), (4,)], "id int")
-    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, name string")
-    assert len(join_dimension(fact, dim, "id", "inner").collect()) == 4
-    assert len(join_dimension(fact, dim, "id", "left").collect()) == 6
-    # forced shuffle join gives the same rows
-    assert len(join_dimension(fact, dim, "id", "left", broadcast_limit=0).collect()) == 6
