@@ -36,7 +36,9 @@ def drain_and_stop(*queries: StreamingQuery) -> None:
 
 
 def committed_batches(spark: SparkSession, checkpoint: str) -> int:
-    """Micro-batches that a stream has committed, counted from its checkpoint (progress records are only
-    kept for the latest hundred)."""
-    commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path")
-    return commits.where(F.col("path").rlike("/[0-9]+$")).count()
+    """Micro-batches that a stream has committed, from the number of the latest one in its checkpoint.
+
+    Batches are numbered from 0.  Progress records and commit files are kept for recent batches only."""
+    commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select("path").where(F.col("path").rlike("/[0-9]+$"))
+    latest = commits.agg(F.max(F.regexp_extract("path", "([0-9]+)$", 1).cast("long"))).first()[0]
+    return 0 if latest is None else latest + 1
