@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.llm.tables import written
@@ -25,7 +25,6 @@ from lakesmith.llm.words import chunks
 UNITS = (r" *\p{L}+| *[^\p{L} \n]+|\n| +", r" *[^ \n]+|\n| +")
 COMMON_UNITS = 1 << 19  # size of the table of common units that every task holds: some 100 MB in Python
 LONGEST_UNIT = 64
-_EDGE = "array<struct<at: int, to: int, score: double, id: int>>"
 
 
 @dataclass
@@ -58,59 +57,72 @@ class PieceModel:
                    model.trainer_spec.model_type == model.trainer_spec.BPE)
 
 
-def lattice(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """Edges of every unit: its substrings that are pieces, as ``at, to, score, id`` in one array."""
+def lattice(units: DataFrame, model: PieceModel) -> DataFrame:
+    """Edges of every unit in one array, best scores first: its substrings that are pieces.
+
+    A character that is no piece has an edge too, with its UTF-8 bytes as ids and a score below all others.
+    Sets of cuts are bits of a long, the cut after the n-th character being bit n - 1: ``ends`` are the cuts
+    at both ends of an edge, ``inner`` those between.
+    """
+    pieces = units.sparkSession.createDataFrame(model.pieces, "piece string, score double, id int")
     spans = units.select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("at")).select(
-        "unit", "at", F.explode(F.expr(f"sequence(at + 1, least(at + {longest}, length(unit)))")).alias("to"))
+        "unit", "at", F.explode(F.expr(f"sequence(at + 1, least(at + {model.longest}, length(unit)))")).alias("to"))
+    codes = F.transform(
+        F.filter(F.split(F.regexp_replace(F.hex("piece"), "(..)", "$1 "), " "), lambda x: x != ""),
+        lambda x: F.conv(x, 16, 10).cast("int") + model.bytes_from)
+    unknown = min(s for _, s, _ in model.pieces) - 10
+    edge = F.struct(
+        (-F.coalesce("score", F.lit(unknown))).alias("cost"), "at", "to",
+        F.expr("if(at > 0, shiftleft(1L, at - 1), 0L) | shiftleft(1L, to - 1)").alias("ends"),
+        F.expr("shiftleft(shiftleft(1L, to - at - 1) - 1, at)").alias("inner"),
+        F.when(F.col("id").isNull(), codes).otherwise(F.array("id")).alias("ids"))
     return (
-        spans.withColumn("piece", F.expr("substring(unit, at + 1, to - at)")).join(F.broadcast(pieces), "piece")
-        .groupBy("unit").agg(F.collect_list(F.struct("at", "to", "score", "id")).alias("edges"))
+        spans.withColumn("piece", F.expr("substring(unit, at + 1, to - at)")).join(F.broadcast(pieces), "piece", "left")
+        .where("id is not null or to = at + 1").groupBy("unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
 
 
-def _merged(edges) -> F.Column:
+def _let(value, body) -> F.Column:
+    """``body`` of ``value``, which is worked out once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _merged(edges, length) -> F.Column:
     """Cuts of a unit after all BPE merges: the best-scored edge over two neighbouring parts joins them."""
 
     def merge(cuts, _):
-        where = lambda e: F.array_position(cuts, e["at"])
-        fits = F.filter(edges, lambda e: (F.get(cuts, (where(e) + 1).cast("int")) == e["to"]) & (where(e) > 0))
-        best = F.array_max(F.transform(fits, lambda e: F.struct(e["score"].alias("s"), (-e["at"]).alias("a"), e["to"].alias("to"))))
-        joined = lambda b: F.when(b.isNull(), cuts).otherwise(F.filter(cuts, lambda c: (c <= -b["a"]) | (c >= b["to"])))
-        return F.get(F.transform(F.array(best), joined), F.lit(0))  # names the best edge, to find it once per step
+        fits = F.filter(edges, lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1))
+        return cuts.bitwiseAND(F.bitwise_not(F.coalesce(F.get(fits, F.lit(0))["inner"], F.lit(0).cast("long"))))
 
-    length = F.length("unit")
-    return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), merge)
+    every = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), F.lit(64) - length)
+    return F.aggregate(F.sequence(F.lit(1), length), every, merge)
 
 
-def _best_path(edges, unknown: float) -> F.Column:
-    """Cuts of the path with the highest total score; a character without a piece costs ``unknown``."""
+def _best_path(edges, length) -> F.Column:
+    """Cuts of the path with the lowest total cost."""
 
     def step(best, to):
-        last = F.get(best, to - 1)
-        skip = F.struct((last["s"] + unknown).alias("s"), F.concat(last["cuts"], F.array(to)).alias("cuts"))
         arrive = F.transform(F.filter(edges, lambda e: e["to"] == to), lambda e: F.struct(
-            (F.get(best, e["at"])["s"] + e["score"]).alias("s"), F.concat(F.get(best, e["at"])["cuts"], F.array(to)).alias("cuts")))
-        return F.concat(best, F.array(F.array_max(F.concat(arrive, F.array(skip)))))
-
-    start = F.array(F.struct(F.lit(0.0).alias("s"), F.array(F.lit(0)).alias("cuts")))
-    return F.element_at(F.aggregate(F.sequence(F.lit(1), F.length("unit")), start, step), -1)["cuts"]
-
-
-def segment(spark: SparkSession, units: DataFrame, model: PieceModel) -> DataFrame:
-    """Piece ids of each distinct ``unit``; characters without a piece become their UTF-8 bytes."""
-    pieces = spark.createDataFrame(model.pieces, "piece string, score double, id int")
-    units = units.repartition("unit")  # the lattice is grouped and joined where its units are
-    edges = lattice(units, pieces, model.longest)
-    edges = units.join(edges, "unit", "left").withColumn("edges", F.coalesce("edges", F.array().cast(_EDGE)))
-    cuts = _merged(F.filter("edges", lambda e: e["to"] - e["at"] > 1)) if model.is_bpe else _best_path(F.col("edges"), min(s for _, s, _ in model.pieces) - 10)
-    part = lambda at, to: F.coalesce(
-        F.transform(F.filter("edges", lambda e: (e["at"] == at) & (e["to"] == to)), lambda e: e["id"]), F.array().cast("array<int>"))
-    code = lambda at, to: F.transform(
-        F.filter(F.split(F.regexp_replace(F.hex(F.substring("unit", at + 1, to - at)), "(..)", "$1 "), " "), lambda x: x != ""),
-        lambda x: (F.conv(x, 16, 10).cast("int") + model.bytes_from))
-    either = lambda at, to: F.when(F.size(part(at, to)) > 0, part(at, to)).otherwise(code(at, to))
-    return edges.withColumn("cuts", cuts).select(
-        "unit", F.flatten(F.transform(F.slice("cuts", F.lit(1), F.size("cuts") - 1), lambda at, i: either(at, F.get("cuts", i + 1)))).alias("ids"))
+            (F.get(best, e["at"])["cost"] + e["cost"]).alias("cost"), F.get(best, e["at"])["cuts"].bitwiseOR(e["ends"]).alias("cuts")))
+        return F.concat(best, F.array(F.array_min(arrive)))
+
+    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(0).cast("long").alias("cuts")))
+    return F.element_at(F.aggregate(F.sequence(F.lit(1), length), start, step), -1)["cuts"]
+
+
+def segment(units: DataFrame, model: PieceModel) -> DataFrame:
+    """Piece ids of each distinct ``unit`` of up to 64 characters."""
+    edges = lattice(units.repartition("unit"), model)  # the lattice is grouped where its units are
+    length = F.length("unit")
+
+    def ids(edges):
+        def chosen(cuts):
+            on = F.filter(edges, lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (cuts.bitwiseAND(e["inner"]) == 0))
+            return F.flatten(F.transform(F.sort_array(F.transform(on, lambda e: F.struct(e["at"], e["ids"]))), lambda e: e["ids"]))
+
+        return _let((_merged if model.is_bpe else _best_path)(edges, length), chosen)
+
+    return edges.select("unit", _let(F.col("edges"), ids).alias("ids"))
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -143,7 +155,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         yield flush()
 
     counts = written(rows.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n")), "units")
-    segmented = written(segment(spark, counts.select("unit"), model), "segmented")
+    segmented = written(segment(counts.select("unit"), model), "segmented")
     top = counts.orderBy(F.desc("n"), "unit").limit(COMMON_UNITS).select("unit").join(segmented, "unit").toArrow()
     common = spark.sparkContext.broadcast(
         {u: np.array(x, np.int32).tobytes() for u, x in zip(top["unit"].to_pylist(), top["ids"].to_pylist())})

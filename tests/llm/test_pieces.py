@@ -37,7 +37,7 @@ def test_unigram_models_take_the_best_path(spark):
     table = {"a": -2.0, "b": -2.5, "c": -3.0, "ab": -3.1, "bc": -4.0, "abc": -6.5, "ca": -4.5, "cab": -5.2}
     model = PieceModel(b"", [(p, s, 300 + i) for i, (p, s) in enumerate(table.items())], 3, 3, pieces.UNITS[1], False)
     words = ["a", "abc", "abcab", "cabcab", "bcaabcb", "ccabbca"]
-    got = dict(segment(spark, spark.createDataFrame([(w,) for w in words], "unit string"), model).collect())
+    got = dict(segment(spark.createDataFrame([(w,) for w in words], "unit string"), model).collect())
     score = {300 + i: s for i, s in enumerate(table.values())}
     for word in words:
         paths = [
