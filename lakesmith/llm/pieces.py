@@ -95,7 +95,7 @@ def _merged(edges, length) -> F.Column:
         return cuts.bitwiseAND(F.bitwise_not(F.coalesce(F.get(fits, F.lit(0))["inner"], F.lit(0).cast("long"))))
 
     every = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), F.lit(64) - length)
-    return F.aggregate(F.sequence(F.lit(1), length), every, merge)
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(length - 1, F.lit(1))), every, merge)
 
 
 def _best_path(edges, length) -> F.Column:
@@ -120,7 +120,10 @@ def segment(units: DataFrame, model: PieceModel) -> DataFrame:
             on = F.filter(edges, lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (cuts.bitwiseAND(e["inner"]) == 0))
             return F.flatten(F.transform(F.sort_array(F.transform(on, lambda e: F.struct(e["at"], e["ids"]))), lambda e: e["ids"]))
 
-        return _let((_merged if model.is_bpe else _best_path)(edges, length), chosen)
+        if model.is_bpe:
+            longer = F.filter(edges, lambda e: e["inner"] != 0)
+            return _let(_let(longer, lambda x: _merged(x, length)), chosen)
+        return _let(_best_path(edges, length), chosen)
 
     return edges.select("unit", _let(F.col("edges"), ids).alias("ids"))
 
