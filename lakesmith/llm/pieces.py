@@ -25,6 +25,7 @@ from lakesmith.llm.words import chunks
 UNITS = (r" *\p{L}+| *[^\p{L} \n]+|\n| +", r" *[^ \n]+|\n| +")
 COMMON_UNITS = 1 << 19  # size of the table of common units that every task holds: some 100 MB in Python
 LONGEST_UNIT = 64
+UNITS_PER_TASK = 1 << 14  # their edges are sorted in memory: some 50 MB
 
 
 @dataclass
@@ -112,7 +113,8 @@ def _best_path(edges, length) -> F.Column:
 
 def segment(units: DataFrame, model: PieceModel) -> DataFrame:
     """Piece ids of each distinct ``unit`` of up to 64 characters."""
-    edges = lattice(units.repartition("unit"), model)  # the lattice is grouped where its units are
+    tasks = units.count() // UNITS_PER_TASK + 1
+    edges = lattice(units.repartition(tasks, "unit"), model)  # the lattice is grouped where its units are
     length = F.length("unit")
 
     def ids(edges):
