@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from lakesmith.llm.words import chunks
 
 # Ways to cut a text into units, finest first: at changes between letters and others, or at spaces only.
 UNITS = (r" *\p{L}+| *[^\p{L} \n]+|\n| +", r" *[^ \n]+|\n| +")
-COMMON_UNITS = 1 << 19  # size of the table of common units that every task holds: some 100 MB in Python
+COMMON_UNITS = 1 << 18  # size of the table of common units that every task holds: some 50 MB in Python
 LONGEST_UNIT = 64
 UNITS_PER_TASK = 1 << 14  # their edges are sorted in memory: some 50 MB
 
@@ -224,10 +225,19 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     for b in range(256):
         table[model.bytes_from + b] = bytes([b])
 
+    def text_of(ids: pa.Array) -> pa.Array:
+        ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
+        pieces = pa.array(table, pa.large_binary()).take(ids.flatten())
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pieces), pa.scalar(b"", pa.large_binary()))
+        texts = pc.if_else(ids.is_valid(), pc.binary_slice(joined, 1), None)  # without the added space
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that are no encoded text can end amid a character
+            return pa.array([x and x.decode(errors="replace") for x in texts.cast(pa.binary()).to_pylist()], pa.string())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                texts = [None if x is None else b"".join([table[i] for i in x])[1:].decode(errors="replace") for x in part["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], text_of(part["ids"])], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -30,6 +30,9 @@ def test_ids_equal_the_library_and_texts_come_back(spark, sf_dir, monkeypatch):
     want = sorted(((i, library.encode(t or ""), t or "") for i, t in rows), key=key)
     assert sorted(((r.doc_id, r.ids, r.text) for r in got), key=key) == want
     assert encode(docs.limit(0), model).count() == 0
+    letter = library.encode("a")[0]
+    odd = spark.createDataFrame([(1, None), (2, []), (3, [letter, model.bytes_from + 0xE4])], "doc_id long, ids array<int>")
+    assert {r.doc_id: r.text for r in decode(odd, model).collect()} == {1: None, 2: "", 3: "a\ufffd"}
 
 
 def test_unigram_models_take_the_best_path(spark):
