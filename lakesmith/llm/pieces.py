@@ -218,7 +218,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``text``, the text that ``ids`` stand for; null ids give null."""
+    """Add ``text``, the text that ``ids`` stand for; a null array gives null, a null in an array no text."""
     table = [b""] * (1 + max(i for _, _, i in model.pieces))
     for piece, _, i in model.pieces:
         table[i] = piece.encode()
@@ -226,10 +226,13 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
         table[model.bytes_from + b] = bytes([b])
 
     def text_of(ids: pa.Array) -> pa.Array:
-        ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
-        pieces = pa.array(table, pa.large_binary()).take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.append(0, sizes))
+        flat = pc.fill_null(ids.flatten(), 0).to_numpy().copy()
+        flat[ends[:-1][sizes > 0]] += len(table)  # a text's first piece goes without the added space
+        pieces = pa.array(table + [x[1:] for x in table], pa.large_binary()).take(pa.array(flat))
         joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pieces), pa.scalar(b"", pa.large_binary()))
-        texts = pc.if_else(ids.is_valid(), pc.binary_slice(joined, 1), None)  # without the added space
+        texts = pc.if_else(ids.is_valid(), joined, None)
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:  # ids that are no encoded text can end amid a character

@@ -32,6 +32,8 @@ def test_ids_equal_the_library_and_texts_come_back(spark, sf_dir, monkeypatch):
     assert encode(docs.limit(0), model).count() == 0
     letter = library.encode("a")[0]
     odd = spark.createDataFrame([(1, None), (2, []), (3, [letter, model.bytes_from + 0xE4])], "doc_id long, ids array<int>")
+    empty = spark.range(10, 2000, 1, 1).selectExpr("id doc_id", "cast(array() as array<int>) ids")
+    assert decode(empty, model).where("text = ''").count() == 1990
     assert {r.doc_id: r.text for r in decode(odd, model).collect()} == {1: None, 2: "", 3: "a\ufffd"}
 
 
