@@ -115,16 +115,18 @@ def compact(
 
 class AutoCompactingTable:
     """A partitioned Parquet table, created and owned by this object, that compacts itself after
-    each append: every partition holding at least ``min_files`` files is rewritten as one file.
+    each append: once a partition holds at least ``min_files`` small files (under half the target size),
+    these are rewritten as files of the target size, or as one if they hold less.
 
     The table folder is made under ``parent`` by this object, so it only ever removes files it wrote.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, partition_col: str, min_files: int = 50):
+    def __init__(self, spark: SparkSession, parent: str, partition_col: str, min_files: int = 50, target_file_bytes: int = 128 << 20):
         self.spark = spark
         self.path = f"{parent.rstrip('/')}/table-{uuid.uuid4().hex[:8]}"
         self.partition_col = partition_col
         self.min_files = min_files
+        self.target_file_bytes = target_file_bytes
         self.compactions: list[tuple[int, str]] = []
         self._writes = 0
 
@@ -141,13 +143,16 @@ class AutoCompactingTable:
         out.write.mode("append").partitionBy(self.partition_col).parquet(self.path)
         self._writes += 1
         for part, fs in self.files_per_partition().items():
-            if len(fs) >= self.min_files:
-                self._compact_partition(part, fs)
+            small = [f for f in fs if 2 * f.size < self.target_file_bytes]
+            if len(small) >= self.min_files:
+                self._compact_partition(part, small)
 
     def _compact_partition(self, part: str, old: list[files.FileInfo]) -> None:
         part_dir = f"{self.path}/{part}"
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:8]}"
-        self.spark.read.parquet(*[f.path for f in old]).coalesce(1).write.parquet(staging)
+        n = max(1, sum(f.size for f in old) // self.target_file_bytes)
+        rows = self.spark.read.parquet(*[f.path for f in old])
+        (rows.repartition(n) if n > 1 else rows.coalesce(1)).write.parquet(staging)
         new = files.data_files(self.spark, staging)
         # Move the compacted file in before removing the files it replaces: a crash in between can
         # leave rows twice (visible, repairable) but never loses them.  There is no transaction log.

@@ -131,15 +131,17 @@ PUBLISHED = [
 ]
 
 
-def publish_named_tables(spark: SparkSession, tables_dir: str, database: str = "iot") -> DataFrame:
+def publish_named_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Publish two independent streams (by temperature scale) as named tables, each with its own
-    location, comment, properties and checkpoint; read them back by name."""
+    location, comment, properties and checkpoint; read them back by name.
+
+    The tables are made in ``database``, by default a new one; a table that exists there is an error."""
     root = work_dir(spark, "publish")
+    database = database or f"iot_{root.rsplit('-', 1)[-1]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
     parts = []
     for name, scale, comment in PUBLISHED:
         path = f"{root}/{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         spark.sql(
             f"CREATE TABLE {database}.{name} (device_id BIGINT, scale STRING, temp BIGINT, timestamp BIGINT) "
             f"USING parquet LOCATION '{path}' COMMENT '{comment}' "

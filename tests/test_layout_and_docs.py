@@ -56,6 +56,17 @@ def test_compact_auto_keeps_partitions_under_threshold(spark, sf_dir):
     assert all(r["files"] < 5 for r in per_part)
 
 
+def test_auto_compaction_splits_large_partitions_and_leaves_their_files(spark, scratch):
+    rows = spark.range(0, 40_000, 1, 4).select("id", F.rand(1).alias("v"), F.lit(1).alias("p"))
+    table = layout.AutoCompactingTable(spark, scratch, "p", min_files=4, target_file_bytes=150_000)
+    table.append(rows, files_per_partition=16)
+    large = {f.path for f in table.files_per_partition()["p=1"]}
+    assert 1 < len(large) < 16 and table.compactions == [(1, "p=1")]
+    table.append(rows.limit(50))
+    assert large < {f.path for f in table.files_per_partition()["p=1"]} and len(table.compactions) == 1
+    assert table.read().count() == 40_050
+
+
 def test_compaction_to_new_location(spark, scratch):
     df = spark.range(0, 5000).withColumn("v", F.col("id") % 7)
     df.repartition(50).write.parquet(f"{scratch}/frag")

@@ -78,7 +78,7 @@ def test_stream_job_matches_reference_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
 
 
-# On the odd copy a batch can carry one device id twice; upserting it must fail (see test_merge.py).
+# On the odd copy a batch can carry one device id twice; upserting it must fail.
 ODD_CASES = [c for c in CASES if c[0] is not registry.upsert_all_batches]
 
 
