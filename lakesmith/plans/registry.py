@@ -168,6 +168,18 @@ def slices_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bag.groupBy(*d.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def messages_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages (readings and registry updates together) and their kinds per device model.
+
+    Messages are counted per device before they meet the registry, so a busy device is one row in the join.
+    """
+    kinds = [read_table(spark, tables_dir, t).select("device_id", F.lit(t).alias("kind")) for t in ("device_readings", "device_updates")]
+    per_device = kinds[0].union(kinds[1]).where("device_id is not null").groupBy("device_id").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("kind") == "device_updates").alias("updates"))
+    models = read_table(spark, tables_dir, "devices").select("device_id", "model")
+    return per_device.join(models, "device_id").groupBy("model").agg(F.sum("messages").alias("messages"), F.sum("updates").alias("updates"))
+
+
 def id_union_coerced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Union of key columns of three tables (bigint, int, string), each explicitly cast to text."""
     a = read_table(spark, tables_dir, "devices").select(F.lit("devices").alias("source"), F.col("device_id").cast("string").alias("id"))
@@ -265,6 +277,11 @@ SLICES_UNION_SQL = (
     "SELECT device_id, device_name, ip, firmware FROM devices WHERE device_id % 3 <> 0 UNION ALL "
     "SELECT device_id, device_name, ip, firmware FROM devices WHERE device_id % 2 = 0) GROUP BY ALL"
 )
+MESSAGES_BY_MODEL_SQL = (
+    "SELECT model, CAST(count(*) AS BIGINT) AS messages, CAST(sum(u) AS BIGINT) AS updates FROM ("
+    "SELECT device_id, 0 AS u FROM device_readings UNION ALL SELECT device_id, 1 FROM device_updates) "
+    "JOIN devices USING (device_id) GROUP BY model"
+)
 ID_UNION_SQL = (
     "SELECT 'devices' AS source, CAST(device_id AS VARCHAR) AS id FROM devices UNION ALL "
     "SELECT 'device_updates', CAST(batch_no AS VARCHAR) FROM device_updates UNION ALL "

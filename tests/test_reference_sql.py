@@ -34,6 +34,7 @@ CASES = [
     (registry.delete_where, registry.DELETE_WHERE_SQL),
     (registry.change_capture, registry.CHANGE_CAPTURE_SQL),
     (registry.slices_union, registry.SLICES_UNION_SQL),
+    (registry.messages_by_model, registry.MESSAGES_BY_MODEL_SQL),
     (registry.id_union_coerced, registry.ID_UNION_SQL),
     (registry.feed_range, registry.FEED_RANGE_SQL),
     (registry.feed_latest, registry.FEED_LATEST_SQL),
