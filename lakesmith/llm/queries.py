@@ -45,7 +45,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality counts and verdict of every document."""
+    """Every document without the boilerplate of its source, with its quality counts and verdict."""
     return apply_quality_rules(read_table(spark, tables_dir, "documents"))
 
 

@@ -99,3 +99,15 @@ def test_boilerplate_is_counted_per_host(spark):
     got = {r.doc_id: r for r in apply_quality_rules(docs, "host", most_documents=5, most_lost=0.6).collect()}
     assert got[0].lost_chars > 0 and got[20].lost_chars == 0 and got[21].kept and got[None].kept and got[6].kept
     assert apply_quality_rules(docs.limit(0), "host").count() == 0
+
+
+def test_common_lines_are_removed_from_the_text(spark):
+    own = lambda i: " ".join(chr(97 + i) * 3 + chr(97 + k) for k in range(25))
+    rows = [(i, "a", f"Home | News {i}\n{own(i)}\n\n12.5\n{own(i + 10)}\nHOME, news\n") for i in range(6)]
+    rows += [(6, "b", "Home | News\nelse"), (7, "a", None), (8, "a", "home news"), (8, "b", "home news"), (None, "a", "home news")]
+    docs = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    got = sorted((r.doc_id or -1, r.text or "", r.lost_chars) for r in apply_quality_rules(docs, "host", most_documents=5).collect())
+    assert got == sorted(
+        [(i or -1, f"{own(i)}\n\n12.5\n{own(i + 10)}\n", 23) for i in range(6)]
+        + [(6, "Home | News\nelse", 0), (7, "", 0), (8, "", 9), (8, "home news", 0), (-1, "home news", 0)]
+    )
