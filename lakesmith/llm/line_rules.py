@@ -71,7 +71,7 @@ def common_lines(docs: DataFrame, most_documents: int) -> DataFrame:
 
 
 def apply_quality_rules(
-    docs: DataFrame, host: str = "source", most_documents: int = 100, most_lost: float = 0.7
+    docs: DataFrame, host: str = "source", most_documents: int = 3, most_lost: float = 0.7
 ) -> DataFrame:
     """Text without boilerplate, counts and verdict for every document.
 

@@ -111,3 +111,14 @@ def test_common_lines_are_removed_from_the_text(spark):
         [(i or -1, f"{own(i)}\n\n12.5\n{own(i + 10)}\n", 23) for i in range(6)]
         + [(6, "Home | News\nelse", 0), (7, "", 0), (8, "", 9), (8, "home news", 0), (-1, "home news", 0)]
     )
+
+
+def test_default_limits_catch_a_repeated_passage(spark):
+    own = lambda i: " ".join(chr(97 + i) * 3 + chr(97 + k) for k in range(25))
+    passage = " ".join("word" + chr(97 + k // 8) + chr(97 + k % 8) for k in range(60))
+    rows = [(i, "a", f"{passage}\nnews of {own(i)[:20]}") for i in range(4)]  # little but the passage
+    rows += [(4 + i, "a", f"{own(i)}\n{own(i + 10)}") for i in range(4)]
+    rows += [(8 + i, "b", passage) for i in range(3)]  # too few of this source
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: (r.text, r.base_failed, r.kept) for r in apply_quality_rules(docs).collect()}
+    assert got == {i: (text.split("\n")[1] if i < 4 else text, False, i >= 4) for i, _, text in rows}
