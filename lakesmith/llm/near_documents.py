@@ -26,8 +26,8 @@ BANDS = np.concatenate([np.arange(126).reshape(21, 6), np.arange(126).reshape(6,
 MANTISSA_BITS = 10
 # Two minima of different shingles agree in their leading zeros about every third time.
 COLLISION = 2.0**-MANTISSA_BITS / 3
-# Three standard deviations of the estimate at a similarity of 0.8.
-MARGIN = 3 * (0.8 * 0.2 / REGISTERS) ** 0.5
+# Five standard deviations of the estimate at a similarity of 0.8: one or two pairs in a million fall below.
+MARGIN = 5 * (0.8 * 0.2 / REGISTERS) ** 0.5
 
 # The lowest bits of all registers make a check that fits in two numbers.  They differ in 13 places on
 # average at a similarity of 0.8, over 30 times in a million; in 51 at a similarity of 0.2.

@@ -69,6 +69,13 @@ def test_odd_tables(spark):
     ]
 
 
+def test_a_low_estimate_does_not_lose_a_link(spark):
+    # The texts share 80 of 100 shingles.  Their words are picked so that the sketches estimate 0.69.
+    text = lambda end: " ".join([f"w12282x{i}" for i in range(84)] + [f"{end}12282x{i}" for i in range(10)])
+    docs = spark.createDataFrame([(1, text("a")), (2, text("b"))], "doc_id long, text string")
+    assert {r.component_id for r in near_documents(docs).collect()} == {1}
+
+
 def test_sketches_estimate_similarity():
     words = [f"w{i}" for i in range(3000)]
     a, b = " ".join(words[:2700]), " ".join(words[300:])
