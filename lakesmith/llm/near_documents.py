@@ -195,7 +195,7 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         "classes",
     )
     single = sketch.join(member.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").where(
-        "bands is not null").dropDuplicates(["doc_id"])
+        "bands is not null").dropDuplicates(["doc_id", "set_a", "set_b", "n_shingles"])
     banded = single.select("doc_id", "low_bits", "high_bits", F.explode("bands").alias("key"))
     pivots = banded.groupBy("key").agg(
         F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", "key").alias("h"), "doc_id")).alias("p")

@@ -76,6 +76,13 @@ def test_a_low_estimate_does_not_lose_a_link(spark):
     assert {r.component_id for r in near_documents(docs).collect()} == {1}
 
 
+def test_every_text_of_a_repeated_id_links_it(spark):
+    text = lambda start, end: " ".join([f"{start}{i}" for i in range(100)] + [end])
+    rows = [(5, text("a", "x")), (5, text("b", "x")), (2, text("a", "y")), (3, text("b", "y")), (6, text("c", "x"))]
+    got = near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (3, 2), (5, 2), (5, 2), (6, 6)]
+
+
 def test_sketches_estimate_similarity():
     words = [f"w{i}" for i in range(3000)]
     a, b = " ".join(words[:2700]), " ".join(words[300:])
