@@ -13,6 +13,7 @@ from lakesmith.llm.line_rules import apply_quality_rules
 from lakesmith.llm.mixture import mix_sources
 from lakesmith.llm.near_documents import near_documents
 from lakesmith.llm.near_vectors import near_vectors
+from lakesmith.llm.packing import cut_pieces, place_pieces
 from lakesmith.llm.pieces import PieceModel, decode, encode
 from lakesmith.llm.shards import assign_shards, write_shards
 from lakesmith.llm.tables import written
@@ -110,3 +111,10 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the lines that no earlier document has."""
     return remove_repeated_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed_lines")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every document's token ids in training sequences of 4096 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = cut_pieces(read_table(spark, tables_dir, "documents"), path, end_id=1)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
