@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -211,6 +212,12 @@ class Places:
         return row[:, 2] + nth // row[:, 3], row[:, 4] + nth % row[:, 3] * length
 
 
+@lru_cache(maxsize=2)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process: it remembers the words it has seen."""
+    return WordEncoder(tokenizer_json)
+
+
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """Token ids of every text, closed by ``end_id`` and cut into pieces of at most ``capacity`` tokens.
 
@@ -224,7 +231,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
         tokenizer_json = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = WordEncoder(tokenizer_json), np.zeros(capacity + 1, np.int64)
+        encoder, seen = _encoder(tokenizer_json), np.zeros(capacity + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in chunks(batches, "text"):
             counts, ids = encoder.encode(batch["text"])
