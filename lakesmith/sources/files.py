@@ -40,6 +40,12 @@ def data_files(spark: SparkSession, root: str) -> list[FileInfo]:
     return out
 
 
+def folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root``."""
+    fs, p = _fs(spark, root)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
