@@ -14,9 +14,8 @@ from lakesmith.sources.tables import FEED_SCHEMA, stream_table
 from lakesmith.streaming.totals import RunningTotals
 
 # Rows that a change adds to the device table, or takes from it.
-COPIES = F.when(F.col("_change_type").isin("insert", "update_postimage"), 1).when(
-    F.col("_change_type").isin("update_preimage", "delete"), -1
-)
+COPIES = """CASE WHEN _change_type IN ('insert', 'update_postimage') THEN 1
+  WHEN _change_type IN ('update_preimage', 'delete') THEN -1 END"""
 
 
 def device_replica(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -38,9 +37,8 @@ def fleet_size_by_country(spark: SparkSession, tables_dir: str, root: str | None
     Stored are the changes of each day, so a late commit corrects all later days.
     """
     use_utc(spark)
-    kind = F.col("_change_type")
     fleet = RunningTotals(spark, root or work_dir(spark, "fleet-size"), "cca3 string, change_date date", {
-        "added": F.when(kind == "insert", 1).otherwise(0), "removed": F.when(kind == "delete", 1).otherwise(0), "change": COPIES,
+        "added": "int(_change_type = 'insert')", "removed": "int(_change_type = 'delete')", "change": COPIES,
     })
     fleet.run(stream_table(spark, tables_dir, "device_feed", FEED_SCHEMA).withColumn("change_date", F.to_date("_commit_timestamp")))
     so_far = Window.partitionBy("cca3").orderBy("change_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -48,15 +46,14 @@ def fleet_size_by_country(spark: SparkSession, tables_dir: str, root: str | None
 
 
 # Reference SQL (DuckDB dialect).
-_COPIES = "CASE WHEN _change_type IN ('insert', 'update_postimage') THEN 1 ELSE -1 END"
 DEVICE_REPLICA_SQL = f"""
 SELECT device_id, device_name, cca3, firmware FROM (
   SELECT device_id, device_name, cca3, firmware, unnest(range(n)) FROM (
-    SELECT device_id, device_name, cca3, firmware, greatest(sum({_COPIES}), 0)::BIGINT AS n FROM device_feed GROUP BY ALL))
+    SELECT device_id, device_name, cca3, firmware, greatest(sum({COPIES}), 0)::BIGINT AS n FROM device_feed GROUP BY ALL))
 """
 FLEET_SIZE_SQL = f"""
 SELECT cca3, change_date, added, removed,
   (sum(net) OVER (PARTITION BY cca3 ORDER BY change_date))::BIGINT AS fleet_size
 FROM (SELECT cca3, (_commit_timestamp AT TIME ZONE 'UTC')::DATE AS change_date, count(*) FILTER (_change_type = 'insert') AS added,
-  count(*) FILTER (_change_type = 'delete') AS removed, sum({_COPIES}) AS net FROM device_feed GROUP BY ALL)
+  count(*) FILTER (_change_type = 'delete') AS removed, sum({COPIES}) AS net FROM device_feed GROUP BY ALL)
 """

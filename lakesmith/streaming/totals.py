@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.sources import files
@@ -18,11 +18,11 @@ from lakesmith.streaming.ingest import foreach_batch_stream
 class RunningTotals:
     """Sums per key over everything that a stream has delivered, under the folder ``root``.
 
-    ``keys`` is the DDL of the key columns, null keys being equal; ``sums`` maps each total to the bigint
-    expression that is summed over the stream's rows.
+    ``keys`` is the DDL of the key columns, null keys being equal; ``sums`` maps each total to the SQL
+    expression, a whole number, that is summed over the stream's rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: str, sums: Mapping[str, Column]) -> None:
+    def __init__(self, spark: SparkSession, root: str, keys: str, sums: Mapping[str, str]) -> None:
         self.spark, self.root, self.sums = spark, root.rstrip("/"), dict(sums)
         self.schema = f"{keys}, " + ", ".join(f"{name} bigint" for name in sums)
         self.keys: Sequence[str] = spark.createDataFrame([], keys).columns
@@ -36,7 +36,7 @@ class RunningTotals:
 
         def add(batch: DataFrame, batch_id: int) -> None:
             path = f"{self.root}/added/batch={batch_id}"
-            sums = batch.groupBy(*self.keys).agg(*(F.sum(value).alias(name) for name, value in self.sums.items()))
+            sums = batch.groupBy(*self.keys).agg(*(F.expr(f"sum({value})").alias(name) for name, value in self.sums.items()))
             sums.write.mode("overwrite").parquet(path)
             added.append(path)
 

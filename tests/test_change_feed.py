@@ -51,7 +51,7 @@ def test_deleted_and_repeated_devices(spark, scratch):
 def test_a_replayed_batch_counts_once(spark, scratch):
     feed = spark.createDataFrame([(1, "a", "X", None, "insert", 1, None)], FEED_SCHEMA)
     feed.write.parquet(f"{scratch}/device_feed.parquet")
-    totals = RunningTotals(spark, f"{scratch}/state", "cca3 string", {"n": F.lit(1)})
+    totals = RunningTotals(spark, f"{scratch}/state", "cca3 string", {"n": "1"})
     # A run that stopped after storing the batch, before its commit.
     spark.createDataFrame([("X", 1)], "cca3 string, n bigint").write.parquet(f"{scratch}/state/added/batch=0")
     totals.run(stream_table(spark, scratch, "device_feed", FEED_SCHEMA))
