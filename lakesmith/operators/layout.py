@@ -167,6 +167,44 @@ class AutoCompactingTable:
         return self.spark.read.parquet(self.path)
 
 
+class LoadedTable:
+    """A table of appended loads that can be compacted while streams copy from it.
+
+    The folder holds one subfolder per load and those that compaction has made of them.  Batch readers take all
+    of it (``read``).  Streams follow ``loads``, a pattern that leaves the compacted folders out, so that rows
+    which they have taken already don't come again.  The folder is made by this object, and ``compact`` removes
+    only loads that this object wrote.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.spark, self.path = spark, f"{parent.rstrip('/')}/table-{uuid.uuid4().hex[:8]}"
+        self.loads = f"{self.path}/load=*"
+        self._parts: list[str] = []
+        self._written = 0
+
+    def _next(self, kind: str) -> str:
+        self._written += 1
+        return f"{self.path}/{kind}={self._written}"
+
+    def append(self, rows: DataFrame) -> None:
+        path = self._next("load")
+        rows.write.parquet(path)
+        self._parts.append(path)
+
+    def compact(self) -> None:
+        """Rewrite what has been loaded so far in files of the target size.  Streams must have taken it."""
+        old, new = self._parts, self._next("compacted")
+        size = sum(f.size for path in old for f in files.data_files(self.spark, path))
+        rows, n = self.spark.read.parquet(*old), max(1, size // DEFAULT_TARGET_FILE_BYTES)
+        (rows.repartition(n) if n > 1 else rows.coalesce(1)).write.parquet(new)
+        self._parts = [new]
+        for path in old:
+            files.delete(self.spark, path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path)
+
+
 def table_detail(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> DataFrame:
     """Files, bytes and rows per partition of a Parquet table, computed by one scan of file metadata.
 

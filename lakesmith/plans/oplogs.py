@@ -272,11 +272,10 @@ def table_write_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_writes_report(spark: SparkSession, tables_dir: str, after: dt.datetime | None = None) -> DataFrame:
-    """Streaming writes after a cut-off (default: the 10th of the month the history starts in)."""
+    """Streaming writes after a cut-off (default: the first of them, so all but that one are listed)."""
     h = _history(spark, tables_dir)
     if after is None:
-        month = h.agg(F.date_format(F.min("timestamp"), "yyyy-MM").alias("m")).first()["m"] or "1970-01"
-        cutoff = F.lit(f"{month}-10 00:00:00").cast("timestamp")
+        cutoff = h.where("operation = 'STREAMING UPDATE'").select(F.min("timestamp")).scalar()
     else:
         cutoff = F.lit(after.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
     metrics, params = F.col("operationMetrics"), F.col("operationParameters")
@@ -400,3 +399,31 @@ STREAM_BATCH_LATENCY_SQL = (
     "avg(TRY_CAST(json_extract(line, '$.durationMs.addBatch') AS BIGINT)) AS avg_add_batch_ms "
     "FROM l WHERE TRY_CAST(json_extract(line, '$.numInputRows') AS BIGINT) > 0 GROUP BY 1"
 )
+STREAMING_WRITES_SQL = """
+SELECT table_name, version, timestamp, TRY_CAST(operationMetrics['numAddedFiles'] AS BIGINT), TRY_CAST(operationMetrics['numOutputRows'] AS BIGINT),
+  operationParameters['outputMode'], operationParameters['queryId']
+FROM write_history WHERE operation = 'STREAMING UPDATE'
+  AND timestamp > (SELECT min(timestamp) FROM write_history WHERE operation = 'STREAMING UPDATE')
+"""
+AUTOSCALE_EVENTS_SQL = """
+SELECT id, timestamp, CAST(details::JSON->'autoscale' AS VARCHAR) AS autoscale FROM (SELECT * FROM flow_events WHERE json_valid(details))
+WHERE json_type(details::JSON->'autoscale') <> 'NULL'
+"""
+_COMPLETE_RECORDS = "p AS (SELECT line::JSON AS j FROM progress_log WHERE json_valid(line) AND ltrim(line) LIKE '{%')"
+PROGRESS_SOURCES_SQL = f"""
+WITH {_COMPLETE_RECORDS}
+SELECT j->>'id', j->>'runId', (j->>'batchId')::BIGINT, s.description, s.startOffset, s.endOffset, s.numInputRows
+FROM (SELECT j, unnest(from_json(j->'sources', '[{{"description":"VARCHAR","startOffset":"BIGINT","endOffset":"BIGINT","numInputRows":"BIGINT"}}]')) AS s FROM p)
+"""
+PROGRESS_STATE_OPERATORS_SQL = f"""
+WITH {_COMPLETE_RECORDS}
+SELECT j->>'id', j->>'runId', (j->>'batchId')::BIGINT, o.operatorName, o.numRowsTotal, o.numRowsUpdated, o.numRowsDroppedByWatermark, o.memoryUsedBytes
+FROM (SELECT j, unnest(from_json(j->'stateOperators', '[{{"operatorName":"VARCHAR","numRowsTotal":"BIGINT","numRowsUpdated":"BIGINT",
+  "numRowsDroppedByWatermark":"BIGINT","memoryUsedBytes":"BIGINT"}}]')) AS o FROM p)
+"""
+STREAM_RUN_HEALTH_SQL = f"""
+WITH {_COMPLETE_RECORDS}, u AS (
+  SELECT j->>'id' AS id, j->>'runId' AS run, (j->>'batchId')::BIGINT AS batch, (j->>'timestamp')::TIMESTAMPTZ AS seen, 0 AS failed, NULL AS ended FROM p
+  UNION ALL SELECT id, runId, NULL, NULL, (exception IS NOT NULL)::INT, make_timestamptz(timestamp * 1000) FROM stream_terminations)
+SELECT id, count(DISTINCT run), sum(failed)::BIGINT, max(batch), max(seen), max(ended) FROM u WHERE id IS NOT NULL GROUP BY id
+"""

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakesmith.operators import layout
+from lakesmith.functions import times
 from lakesmith.session import use_utc
 from lakesmith.sources import files
 from lakesmith.streaming import ingest, stateful, tracking
 from lakesmith.streaming.tracking import wait_for as tracking_wait
 from lakesmith.streaming.changes import LatestPerKeyTable
 from lakesmith.streaming.runs import committed_batches, drain_and_stop
+from lakesmith.streaming.totals import RunningTotals
 
 JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -27,78 +28,47 @@ def _reader_options(fmt: str) -> dict[str, str]:
 
 def ingest_raw(
     spark: SparkSession, landing: str, raw: str, checkpoint: str, schema: StructType, fmt: str = "parquet",
-    max_files: int | None = None, trigger: str = "availableNow",
+    max_files: int | None = None, trigger: str = "availableNow", path_col: str | None = None,
 ) -> None:
-    """Append every newly landed file to the raw table exactly once (checkpointed file stream)."""
+    """Append every newly landed file to the raw table exactly once (checkpointed file stream).
+
+    ``path_col`` adds the path of each row's file below the landing folder, whose subfolders are read too."""
     use_utc(spark)
-    s = ingest.file_stream(spark, landing, schema, fmt, max_files=max_files, options=_reader_options(fmt))
+    options = _reader_options(fmt) | (ingest.NESTED if path_col else {})
+    s = ingest.file_stream(spark, landing, schema, fmt, max_files=max_files, options=options)
+    if path_col:
+        s = s.withColumn(path_col, ingest.path_below(spark, landing))
     ingest.append_stream(s, raw, checkpoint, trigger=trigger, name=None)
 
 
 ROLLUP_CODES = ("cca2", "cca3")
 
 
-def _code_partials(df: DataFrame) -> DataFrame:
-    """Mergeable per-code partial aggregates: readings with a device id, humidity sum and count."""
-    parts = [
-        df.groupBy(F.lit(kind).alias("code_kind"), F.col(kind).alias("code")).agg(
-            F.count("device_id").alias("device_count"),
-            F.sum("humidity").alias("humidity_sum"),
-            F.count("humidity").alias("humidity_n"),
-        )
-        for kind in ROLLUP_CODES
-    ]
-    return parts[0].unionByName(parts[1])
-
-
 def country_rollup(spark: SparkSession, landing: str, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Ingest landed readings into the raw table and keep per-cca2 / per-cca3 reading counts and mean
     humidity; the two statistics tables are overwritten at the end of every run.
 
-    Counts and sums are mergeable, so each micro-batch adds its own partial aggregates to a small
-    per-code state (one row per code) instead of re-reading the raw table: a run costs the new data,
-    not the whole history.  Raw rows and state snapshots are written under the batch id, so a batch
-    replayed after a failure replaces its own output.
+    Each landed file is parsed once, for the raw table; the columns that count are read back from there.
+    Counts and sums are kept as running totals, so a run costs the new data, not the whole history.
     """
     use_utc(spark)
-    raw, state, aggs = f"{root}/raw", f"{root}/state", f"{root}/aggregates"
+    raw, aggs = f"{root}/raw", f"{root}/aggregates"
     write_raw = ingest.write_batch_by_id(raw)
-
-    def latest_state(before: int | None = None) -> str | None:
-        ids = sorted(
-            int(p.rsplit("batch=", 1)[1].split("/")[0])
-            for p in {f.path.rsplit("/", 1)[0] for f in files.data_files(spark, state)}
-            if "batch=" in p
-        )
-        ids = [i for i in ids if before is None or i < before]
-        return f"{state}/batch={ids[-1]}" if ids else None
+    totals = RunningTotals(spark, f"{root}/totals", "code_kind string, code string", {
+        "device_count": "int(device_id is not null)", "humidity_sum": "coalesce(humidity, 0)", "humidity_n": "int(humidity is not null)",
+    })
 
     def run(batch: DataFrame, batch_id: int) -> None:
         write_raw(batch, batch_id)
-        prev = latest_state(before=batch_id)
-        partial = _code_partials(batch)
-        if prev is not None:
-            partial = spark.read.parquet(prev).unionByName(partial)
-        merged = partial.groupBy("code_kind", "code").agg(
-            F.sum("device_count").alias("device_count"),
-            F.sum("humidity_sum").alias("humidity_sum"),
-            F.sum("humidity_n").alias("humidity_n"),
-        )
-        merged.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        path = f"{raw}/batch_id={batch_id}"
+        if files.exists(spark, path):
+            codes = F.inline(F.array(*(F.struct(F.lit(k).alias("code_kind"), F.col(k).alias("code")) for k in ROLLUP_CODES)))
+            totals.add(spark.read.schema(schema).parquet(path).select("device_id", "humidity", codes), batch_id)
 
     s = ingest.file_stream(spark, landing, schema, fmt, options=_reader_options(fmt))
     ingest.foreach_batch_stream(s, run, f"{root}/checkpoints/raw")
-    last = latest_state()
-    if last is None:
-        current = spark.createDataFrame(
-            [], "code_kind string, code string, device_count bigint, humidity_sum bigint, humidity_n bigint"
-        )
-    else:
-        current = spark.read.parquet(last)
-    stats = current.select(
-        "code_kind", "code", F.col("device_count").cast("bigint").alias("device_count"),
-        (F.col("humidity_sum") / F.col("humidity_n")).cast("double").alias("avg_humidity"),
-    )
+    totals.fold()
+    stats = totals.read().select("code_kind", "code", "device_count", F.try_divide("humidity_sum", "humidity_n").alias("avg_humidity"))
     for kind in ROLLUP_CODES:
         stats.where(F.col("code_kind") == kind).select(
             F.col("code").alias(kind), "device_count", "avg_humidity"
@@ -112,6 +82,22 @@ def country_rollup(spark: SparkSession, landing: str, root: str, schema: StructT
     return parts[0].unionByName(parts[1])
 
 
+def json_landing(spark: SparkSession, landing: str, root: str) -> DataFrame:
+    """Ingest landed JSON files into a raw table partitioned by event date, without a declared schema.
+
+    The schema is inferred from the files landed at the first run and saved; later runs and restarts use the
+    saved one.  Each row carries the path of its file below ``landing``.
+    """
+    use_utc(spark)
+    schema = ingest.saved_schema(spark, landing, f"{root}/schema.json", "json", ingest.NESTED)
+    rows = ingest.file_stream(spark, landing, schema, "json", options=ingest.NESTED).withColumns({
+        "landed_path": ingest.path_below(spark, landing),
+        "event_timestamp": times.whole_seconds_instant("timestamp"), "event_date": times.utc_date("timestamp"),
+    })
+    ingest.foreach_batch_stream(rows, ingest.write_batch_by_id(f"{root}/raw", ["event_date"]), f"{root}/checkpoint")
+    return spark.read.schema(rows.schema).parquet(f"{root}/raw").drop("batch_id")
+
+
 def rate_limited_hops(spark: SparkSession, landing: str, root: str, schema: StructType, columns: list[str]) -> tuple[DataFrame, int, int]:
     """Landing -> bronze -> silver, each hop admitting at most one file per micro-batch.
 
@@ -231,25 +217,46 @@ def copy_new_rows(spark: SparkSession, source: str, target: str, checkpoint: str
     ingest.append_stream(s, target, checkpoint)
 
 
+ARRIVAL_IDENTITY = ["device_id", "timestamp"]
+
+
+def _landed_partitions(spark: SparkSession, landing: str) -> int:
+    return stateful.partitions_for(sum(f.size for f in files.data_files(spark, landing)))
+
+
 def first_arrival_stream(spark: SparkSession, landing: str, root: str, schema: StructType, columns: list[str],
-                         delay: str | None = None, state_partitions: int | None = None) -> DataFrame:
-    """One landed file per micro-batch; emit each (device_id, timestamp) identity once, the first
-    to arrive, optionally dropping rows that are late under an event-time watermark."""
+                         max_files: int | None = None) -> DataFrame:
+    """Emit each (device_id, timestamp) identity once, from the earliest landed file that holds it.
+
+    A micro-batch takes all files that have landed, or ``max_files``; the result is the same."""
+    s = ingest.file_stream(spark, landing, schema, max_files=max_files).select(*columns)
+    first = stateful.first_arrival(s, ARRIVAL_IDENTITY, ["file_modified", "source_file"])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/table/batch_id={batch_id}")
+
+    with stateful.state_on_disk(spark, _landed_partitions(spark, landing)):
+        ingest.foreach_batch_stream(first, append, f"{root}/checkpoint", mode="update")
+    return spark.read.parquet(f"{root}/table").select(*columns)
+
+
+def on_time_arrival_stream(spark: SparkSession, landing: str, root: str, schema: StructType, columns: list[str], delay: str) -> DataFrame:
+    """The first arrivals that are not late under an event-time watermark, judged file by file: one landed
+    file per micro-batch."""
     s = ingest.file_stream(spark, landing, schema, max_files=1).select(*columns)
-    keys = ["device_id", "timestamp"]
-    out = stateful.first_arrival(s, keys) if delay is None else stateful.first_arrival_on_time(s, keys, "timestamp", delay)
-    with stateful.state_partitions(spark, state_partitions), stateful.batch_watermark(spark, no_data_batches=False):
+    out = stateful.first_arrival_on_time(s, ARRIVAL_IDENTITY, "timestamp", delay)
+    with stateful.state_on_disk(spark, _landed_partitions(spark, landing)), stateful.batch_watermark(spark, no_data_batches=False):
         ingest.append_stream(out, f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table").select(*columns)
 
 
 def tumbling_window_counts(spark: SparkSession, landing: str, root: str, schema: StructType, size: str = "5 minutes",
-                           delay: str = "5 minutes", state_partitions: int | None = None) -> DataFrame:
+                           delay: str = "5 minutes") -> DataFrame:
     """One landed file per micro-batch; rows per (lcd, tumbling window), emitted when closed."""
     use_utc(spark)
     s = ingest.file_stream(spark, landing, schema, max_files=1)
     counts = stateful.tumbling_counts(s, "lcd", "timestamp", size, delay)
-    with stateful.state_partitions(spark, state_partitions), stateful.batch_watermark(spark):
+    with stateful.state_on_disk(spark, _landed_partitions(spark, landing)), stateful.batch_watermark(spark):
         ingest.append_stream(counts, f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 
@@ -292,11 +299,3 @@ def tracked_ingest(spark: SparkSession, landing: str, root: str, schema: StructT
     finally:
         spark.streams.removeListener(tracker)
     return tracking.read_progress_log(spark, log)
-
-
-def compact_copy(spark: SparkSession, source: str, target: str) -> None:
-    """Compact a table into a serving copy at a new location (the source stays append-only, so
-    streams reading it never see compacted files as new)."""
-    layout.compact(spark, source, target)
-
-

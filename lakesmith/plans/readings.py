@@ -11,9 +11,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakesmith.functions import times
 from lakesmith.functions.names import normalize_name, register_normalize_name
+from lakesmith.functions.temperatures import create_to_celsius
 from lakesmith.operators.dedup import duplicate_identities
 from lakesmith.operators.ranking import rank_within
-from lakesmith.session import use_utc
+from lakesmith.session import use_utc, work_dir
 from lakesmith.sources.tables import READING_COLUMNS, read_table
 
 
@@ -257,6 +258,16 @@ def devices_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def celsius_by_country(spark: SparkSession, tables_dir: str, database: str = "telemetry") -> DataFrame:
+    """Least, mean and greatest temperature per country, all in Celsius by the function stored in ``database``."""
+    to_celsius = create_to_celsius(spark, database, work_dir(spark, database))
+    return spark.sql(
+        f"""SELECT cn, count(*) AS readings, min(celsius) AS min_celsius, avg(celsius) AS avg_celsius, max(celsius) AS max_celsius
+        FROM (SELECT cn, {to_celsius}(temp, scale) AS celsius FROM {{readings}}) GROUP BY cn""",
+        readings=read_table(spark, tables_dir, "device_readings"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views named after the tables) stating what each job returns.
 READINGS_DISTINCT_SQL = "SELECT DISTINCT * FROM device_readings"
 DUPLICATE_IDENTITIES_SQL = (
@@ -342,3 +353,7 @@ DEVICES_LAST_SEEN_SQL = (
     "SELECT d.device_id, d.model, coalesce(r.readings, 0) AS readings, epoch_ms(r.last) AS last_reading "
     "FROM devices d LEFT JOIN r ON d.device_id = r.device_id"
 )
+CELSIUS_BY_COUNTRY_SQL = (
+    "SELECT cn, count(*) AS readings, min(c), avg(c), max(c) FROM (SELECT cn, CASE scale WHEN 'Celsius' THEN temp::DOUBLE "
+    "WHEN 'Fahrenheit' THEN (temp - 32) * 5 / 9 END AS c FROM device_readings) GROUP BY cn"
+)

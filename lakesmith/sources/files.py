@@ -40,6 +40,12 @@ def data_files(spark: SparkSession, root: str) -> list[FileInfo]:
     return out
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute path without scheme and host."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getPath().rstrip("/")
+
+
 def folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly under ``root``."""
     fs, p = _fs(spark, root)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,17 @@ from lakesmith.sources import files
 from lakesmith.streaming.runs import run_to_end, with_trigger
 
 
+# Folder names such as ``day=1`` in a landing area are part of the path, not columns.
+NESTED = {"recursiveFileLookup": "true"}
+
+
+def path_below(spark: SparkSession, root: str) -> Column:
+    """Path of the file that a row was read from, below ``root`` and unescaped; it starts with a slash."""
+    folder = files.plain_path(spark, root)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(path, F.locate(f"{folder}/", path) + len(folder), F.length(path))
+
+
 def file_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -25,15 +36,11 @@ def file_stream(
     fmt: str = "parquet",
     max_files: int | None = None,
     max_bytes: int | None = None,
-    lineage_col: str | None = None,
     ignore_corrupt: bool = False,
     ignore_missing: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A stream over files landing in ``landing_dir``, read with a declared schema.
-
-    ``lineage_col`` adds the landing file's path to every row (from the file-source ``_metadata``).
-    """
+    """A stream over files landing in ``landing_dir``, read with a declared schema."""
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -45,10 +52,7 @@ def file_stream(
         reader = reader.option("ignoreMissingFiles", "true")
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    df = reader.load(landing_dir)
-    if lineage_col:
-        df = df.withColumn(lineage_col, F.col("_metadata.file_path"))
-    return df
+    return reader.load(landing_dir)
 
 
 def append_stream(
@@ -76,7 +80,7 @@ def write_batch_by_id(target: str, partition_by: list[str] | None = None, report
     """A ``foreachBatch`` function that writes each micro-batch into its own ``batch_id=N`` folder
     with overwrite, so a batch replayed after a failure replaces its own rows instead of adding them.
     Empty batches write nothing.  With ``report``, the batch's row count is recorded as one row
-    (observed during the write, no second scan)."""
+    (observed during the write, no second scan).  A partitioned target gets few files per value and batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -87,7 +91,7 @@ def write_batch_by_id(target: str, partition_by: list[str] | None = None, report
         else:
             w = observed.write.mode("overwrite")
             if partition_by:
-                w = w.partitionBy(*partition_by)
+                w = observed.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
             w.parquet(f"{target}/batch_id={batch_id}")
             rows = int(obs.get.get("rows", 0) or 0)
         if report:
@@ -98,8 +102,9 @@ def write_batch_by_id(target: str, partition_by: list[str] | None = None, report
     return run
 
 
-def foreach_batch_stream(df: DataFrame, fn: Callable, checkpoint: str, trigger: str = "availableNow", wait: bool = True):
-    q = with_trigger(df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint), trigger).start()
+def foreach_batch_stream(df: DataFrame, fn: Callable, checkpoint: str, trigger: str = "availableNow", wait: bool = True,
+                         mode: str = "append"):
+    q = with_trigger(df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint), trigger).start()
     return run_to_end(q) if wait and trigger != "processingTime" else q
 
 
@@ -117,25 +122,23 @@ def batch_ingest(
     schema: StructType,
     predicate=None,
     fmt: str = "parquet",
-    lineage_col: str | None = None,
 ) -> None:
-    """Batch-read every landed file, keep rows where ``predicate`` is true (null counts as false),
-    tag each row with its landing file if asked, and append to ``target``.  A predicate that is always
+    """Batch-read every landed file, keep rows where ``predicate`` is true (null counts as false), and
+    append to ``target``.  A predicate that is always
     false appends nothing (Spark still writes an empty file with the schema), and never fails."""
     df = spark.read.format(fmt).schema(schema).load(landing_dir)
-    if lineage_col:
-        df = df.withColumn(lineage_col, F.col("_metadata.file_path"))
     if predicate is not None:
         df = df.where(F.coalesce(predicate, F.lit(False)))
     df.write.mode("append").parquet(target)
 
 
-def saved_schema(spark: SparkSession, landing_dir: str, schema_path: str, fmt: str = "parquet") -> StructType:
+def saved_schema(spark: SparkSession, landing_dir: str, schema_path: str, fmt: str = "parquet",
+                 options: Mapping[str, str] | None = None) -> StructType:
     """The landing files' schema, inferred once by a batch read and saved as JSON at ``schema_path``;
     later calls (stream restarts) load the saved schema instead of inferring again."""
     text = files.read_text(spark, schema_path)
     if text is not None:
         return StructType.fromJson(json.loads(text))
-    schema = spark.read.format(fmt).load(landing_dir).schema
+    schema = spark.read.format(fmt).options(**(options or {})).load(landing_dir).schema
     files.write_text(spark, schema_path, schema.json())
     return schema

@@ -26,25 +26,30 @@ class RunningTotals:
         self.spark, self.root, self.sums = spark, root.rstrip("/"), dict(sums)
         self.schema = f"{keys}, " + ", ".join(f"{name} bigint" for name in sums)
         self.keys: Sequence[str] = spark.createDataFrame([], keys).columns
+        self._added: list[str] = []
 
     def _numbers(self, folder: str) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in files.folders(self.spark, f"{self.root}/{folder}") if "=" in name)
 
-    def run(self, stream: DataFrame, trigger: str = "availableNow") -> None:
-        """Add what the stream has not delivered yet, and fold it in; without news nothing is written."""
-        added: list[str] = []
-
-        def add(batch: DataFrame, batch_id: int) -> None:
-            path = f"{self.root}/added/batch={batch_id}"
-            sums = batch.groupBy(*self.keys).agg(*(F.expr(f"sum({value})").alias(name) for name, value in self.sums.items()))
-            sums.write.mode("overwrite").parquet(path)
-            added.append(path)
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the sums of one micro-batch."""
+        path = f"{self.root}/added/batch={batch_id}"
+        sums = batch.groupBy(*self.keys).agg(*(F.expr(f"sum({value})").alias(name) for name, value in self.sums.items()))
+        sums.write.mode("overwrite").parquet(path)
+        self._added.append(path)
 
-        foreach_batch_stream(stream, add, f"{self.root}/checkpoint", trigger)
-        if added:
+    def fold(self) -> None:
+        """Make one table of all totals once the stream has committed its batches."""
+        if self._added:
             self.read().write.mode("overwrite").parquet(f"{self.root}/folded/upto={self._numbers('added')[-1]}")
-            for path in added:  # written by this run and now part of the totals
+            for path in self._added:  # written by this object and now part of the totals
                 files.delete(self.spark, path)
+            self._added = []
+
+    def run(self, stream: DataFrame, trigger: str = "availableNow") -> None:
+        """Add what the stream has not delivered yet, and fold it in; without news nothing is written."""
+        foreach_batch_stream(stream, self.add, f"{self.root}/checkpoint", trigger)
+        self.fold()
 
     def read(self) -> DataFrame:
         """The totals per key; keys whose totals are all 0 are kept."""

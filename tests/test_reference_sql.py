@@ -23,6 +23,7 @@ CASES = [
     (readings.enrich_devices, readings.ENRICH_DEVICES_SQL),
     (readings.left_devices, readings.LEFT_DEVICES_SQL),
     (readings.name_normalized, readings.NAME_NORMALIZED_SQL),
+    (readings.celsius_by_country, readings.CELSIUS_BY_COUNTRY_SQL),
     (readings.arrival_delay, readings.ARRIVAL_DELAY_SQL),
     (readings.devices_last_seen, readings.DEVICES_LAST_SEEN_SQL),
     (registry.device_upsert, registry.DEVICE_UPSERT_SQL),
@@ -49,6 +50,11 @@ CASES = [
     (oplogs.flow_origin_ids, oplogs.ORIGIN_IDS_SQL),
     (oplogs.autoscale_utilization, oplogs.AUTOSCALE_UTILIZATION_SQL),
     (oplogs.flow_update_summary, oplogs.FLOW_UPDATE_SUMMARY_SQL),
+    (oplogs.streaming_writes_report, oplogs.STREAMING_WRITES_SQL),
+    (oplogs.autoscale_events, oplogs.AUTOSCALE_EVENTS_SQL),
+    (oplogs.progress_sources, oplogs.PROGRESS_SOURCES_SQL),
+    (oplogs.progress_state_operators, oplogs.PROGRESS_STATE_OPERATORS_SQL),
+    (oplogs.stream_run_health, oplogs.STREAM_RUN_HEALTH_SQL),
     (oplogs.table_write_summary, oplogs.TABLE_WRITE_SUMMARY_SQL),
     (oplogs.table_file_churn, oplogs.TABLE_FILE_CHURN_SQL),
     (oplogs.stream_batch_latency, oplogs.STREAM_BATCH_LATENCY_SQL),

@@ -47,12 +47,48 @@ def test_ingest_each_file_once_across_restarts(spark, scratch):
     assert got == sorted([(1, 1), (1, 1), (2, 2), (None, 3)], key=repr)
 
 
-def test_lineage_column_records_the_landing_file(spark, scratch):
+def test_rows_carry_the_path_of_their_file(spark, scratch):
     landing = f"{scratch}/landing"
-    land(landing, "only.parquet", [(1, 1, "x")], 1_000_000)
-    s = ingest.file_stream(spark, landing, SCHEMA, lineage_col="landed_from")
-    ingest.append_stream(s, f"{scratch}/t", f"{scratch}/ck")
-    assert spark.read.parquet(f"{scratch}/t").first()["landed_from"].endswith("only.parquet")
+    names = ["only.parquet", "day=1/a b+c%20é.parquet"]
+    for name in names:
+        land(os.path.dirname(f"{landing}/{name}"), os.path.basename(name), [(1, 1, "x")], 1_000_000)
+    pipelines.ingest_raw(spark, landing, f"{scratch}/t", f"{scratch}/ck", SCHEMA, path_col="landed_from")
+    assert collect(spark.read.parquet(f"{scratch}/t"), "landed_from") == sorted((f"/{name}",) for name in names)
+
+
+def test_json_lands_without_a_declared_schema(spark, scratch):
+    def write(name, *lines):
+        os.makedirs(os.path.dirname(f"{scratch}/landing/{name}"), exist_ok=True)
+        with open(f"{scratch}/landing/{name}", "w") as f:
+            f.writelines(line + "\n" for line in lines)
+
+    write("day=1/a.json", '{"k": 1, "text": "12", "x": 2.0, "timestamp": 86400999}', '{"text": "2025-01-01"}')
+    rows = pipelines.json_landing(spark, f"{scratch}/landing", f"{scratch}/work")
+    assert dict(rows.dtypes) == {"k": "bigint", "text": "string", "timestamp": "bigint", "x": "double", "landed_path": "string",
+                                 "event_timestamp": "timestamp", "event_date": "date"}
+    write("day=2/b.json", '{"k": 3, "text": 7, "new": 1}')  # the saved schema still holds: no new column, and text stays text
+    for _ in range(2):  # the second run finds nothing new
+        rows = pipelines.json_landing(spark, f"{scratch}/landing", f"{scratch}/work")
+    assert "new" not in rows.columns
+    got = collect(rows.withColumn("day", F.col("event_date").cast("string")).withColumn("s", F.unix_millis("event_timestamp")),
+                  "k", "text", "x", "landed_path", "s", "day")
+    assert got == sorted([(1, "12", 2.0, "/day=1/a.json", 86_400_000, "1970-01-02"), (None, "2025-01-01", None, "/day=1/a.json", None, None),
+                          (3, "7", None, "/day=2/b.json", None, None)], key=repr)
+
+
+def test_a_copy_takes_no_compacted_row_again(spark, scratch):
+    from lakesmith.operators.layout import LoadedTable
+
+    table = LoadedTable(spark, scratch)
+    for run in (1, 2):
+        table.append(spark.createDataFrame([(run, i, "x") for i in range(5)], SCHEMA).repartition(3))
+        pipelines.copy_new_rows(spark, table.loads, f"{scratch}/copy", f"{scratch}/ck", SCHEMA, run, ["k", "ts"])
+        table.compact()
+        everything = pipelines.ingest_raw  # follows all files of the table, compacted ones too
+        everything(spark, table.path, f"{scratch}/naive", f"{scratch}/naive-ck", SCHEMA, path_col="path")
+    assert len(os.listdir(table.path)) == 1
+    assert table.read().count() == spark.read.parquet(f"{scratch}/copy").count() == 10
+    assert spark.read.parquet(f"{scratch}/naive").count() > 10
 
 
 def _watermark_batches(scratch):
@@ -66,9 +102,14 @@ def _watermark_batches(scratch):
 
 def test_first_arrival_without_watermark_keeps_late_rows(spark, scratch):
     landing = _watermark_batches(scratch)
-    s = ingest.file_stream(spark, landing, SCHEMA, max_files=1)
-    ingest.append_stream(stateful.first_arrival(s, ["k"]), f"{scratch}/t", f"{scratch}/ck")
-    assert collect(spark.read.parquet(f"{scratch}/t"), "k") == [(1,), (2,), (3,), (4,)]
+    for max_files in (1, None):  # many files in one batch give the same rows
+        s = ingest.file_stream(spark, landing, SCHEMA, max_files=max_files)
+        root = f"{scratch}/{max_files}"
+        with stateful.state_on_disk(spark, 3):
+            ingest.foreach_batch_stream(stateful.first_arrival(s, ["k"], ["ts"]), lambda b, i: b.write.parquet(f"{root}/t/batch={i}"),
+                                        f"{root}/ck", mode="update")
+        got = collect(spark.read.parquet(f"{root}/t"), "k", "ts")
+        assert got == [(1, BASE), (2, BASE + 60 * MINUTE), (3, BASE + 61 * MINUTE), (4, BASE + MINUTE)]
 
 
 def test_first_arrival_on_time_drops_late_rows(spark, scratch):
