@@ -35,17 +35,17 @@ def register_catalog_function(
     return qualified
 
 
-def normalize_name_vectorized():
-    """The same normalisation as a vectorized Python function (Arrow batches, not row by row).
+def fold_name():
+    """A vectorized function that spells a name without case, accents and outer white space.
 
-    It is opaque to the optimizer, so prefer the SQL function; this form exists for code that must
-    run Python over the names.
+    Spark has no function that takes accents off, so names pass through Python in Arrow batches.
     """
     import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("string")
-    def normalize(names: pd.Series) -> pd.Series:
-        return names.str.strip().str.lower()
+    def fold(names: pd.Series) -> pd.Series:
+        plain = names.str.normalize("NFKD").str.replace("[\u0300-\u036f]", "", regex=True)
+        return plain.str.strip().str.casefold()
 
-    return normalize
+    return fold

@@ -15,14 +15,18 @@ from lakesmith.sources import files
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def write_range_files(df: DataFrame, path: str, by: str, n_files: int, fmt: str = "parquet") -> None:
+def write_range_files(df: DataFrame, path: str, by: str, n_files: int, fmt: str = "parquet", split_by: str | None = None) -> None:
     """Write ``n_files`` files, each sorted by ``by``, with disjoint ``by`` ranges across files.
 
+    With ``split_by``, a value of ``by`` that holds many rows spans several files, by ranges of that column.
+
     Range partitioning (not ``repartition`` + global sort, whose sort would discard the count) gives
     one task per range; nulls sort first, so they all sit in the first file.
     """
-    key = F.col(by).asc_nulls_first()
-    (df.repartitionByRange(n_files, key).sortWithinPartitions(key)
+    keys = [F.col(by).asc_nulls_first()]
+    if split_by:
+        keys.append(F.when(F.col(by).isNotNull(), F.col(split_by)).asc_nulls_first())
+    (df.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
        .write.mode("errorifexists").format(fmt).save(path))
 
 

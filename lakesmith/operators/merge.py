@@ -17,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesmith.session import work_dir
+
 _T = "_in_target"
 _S = "_in_source"
 
@@ -94,6 +96,8 @@ def upsert_with_changes(
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert and also return the change rows of this commit.
 
+    The merged rows are written to the shared work folder once; both results are read from there.
+
     Each inserted row gives one ``insert`` image; each updated target row gives an
     ``update_preimage`` (old values) and an ``update_postimage`` (new values), even when nothing
     changed.  Images come from the mutation itself, not from a keyed diff, since keys may repeat.
@@ -101,7 +105,9 @@ def upsert_with_changes(
     shared = [c for c in (columns or source.columns) if c != key and c in target.columns]
     j, matched, guard = _merge_join(target, source, key, shared, "full_outer")
     from_source = F.coalesce(F.col(_S), F.lit(False))
-    checked = j.where(guard)
+    path = work_dir(target.sparkSession, "merged")
+    j.where(guard).write.parquet(path)
+    checked = target.sparkSession.read.parquet(path)
     snapshot = checked.select(*_new_values(target.columns, key, shared, from_source))
 
     new_cols = dict(zip(target.columns, _new_values(target.columns, key, shared, from_source)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakesmith.functions import times
-from lakesmith.functions.names import normalize_name, register_normalize_name
+from lakesmith.functions.names import fold_name, normalize_name, register_normalize_name
 from lakesmith.functions.temperatures import create_to_celsius
 from lakesmith.operators.dedup import duplicate_identities
 from lakesmith.operators.ranking import rank_within
@@ -258,6 +258,14 @@ def devices_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def device_name_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that devices report in several spellings: the name without case, accents and outer white space, its
+    spellings and its readings.  Each stored name is folded once, however many readings have it."""
+    names = _readings(spark, tables_dir).where("device_name is not null").groupBy("device_name").agg(F.count("*").alias("n"))
+    folded = names.groupBy(fold_name()("device_name").alias("name")).agg(F.count("*").alias("spellings"), F.sum("n").alias("readings"))
+    return folded.where("spellings > 1")
+
+
 def celsius_by_country(spark: SparkSession, tables_dir: str, database: str = "telemetry") -> DataFrame:
     """Least, mean and greatest temperature per country, all in Celsius by the function stored in ``database``."""
     to_celsius = create_to_celsius(spark, database, work_dir(spark, database))

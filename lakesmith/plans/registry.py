@@ -12,6 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.functions.times import utc_date
 from lakesmith.operators import merge
 from lakesmith.operators.dedup import latest_per_key, rows_at_max
 from lakesmith.session import use_utc, work_dir
@@ -180,6 +181,22 @@ def messages_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_device.join(models, "device_id").groupBy("model").agg(F.sum("messages").alias("messages"), F.sum("updates").alias("updates"))
 
 
+def fleet_activity_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device model and day: readings and registry updates sent, and the devices that sent any.
+
+    Events are counted per device and day before they meet the registry.  Events without a time form a group of
+    their own; those of unregistered devices are left out.
+    """
+    use_utc(spark)
+    readings = read_table(spark, tables_dir, "device_readings").select("device_id", utc_date("timestamp").alias("activity_date"), F.lit(1).alias("reading"))
+    updates = read_table(spark, tables_dir, "device_updates").select("device_id", F.to_date("event_timestamp"), F.lit(0))
+    per_day = readings.union(updates).where("device_id is not null").groupBy("device_id", "activity_date").agg(
+        F.sum("reading").alias("readings"), F.sum(1 - F.col("reading")).alias("updates"))
+    models = read_table(spark, tables_dir, "devices").select("device_id", "model")
+    return per_day.join(models, "device_id").groupBy("model", "activity_date").agg(
+        F.sum("readings").alias("readings"), F.sum("updates").alias("updates"), F.count_distinct("device_id").alias("active_devices"))
+
+
 def id_union_coerced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Union of key columns of three tables (bigint, int, string), each explicitly cast to text."""
     a = read_table(spark, tables_dir, "devices").select(F.lit("devices").alias("source"), F.col("device_id").cast("string").alias("id"))
@@ -282,6 +299,12 @@ MESSAGES_BY_MODEL_SQL = (
     "SELECT device_id, 0 AS u FROM device_readings UNION ALL SELECT device_id, 1 FROM device_updates) "
     "JOIN devices USING (device_id) GROUP BY model"
 )
+FLEET_ACTIVITY_SQL = """
+SELECT model, activity_date, sum(r)::BIGINT AS readings, sum(u)::BIGINT AS updates, count(DISTINCT device_id) AS active_devices FROM (
+  SELECT device_id, epoch_ms(timestamp)::DATE AS activity_date, 1 AS r, 0 AS u FROM device_readings
+  UNION ALL SELECT device_id, (event_timestamp AT TIME ZONE 'UTC')::DATE, 0, 1 FROM device_updates)
+JOIN devices USING (device_id) GROUP BY ALL
+"""
 ID_UNION_SQL = (
     "SELECT 'devices' AS source, CAST(device_id AS VARCHAR) AS id FROM devices UNION ALL "
     "SELECT 'device_updates', CAST(batch_no AS VARCHAR) FROM device_updates UNION ALL "

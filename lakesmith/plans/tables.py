@@ -13,7 +13,8 @@ from lakesmith.operators import layout
 from lakesmith.operators.audit import AuditedTable
 from lakesmith.plans.readings import load_id
 from lakesmith.session import use_utc, work_dir
-from lakesmith.sources.tables import read_table
+from lakesmith.sources import files
+from lakesmith.sources.tables import read_table, table_path
 
 LAYOUT_COLUMNS = ["device_id", "timestamp", "humidity", "source_file"]
 
@@ -31,9 +32,11 @@ def convert_sorted_files(spark: SparkSession, tables_dir: str, n_files: int = 8,
 
 
 def cluster_by_device(spark: SparkSession, tables_dir: str, n_files: int = 16) -> DataFrame:
-    """Rewrite readings range-clustered by device id, so a device filter skips most files."""
+    """Rewrite readings range-clustered by device id, so a device filter skips most files.
+
+    A device with many readings spans several files, by time; readings without a device id share one."""
     path = f"{work_dir(spark, 'clustered')}/readings"
-    layout.write_range_files(_readings(spark, tables_dir).select(*LAYOUT_COLUMNS), path, "device_id", n_files)
+    layout.write_range_files(_readings(spark, tables_dir).select(*LAYOUT_COLUMNS), path, "device_id", n_files, split_by="timestamp")
     return spark.read.parquet(path)
 
 
@@ -60,9 +63,11 @@ def file_order(df: DataFrame) -> DataFrame:
     return df.join(ranked, "source_file")
 
 
-def compact_auto(spark: SparkSession, tables_dir: str, writes: int = 6, min_files: int = 5, files_per_write: int = 2) -> DataFrame:
+def compact_auto(spark: SparkSession, tables_dir: str, writes: int = 6, min_files: int = 5, files_per_write: int | None = None) -> DataFrame:
     """Append readings in ``writes`` loads (by landing-file order) to a table partitioned by lcd,
-    compacting after each load every partition that has reached ``min_files`` files."""
+    compacting after each load every partition that has reached ``min_files`` files.
+
+    A load is written by as many tasks as its size needs, two at least."""
     root = work_dir(spark, "auto-compact")
     df = file_order(_readings(spark, tables_dir)).withColumn(
         "_load", (F.col("file_no") * writes / F.col("n_files")).cast("int")
@@ -70,6 +75,9 @@ def compact_auto(spark: SparkSession, tables_dir: str, writes: int = 6, min_file
     # Split the input into its loads once (one scan); each load then reads only its own folder.
     df.select("lcd", "device_id", "timestamp", "source_file", "_load").write.partitionBy("_load").parquet(f"{root}/loads")
     loads = spark.read.parquet(f"{root}/loads")
+    if files_per_write is None:
+        size = sum(f.size for f in files.data_files(spark, f"{root}/loads"))
+        files_per_write = max(2, -(-size // (writes * layout.DEFAULT_TARGET_FILE_BYTES)))
     table = layout.AutoCompactingTable(spark, root, "lcd", min_files)
     for load in range(writes):
         part = loads.where(F.col("_load") == load).select("lcd", "device_id", "timestamp", "source_file")
@@ -77,14 +85,16 @@ def compact_auto(spark: SparkSession, tables_dir: str, writes: int = 6, min_file
     return table.read().select("lcd", "device_id", "timestamp", "source_file")
 
 
-CREATE_CUTOFF = dt.datetime(2025, 3, 15)
-
+def write_audit_history(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Four audited writes to a new table: create, append, empty append, overwrite with distinct rows.
 
-def write_audit_history(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = CREATE_CUTOFF) -> DataFrame:
-    """Four audited writes to a new table: create, append, empty append, overwrite with distinct rows."""
+    The first write takes files modified before ``cutoff``, by default the 15th of the month of the first."""
     root = work_dir(spark, "audited")
     table = AuditedTable(spark, f"{root}/table", f"{root}/audit")
     r = _readings(spark, tables_dir)
+    if cutoff is None:
+        month = r.agg(F.date_format(F.min("file_modified"), "yyyy-MM")).first()[0] or "1970-01"
+        cutoff = dt.datetime.strptime(f"{month}-15", "%Y-%m-%d")
     cut = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     early = F.coalesce(F.col("file_modified") < cut, F.lit(False))
     table.write(r.where(early), "errorifexists")
@@ -112,18 +122,16 @@ INVENTORY_TABLES = [
 
 
 def table_inventory(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
-    """Register the tables in one database (external and managed), then list each with its type,
-    format, exact row count and whole days since its last file change."""
+    """Register the tables in one database, then list each with its type, format, exact row count and whole
+    days since its last file change.  External tables are registered where they lie; managed ones are loaded."""
     root = work_dir(spark, "inventory")
     database = database or f"inventory_{root.rsplit('-', 1)[-1]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
     for name, kind in INVENTORY_TABLES:
-        df = read_table(spark, tables_dir, name)
         if kind == "EXTERNAL":
-            df.write.parquet(f"{root}/external/{name}")
-            spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{root}/external/{name}'")
+            spark.catalog.createTable(f"{database}.{name}", path=table_path(tables_dir, name), source="parquet")
         else:
-            df.write.format("parquet").saveAsTable(f"{database}.{name}")
+            read_table(spark, tables_dir, name).write.format("parquet").saveAsTable(f"{database}.{name}")
     parts = []
     for t in [t for t in spark.catalog.listTables(database) if not t.isTemporary]:
         provider = (

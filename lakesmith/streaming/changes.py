@@ -62,15 +62,16 @@ class LatestPerKeyTable:
     """A keyed table kept at the newest row per key, merged from micro-batches.
 
     Each batch is merged with the previous snapshot by ``max_by`` over ``order`` and written as
-    snapshot N under ``root``; the stream checkpoint records which batches are done.
+    snapshot N under ``root``; the stream checkpoint records which batches are done.  A run keeps the last two
+    of its snapshots: the current one, and the one from which its batch can be merged again.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str]):
         self.spark, self.root, self.keys, self.order = spark, root.rstrip("/"), list(keys), list(order)
+        self._written: list[str] = []
 
     def _latest_snapshot(self, before: int | None = None) -> str | None:
-        snaps = [f for f in files.data_files(self.spark, self.root) if "/snapshot=" in f.path]
-        ids = sorted({int(f.path.split("/snapshot=")[1].split("/")[0]) for f in snaps})
+        ids = sorted(int(name.partition("=")[2]) for name in files.folders(self.spark, self.root))
         ids = [i for i in ids if before is None or i < before]
         return f"{self.root}/snapshot={ids[-1]}" if ids else None
 
@@ -80,7 +81,11 @@ class LatestPerKeyTable:
         rows = batch.where(F.col(self.keys[0]).isNotNull() & F.col(self.order[0]).isNotNull())
         prev = self._latest_snapshot(before=batch_id)
         both = rows if prev is None else self.spark.read.parquet(prev).select(*rows.columns).unionByName(rows)
-        latest_per_key(both, self.keys, self.order).write.mode("overwrite").parquet(f"{self.root}/snapshot={batch_id}")
+        path = f"{self.root}/snapshot={batch_id}"
+        latest_per_key(both, self.keys, self.order).write.mode("overwrite").parquet(path)
+        self._written = [*(p for p in self._written if p != path), path]
+        while len(self._written) > 2:
+            files.delete(self.spark, self._written.pop(0))
 
     def read(self) -> DataFrame:
         prev = self._latest_snapshot()

@@ -1,4 +1,4 @@
-"""Scalar functions (SQL, catalog and vectorized forms agree), XML file reading
+"""Scalar functions (SQL and catalog forms agree), XML file reading
 and multi-column clustering."""
 
 from pyspark.sql import functions as F
@@ -12,17 +12,20 @@ def test_name_function_forms_agree(spark, scratch):
     names.register_normalize_name(spark)
     qualified = names.register_catalog_function(spark, "fns", location=f"{scratch}/fns")
     df = spark.createDataFrame([("  Ab Cd ",), ("ÉCLAIR",), (None,), ("x",)], "device_name string")
-    vec = names.normalize_name_vectorized()
     out = df.select(
         names.normalize_name("device_name").alias("a"),
         F.expr(f"{qualified}(device_name)").alias("b"),
-        vec("device_name").alias("c"),
     ).collect()
     assert [r.a for r in out] == ["ab cd", "éclair", None, "x"]
-    assert all(r.a == r.b == r.c for r in out)
+    assert all(r.a == r.b for r in out)
     assert spark.sql("SELECT normalize_device_name('  Q ')").first()[0] == "q"
 
 
+def test_folded_names(spark):
+    df = spark.createDataFrame([(" Éclair\t",), ("ECLAIR",), ("e\u0301clair",), (None,), ("",)], "name string")
+    assert [r[0] for r in df.select(names.fold_name()("name")).collect()] == ["eclair", "eclair", "eclair", None, ""]
+
+
 def test_time_helpers(spark):
     df = spark.createDataFrame([(1458444054093,), (None,)], "ms long")
     r = df.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.operators import layout
 from lakesmith.operators.audit import AuditedTable
-from lakesmith.plans import registry, tables
+from lakesmith.plans import catalog_xml, registry, tables
 from lakesmith.sources import xml_docs
 from lakesmith.sources.tables import read_table
 
@@ -169,3 +169,41 @@ def test_partitioned_compaction_keeps_rows_and_partitions(spark, scratch):
     back = spark.read.parquet(f"{scratch}/compact")
     assert sorted(r.id for r in back.collect()) == list(range(6000))
     assert back.where((F.col("id") % 3).cast("string") != F.col("p")).count() == 0
+
+
+def test_a_busy_device_spans_files_and_missing_ids_share_one(spark, scratch):
+    rows = spark.range(20_000).selectExpr("if(id % 50 = 0, null, if(id % 3 = 0, id, 7)) AS device", "id AS at")
+    layout.write_range_files(rows, f"{scratch}/t", "device", 8, split_by="at")
+    per_file = spark.read.parquet(f"{scratch}/t").groupBy("_metadata.file_path").agg(
+        F.count("*").alias("n"), F.count_if(F.col("device") == 7).alias("busy"), F.count_if(F.col("device").isNull()).alias("missing")).collect()
+    assert len(per_file) == 8 and max(r.n for r in per_file) < 20_000 / 4
+    assert sum(r.busy > 0 for r in per_file) > 3 and sum(r.missing > 0 for r in per_file) == 1
+
+
+def test_optimized_writes_give_few_files_per_country(spark, sf_dir):
+    written = tables.write_optimized(spark, sf_dir)
+    source = spark.read.parquet(f"{sf_dir}/device_readings.parquet").select(*written.columns)
+    assert written.exceptAll(source).isEmpty() and source.exceptAll(written).isEmpty()
+    files = written.groupBy("cca3").agg(F.count_distinct("_metadata.file_path").alias("n"))
+    assert files.agg(F.max("n")).first()[0] == 1
+
+
+def test_inventory_registers_tables_where_they_lie(spark, sf_dir):
+    import os
+    import time
+
+    got = {r.table_name: r for r in tables.table_inventory(spark, sf_dir).collect()}
+    assert {(n, r.table_type, r.format) for n, r in got.items()} == {(n, kind, "parquet") for n, kind in tables.INVENTORY_TABLES}
+    for name, r in got.items():
+        path = f"{sf_dir}/{name}.parquet"
+        assert r.num_rows == spark.read.parquet(path).count()
+        age = int((time.time() - os.path.getmtime(path)) // 86_400) if r.table_type == "EXTERNAL" else 0
+        assert r.days_since_change == age
+
+
+def test_books_per_genre_counts_every_book(spark, odd_dir):
+    counts = {r.genre: r.n for r in catalog_xml.books_per_genre(spark, odd_dir).collect()}
+    want: dict = {}
+    for r in catalog_xml.books_from_xml(spark, odd_dir).collect():
+        want[r.genre] = want.get(r.genre, 0) + 1
+    assert counts == want and sum(counts.values()) > 0

@@ -36,6 +36,7 @@ CASES = [
     (registry.change_capture, registry.CHANGE_CAPTURE_SQL),
     (registry.slices_union, registry.SLICES_UNION_SQL),
     (registry.messages_by_model, registry.MESSAGES_BY_MODEL_SQL),
+    (registry.fleet_activity_by_model, registry.FLEET_ACTIVITY_SQL),
     (registry.id_union_coerced, registry.ID_UNION_SQL),
     (registry.feed_range, registry.FEED_RANGE_SQL),
     (registry.feed_latest, registry.FEED_LATEST_SQL),

@@ -246,4 +246,7 @@ def test_latest_per_key_table_replay_is_harmless(spark, scratch):
     t.merge_batch(b0, 0)
     t.merge_batch(b1, 1)
     t.merge_batch(b1, 1)  # replayed batch
+    for i in (2, 3):
+        t.merge_batch(b0, i)
+    assert sorted(x for x in os.listdir(f"{scratch}/t") if "=" in x) == ["snapshot=2", "snapshot=3"]
     assert collect(t.read(), "k", "ts", "tag") == [(1, 5, "a"), (2, 9, "new")]
