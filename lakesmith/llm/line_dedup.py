@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.llm.tables import written
@@ -21,6 +21,8 @@ from lakesmith.llm.words import chunks, mix, word_hashes
 NEAR_WORDS = 10  # shorter lines must be equal: one word would change too much of them
 BASE = np.uint64(0x5851F42D4C957F2D)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
+# Line numbers of the second, third and further texts of one doc_id start at multiples of this.
+TEXT_LINES = 1 << 40
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -49,7 +51,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         lists = pc.split_pattern(pc.fill_null(batch["text"], ""), "\n")
         lines, parent = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
-        number = np.arange(len(lines)) - np.searchsorted(parent, parent)
+        number = np.arange(len(lines)) - np.searchsorted(parent, parent) + batch["nth_text"].to_numpy()[parent] * TEXT_LINES
         h = LineHashes(lines)
         use = np.flatnonzero(h.counts)
         n = h.counts[use]
@@ -105,6 +107,17 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["own"]).filter(pa.array(near, pa.bool_()))
 
 
+def _number_texts(docs: DataFrame) -> DataFrame:
+    """Add ``nth_text``: 0 for the first of the different texts of a ``doc_id``, and so on.
+
+    Only ids with several texts are looked up; they are a small table, so the join doesn't move the texts."""
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("_hash")).distinct()
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("_hash")) - 1
+    further = written(texts.withColumn("nth_text", nth.cast("long")).where("nth_text > 0"), "further-texts")
+    return docs.withColumn("_hash", F.xxhash64("text")).join(further, ["doc_id", "_hash"], "left").select(
+        *(docs[c] for c in docs.columns if c != "nth_text"), F.coalesce(further["nth_text"], F.lit(0)).alias("nth_text"))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keep the earliest of all lines that are equal or differ in one word.
 
@@ -113,11 +126,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     do not count.  A line goes if any earlier line is equal, or, from ten words on, within one word of it.
 
     * Lines without words stay.  A null text stays null and an empty one empty.
-    * A row without ``doc_id`` keeps all its lines and removes none; rows that repeat a ``doc_id`` count as
-      one document, whose lines go by their number.
-    * Other columns pass through, but for the two counts, which replace columns of that name.
+    * A row without ``doc_id`` keeps all its lines and removes none.  Rows that repeat a ``doc_id`` and its text
+      count as one document; further texts of a ``doc_id`` come after its first one.
+    * Other columns pass through, but for the two counts and ``nth_text``, which replace columns of that name.
     """
-    ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = _number_texts(docs)
+    ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "nth_text")
     lines = written(ids.mapInArrow(_summaries, "doc_id long, line long, own long, halves array<long>"), "lines")
     place = F.struct("doc_id", "line")
     classes = written(lines.groupBy("own").agg(F.min(place).alias("first"), F.first("halves").alias("halves")), "classes")
@@ -126,10 +140,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     halves = classes.select("own", F.explode(F.array_distinct("halves")).alias("half"))
     open_halves = halves.groupBy("half").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a <> b").select("half")
     open_lines = halves.join(open_halves, "half", "left_semi").select("own").distinct().join(classes.drop("halves"), "own")
-    wanted = open_lines.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("first.line", "own", "first")).alias("l"))
-    line = lambda x: F.struct(x["own"].alias("own"), x["first"].alias("first"), F.get(F.split("text", "\n"), x["line"].cast("int")).alias("text"))
+    nth_text = lambda line: F.floor(line / TEXT_LINES).alias("nth_text")
+    wanted = open_lines.groupBy(F.col("first.doc_id").alias("doc_id"), nth_text(F.col("first.line"))).agg(F.collect_list(F.struct("first.line", "own", "first")).alias("l"))
+    line = lambda x: F.struct(x["own"].alias("own"), x["first"].alias("first"), F.get(F.split("text", "\n"), (x["line"] % TEXT_LINES).cast("int")).alias("text"))
     texts = written(
-        ids.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select(F.explode(F.transform("l", line)).alias("l")).select("l.*")
+        ids.dropDuplicates(["doc_id", "nth_text"]).join(wanted, ["doc_id", "nth_text"]).select(F.explode(F.transform("l", line)).alias("l")).select("l.*")
         .where("text is not null"), "open-lines")
 
     keys = written(texts.mapInArrow(
@@ -144,13 +159,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .join(texts.select("own", "text"), "own").select("own", "text", "text_b").mapInArrow(_verified, "own long").distinct()
     )
     firsts = classes.select("own", "first").join(near.withColumn("near", F.lit(True)), "own", "left")
-    gone = lines.select("doc_id", "line", "own").join(firsts, "own").groupBy("doc_id").agg(
+    gone = lines.select("doc_id", "line", "own").join(firsts, "own").groupBy("doc_id", nth_text(F.col("line"))).agg(
         F.count_distinct("line").alias("n_lines"),
-        F.collect_set(F.when(F.col("near") | (place != F.col("first")), F.col("line").cast("int"))).alias("_gone"))
+        F.collect_set(F.when(F.col("near") | (place != F.col("first")), (F.col("line") % TEXT_LINES).cast("int"))).alias("_gone"))
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
     return (
-        docs.drop("n_lines", "n_removed_lines").join(gone, "doc_id", "left")
+        docs.drop("n_lines", "n_removed_lines").join(gone, ["doc_id", "nth_text"], "left")
         .withColumn("text", F.when(F.size("_gone") > 0, F.array_join(left, "\n")).otherwise(F.col("text")))
         .withColumns({"n_lines": F.coalesce("n_lines", F.lit(0)), "n_removed_lines": F.greatest(F.size("_gone"), F.lit(0))})
-        .drop("_gone")
+        .drop("_gone", "nth_text")
     )

@@ -16,6 +16,11 @@ from lakesmith.llm.words import WORD_PATTERN
 SLICES = 4096
 
 
+def count_words() -> Column:
+    """Words of ``text``; null has none."""
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_epochs: int) -> DataFrame:
     """Target words per source: ``(source, source_size)`` in, one row per source.
 
@@ -41,6 +46,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_epochs: int)
 def mix_sources(
     docs: DataFrame,
     quality: Column | None = None,
+    size: Column | None = None,
     weights: tuple[int, ...] = (1, 2, 3),
     most_epochs: int = 3,
     seed: int = 17,
@@ -51,6 +57,7 @@ def mix_sources(
     is how often the document occurs in the mix and ``taken`` is ``epochs * size``.
 
     * ``quality`` is a column expression over ``docs``; null or not positive counts as 1.
+    * ``size`` is one, too, for documents whose words are counted already; without it ``text`` is read.
     * A null text has size 0.  Null sources form a source of their own, the last in order.
     * Rows with equal ``doc_id`` have equal keys; their order is settled by size, so reruns agree.
     * Other columns are ignored; an empty table gives an empty result.
@@ -62,7 +69,7 @@ def mix_sources(
     uniform = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
     sized = written(
         docs.select(
-            "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
+            "doc_id", "source", (count_words() if size is None else size).alias("size"),
             (-F.log(uniform) / F.when(given > 0, given).otherwise(1.0)).alias("key"),
         ).withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES)),
         "sizes",
@@ -88,7 +95,8 @@ def mix_sources(
     # A document is in if at least half of it fits: the total misses the budget by half a document at most.
     middle = F.col("edge.before") + F.sum("size").over(by_key) - F.col("size") / 2
     last = rows.where("slice = edge.slice").withColumn("chosen", middle <= F.col("budget"))
-    epochs = F.col("rounds") + F.col("chosen").cast("long")
+    # Without a budget beyond whole rounds, empty documents are not drawn either.
+    epochs = F.col("rounds") + (F.col("chosen") & (F.col("budget") > 0)).cast("long")
     return clear.union(last).select(
         "doc_id", "source", "size", "source_size", "target", epochs.alias("epochs"), (epochs * F.col("size")).alias("taken")
     )

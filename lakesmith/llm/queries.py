@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakesmith.llm.classifier import Model, score_documents, train
 from lakesmith.llm.line_dedup import remove_repeated_lines
 from lakesmith.llm.line_rules import apply_quality_rules
-from lakesmith.llm.mixture import mix_sources
+from lakesmith.llm.mixture import count_words, mix_sources
 from lakesmith.llm.near_documents import near_documents
 from lakesmith.llm.near_vectors import near_vectors
 from lakesmith.llm.packing import cut_pieces, place_pieces
@@ -33,16 +33,18 @@ def quality_weight() -> Column:
     return F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
 
 
-def with_quality(docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with the quality label of those that have one."""
+def mixed(docs: DataFrame, tables_dir: str) -> DataFrame:
+    """A mix of all sources in which good documents are drawn first.
+
+    Words are counted before the labels come in, so the texts are never shuffled."""
     labels = read_table(docs.sparkSession, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return docs.select("doc_id", "source", "text").join(labels, "doc_id", "left")
+    sized = docs.select("doc_id", "source", count_words().alias("size"))
+    return mix_sources(sized.join(labels, "doc_id", "left"), quality_weight(), F.col("size"))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of every document."""
-    docs = read_table(spark, tables_dir, "documents")
-    return mix_sources(with_quality(docs, tables_dir), quality_weight())
+    return mixed(read_table(spark, tables_dir, "documents"), tables_dir)
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from lakesmith.llm.tables import written
 
 STEP = 12  # bits looked at in one pass over the buckets that are still too large
 BITS = 60
+LOOKUP_SHARDS = 200_000  # up to this many shards, tasks look them up in a copy of the directory
 
 
 def _prefix(bits) -> F.Column:
@@ -61,8 +62,11 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: str = "doc_id", text:
     lengths = [r[0] for r in directory.select(F.length("shard")).distinct().collect()]
     if not lengths:
         return rows.drop("hash").withColumns({"shard": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long")})
-    by_hash = sizes.select("hash", F.explode(F.array(*(F.lit(n) for n in sorted(lengths)))).alias("n")).select(
-        "hash", _prefix(F.col("n")).alias("shard")).join(directory, "shard")
+    lengths = F.explode(F.array(*(F.lit(n) for n in sorted(lengths))))
+    if directory.count() <= LOOKUP_SHARDS:
+        found = rows.withColumn("_n", lengths).withColumn("shard", _prefix(F.col("_n")))
+        return found.join(F.broadcast(directory), "shard").drop("hash", "_n")
+    by_hash = sizes.select("hash", lengths.alias("n")).select("hash", _prefix(F.col("n")).alias("shard")).join(directory, "shard")
     return rows.join(by_hash, "hash").drop("hash")
 
 

@@ -55,6 +55,11 @@ def test_odd_rows(spark):
     got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text, r.n_removed_lines) for r in got) == [
         (0, "same line", 0), (2, "same line", 0), (2, "same line", 0), (3, "own", 1)]
+    long_line = "one two three four five six seven eight nine ten"
+    rows = [(1, "first"), (5, "first\nonly here"), (5, "also only here\nfirst"), (5, f"{long_line}\nx"), (7, f"{long_line} more\nonly HERE\ny")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_lines) for r in got) == [
+        (1, "first", 1), (5, "also only here", 2), (5, f"{long_line}\nx", 2), (5, "only here", 2), (7, "y", 3)]
     long = [(1, "w " * 30_000), (2, "w " * 30_001), (3, "w " * 30_003)]
     got = remove_repeated_lines(spark.createDataFrame(long, "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.n_removed_lines for r in got] == [0, 1, 0]
