@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lakesmith.llm import queries
 from lakesmith.llm.classifier import keep_good_documents
 from lakesmith.llm.line_dedup import remove_repeated_lines
-from lakesmith.llm.mixture import mix_sources
 from lakesmith.llm.near_documents import near_documents
 from lakesmith.llm.pieces import decode, encode
 from lakesmith.llm.tables import written
@@ -41,7 +40,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
     A document occurs once for every epoch of the mix; one without an id occurs once.
     """
-    mix = mix_sources(queries.with_quality(docs, tables_dir), queries.quality_weight())
+    mix = queries.mixed(docs, tables_dir)
     epochs = mix.where("doc_id is not null").groupBy("doc_id").agg(F.max("epochs").alias("_epochs"))
     rows = docs.join(epochs, "doc_id", "left").withColumn("_epochs", F.coalesce("_epochs", F.lit(1)).cast("int"))
     return rows.where("_epochs > 0").withColumn("_epochs", F.explode(F.sequence(F.lit(1), F.col("_epochs")))).select(docs.columns)
