@@ -8,7 +8,7 @@ them into the segmentation that the model defines: for unigram models the path w
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,15 +16,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesmith.llm.shared_files import new_file, open_file
 from lakesmith.llm.tables import written
 from lakesmith.llm.words import chunks
+from lakesmith.session import qualified, work_dir
 
 # Ways to cut a text into units, finest first: at changes between letters and others, or at spaces only.
 UNITS = (r" *\p{L}+| *[^\p{L} \n]+|\n| +", r" *[^ \n]+|\n| +")
-COMMON_UNITS = 1 << 18  # size of the table of common units that every task holds: some 50 MB in Python
+BLOCK_UNITS = 1 << 23  # units of a block of texts: some 30 MB of text
+EXPANDED_UNITS = 1 << 20  # units whose ids are put in place at a time
 LONGEST_UNIT = 64
 UNITS_PER_TASK = 1 << 14  # their edges are sorted in memory: some 50 MB
 
@@ -131,90 +135,117 @@ def segment(units: DataFrame, model: PieceModel) -> DataFrame:
     return edges.select("unit", _let(F.col("edges"), ids).alias("ids"))
 
 
+def _segment_all(units: DataFrame, model: PieceModel) -> DataFrame:
+    """Piece ids of each distinct unit; those of over 64 characters come from the sentencepiece library."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
+        library = SentencePieceProcessor(model_proto=model.file)
+        for batch in batches:
+            # The library adds a space in front; the line end keeps it apart, and both go.
+            ids = [library.encode("\n" + unit)[2:] for unit in batch["unit"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["unit"], pa.array(ids, pa.list_(pa.int32()))], names=["unit", "ids"])
+
+    short = F.length("unit") <= LONGEST_UNIT
+    return segment(units.where(short), model).union(units.where(~short).mapInArrow(run, "unit string, ids array<int>"))
+
+
+def _expand(texts: pa.RecordBatch, ids: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Texts of unit numbers as texts of piece ids; ``ids`` holds those of every unit in order."""
+    sizes = ids.value_lengths().to_numpy()
+    flat, first = ids.flatten().to_numpy(), np.cumsum(sizes) - sizes
+    ends = np.cumsum(texts["units"].value_lengths().to_numpy())
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + EXPANDED_UNITS, side="right")))
+        part = texts.slice(start, stop - start)
+        units = part["units"].flatten().to_numpy()
+        n = sizes[units]
+        upto = np.append(0, np.cumsum(n))
+        out = flat[np.arange(upto[-1]) + np.repeat(first[units] - upto[:-1], n)]
+        offsets = upto[np.append(done, ends[start:stop]) - done]
+        yield pa.RecordBatch.from_arrays(
+            [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(out, pa.int32()))], names=["doc_id", "ids"])
+        start = stop
+
+
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """SentencePiece ids of every whole text: ``doc_id, ids``, a row per input row.
 
     A null or empty text has no ids.  Repeated rows and rows without ``doc_id`` are encoded like others;
     other columns are ignored; an empty table gives an empty result.
 
-    The most common units, a fixed number, are held by every task; the ids of all others are joined to the
-    documents that contain them.  Units of over 64 characters, for which the fold would take long, are
+    Texts are cut into units once and kept, block by block, as numbers in the block's own list of units, in
+    files in the shared folder.  Only the lists are shuffled: each distinct unit is segmented, and its ids
+    return to the blocks that have it.  Units of over 64 characters, for which the fold would take long, are
     encoded by the sentencepiece library, which gives the same ids.
     """
     spark, pattern = docs.sparkSession, regex.compile(model.units)
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
-    find = lambda text: pattern.findall(" " + text.replace("▁", " ")) if text else []
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-
-        def flush():
-            out = pa.RecordBatch.from_pydict({"unit": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
-            seen.clear()
-            return out
-
-        for batch in chunks(batches, "text"):
-            for text in batch["text"].to_pylist():
-                seen.update(x for x in find(text) if len(x) <= LONGEST_UNIT)
-            if len(seen) > 500_000:
-                yield flush()
-        yield flush()
-
-    counts = written(rows.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n")), "units")
-    segmented = written(segment(counts.select("unit"), model), "segmented")
-    top = counts.orderBy(F.desc("n"), "unit").limit(COMMON_UNITS).select("unit").join(segmented, "unit").toArrow()
-    common = spark.sparkContext.broadcast(
-        {u: np.array(x, np.int32).tobytes() for u, x in zip(top["unit"].to_pylist(), top["ids"].to_pylist())})
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids with the units that are not common left open as -1, -2 and so on, packed; and those units."""
-        from sentencepiece import SentencePieceProcessor
-
-        library, codec, known = SentencePieceProcessor(model_proto=model.file), pa.Codec("zstd", 1), common.value
-        space = library.encode(" ")[0]  # the library adds a space of its own in front
-        for batch in chunks(batches, "text"):
-            packed, missing = [], []
+    folder = qualified(spark, work_dir(spark, "unit-numbers"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, blocks, held = TaskContext.get().partitionId(), 0, 0
+        number: defaultdict[str, int] = defaultdict()
+        number.default_factory = number.__len__
+        doc_ids, numbers = [], []
+        parts = chunks(batches, "text")
+        batch = next(parts, None)
+        while batch is not None:
             for text in batch["text"].to_pylist():
-                local: dict[str, bytes] = {}
-                names = []
-                units = find(text)
-                for unit in units:
-                    if unit not in known and unit not in local:
-                        if len(unit) > LONGEST_UNIT:
-                            ids = library.encode("\n" + unit)[2:]  # the added space and the line end go
-                        else:
-                            names.append(unit)
-                            ids = [-len(names)]
-                        local[unit] = np.array(ids, np.int32).tobytes()
-                ids = b"".join([known.get(u) or local[u] for u in units])
-                packed.append(len(ids).to_bytes(8, "little") + codec.compress(ids, asbytes=True))
-                missing.append(names)
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], pa.array(packed, pa.binary()), pa.array(missing, pa.list_(pa.string()))],
-                names=["row", "doc_id", "packed", "missing"])
+                units = pattern.findall(" " + text.replace("▁", " ")) if text else []
+                numbers.append(np.fromiter(map(number.__getitem__, units), np.int32, len(units)))
+                held += len(units)
+            doc_ids.append(batch["doc_id"])
+            batch = next(parts, None)
+            if held >= BLOCK_UNITS or batch is None:
+                ends = np.cumsum([0, *map(len, numbers)])
+                units = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(numbers)))
+                texts = pa.RecordBatch.from_arrays([pa.concat_arrays(doc_ids), units], names=["doc_id", "units"])
+                with new_file(folder, ".arrow") as (out, uri):
+                    with pa.ipc.new_stream(out, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                        writer.write_batch(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part << 32 | blocks]), pa.array([uri]), pa.array([list(number)], pa.list_(pa.string()))],
+                    names=["block", "file", "units"])
+                number.clear()
+                doc_ids, numbers, held, blocks = [], [], 0, blocks + 1
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
+        file, ids = None, []
+
+        def texts() -> Iterator[pa.RecordBatch]:
+            with open_file(file) as source:
+                yield from _expand(pa.ipc.open_stream(source).read_next_batch(), pa.concat_arrays(ids))
+
         for batch in batches:
-            out = []
-            for packed, found in zip(batch["packed"].to_pylist(), batch["found"].to_pylist()):
-                size = int.from_bytes(packed[:8], "little")
-                ids = np.frombuffer(codec.decompress(packed[8:], size, asbytes=True) if size else b"", np.int32)
-                if found:
-                    parts = {-x["i"] - 1: np.array(x["ids"], np.int32) for x in found}
-                    at = np.flatnonzero(ids < 0)
-                    cut = np.split(ids, np.sort(np.append(at, at + 1)))
-                    ids = np.concatenate([parts[int(x[0])] if len(x) == 1 and x[0] < 0 else x for x in cut])
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.list_(pa.int32()))], names=["doc_id", "ids"])
-
-    open_rows = rows.mapInArrow(partial, "row long, doc_id long, packed binary, missing array<string>")
-    found = (
-        open_rows.select("row", F.posexplode("missing").alias("i", "unit")).join(segmented, "unit")
-        .groupBy("row").agg(F.collect_set(F.struct("i", "ids")).alias("found"))
+            starts = np.flatnonzero(batch["i"].to_numpy() < 0)  # the row that names a block's file comes first
+            for start, stop in zip([0, *starts], [*starts, len(batch)]):
+                if start == stop:
+                    continue
+                if start in starts:
+                    if file:
+                        yield from texts()
+                    file, ids = batch["file"][int(start)].as_py(), [pa.array([], pa.list_(pa.int32()))]
+                    start += 1
+                if stop > start:
+                    ids.append(batch["ids"].slice(start, stop - start).cast(pa.list_(pa.int32())))
+        if file:
+            yield from texts()
+
+    blocks = written(rows.mapInArrow(cut, "block long, file string, units array<string>"), "unit-blocks")
+    units = written(blocks.select(F.explode("units").alias("unit")).distinct(), "units")
+    segmented = written(_segment_all(units, model), "segmented")
+    none = F.lit(None)
+    return (
+        blocks.select("block", F.posexplode("units").alias("i", "unit")).join(segmented, "unit")
+        .select("block", "i", none.cast("string").alias("file"), "ids")
+        .union(blocks.select("block", F.lit(-1), "file", none.cast("array<int>")))
+        .repartition("block").sortWithinPartitions("block", "i").select("i", "file", "ids")
+        .mapInArrow(complete, "doc_id long, ids array<int>")
     )
-    return open_rows.drop("missing").join(found, "row", "left").select("doc_id", "packed", "found").mapInArrow(
-        complete, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -17,7 +17,7 @@ def model_file():
 def test_ids_equal_the_library_and_texts_come_back(spark, sf_dir, monkeypatch):
     from sentencepiece import SentencePieceProcessor
 
-    monkeypatch.setattr(pieces, "COMMON_UNITS", 300)  # most units then take the join
+    monkeypatch.setattr(pieces, "BLOCK_UNITS", 300)  # texts then fall into several blocks
     texts = [None, "", " ", "a", "  two  spaces ", "line\n\n end \n", "tab\tand   é½ﬁ 中文😀", "x" * 700, "ab" * 90 + " .",
              "http://a.b/c?d=1&e#f", "Hello, World! it's 12,345.67", "<s> a </s> <0x41>", "aaaa" * 9 + "b", " " * 40 + "x", "word " * 20_000]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, "no id"), (3, "a")]
