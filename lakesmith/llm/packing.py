@@ -27,6 +27,7 @@ from lakesmith.llm.token_files import WordEncoder
 from lakesmith.llm.words import chunks
 
 Filling = dict[int, int]  # length -> pieces of that length
+MEMORY_WORDS = 500_000  # words that a worker process remembers from one batch of texts to the next
 
 
 class _Stock:
@@ -234,6 +235,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
         encoder, seen = _encoder(tokenizer_json), np.zeros(capacity + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in chunks(batches, "text"):
+            if len(encoder.memo) > MEMORY_WORDS:
+                encoder.memo.clear()
             counts, ids = encoder.encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
             pieces = -(-counts // capacity)
