@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _c(col) -> Column:
@@ -27,3 +28,18 @@ def strict_path(col, path: str) -> Column:
 def number_at(col, path: str, dtype: str = "double") -> Column:
     """Number at a path; a JSON string of digits counts as its number, other text gives null."""
     return strict_path(col, path).try_cast(dtype)
+
+
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def left_over(line, fitted, schema: StructType) -> Column:
+    """Values of a JSON record that ``fitted``, the record parsed with ``schema``, does not hold: name to text as landed.
+
+    These are values of another type than their field and fields that the schema lacks.  A line that is no record is
+    kept whole under ``_corrupt_record``.  Null if nothing is left over.
+    """
+    landed, record = F.from_json(_c(line), "map<string,string>"), _c(fitted)
+    held = F.array_compact(F.array(*(F.when(record[name].isNotNull(), F.lit(name)) for name in schema.names)))
+    rest = F.map_filter(landed, lambda name, value: value.isNotNull() & ~F.array_contains(held, name))
+    return F.when(~parses(line) | landed.isNull(), F.create_map(F.lit(CORRUPT_RECORD), _c(line))).when(F.size(rest) > 0, rest)

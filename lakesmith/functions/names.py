@@ -49,3 +49,31 @@ def fold_name():
         return plain.str.strip().str.casefold()
 
     return fold
+
+
+# The characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def matching_name():
+    """A vectorized function that gives names one spelling if they differ in accents, case or outer white space only.
+
+    Unlike ``fold_name`` it keeps compatibility forms apart ("\u00b2" is not "2") and takes off nonspacing marks of
+    every script.
+    """
+    import unicodedata
+
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    def spell(name: str | None) -> str | None:
+        if name is None:
+            return None
+        bare = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
+        return unicodedata.normalize("NFD", bare.casefold()).strip(WHITE_SPACE)
+
+    @pandas_udf("string")
+    def match(names: pd.Series) -> pd.Series:
+        return names.map(spell)
+
+    return match

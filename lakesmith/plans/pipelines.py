@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmith.functions import times
+from lakesmith.functions.json_paths import left_over
 from lakesmith.session import use_utc
 from lakesmith.sources import files
 from lakesmith.streaming import ingest, stateful, tracking
@@ -98,6 +99,22 @@ def json_landing(spark: SparkSession, landing: str, root: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{root}/raw").drop("batch_id")
 
 
+def drifting_landing(spark: SparkSession, landing: str, root: str) -> DataFrame:
+    """Ingest landed JSON files whose fields and types change over time, without losing a row or a value.
+
+    Fields that appear are added to the saved schema at the start of a run; rows ingested before have null there.
+    ``rescued`` holds, as landed, the values that do not fit: of another type, or of a field that appeared while
+    the run was reading.
+    """
+    use_utc(spark)
+    schema = ingest.grown_schema(spark, landing, f"{root}/schema.json")
+    lines = ingest.file_stream(spark, landing, StructType().add("value", "string"), "text", options=ingest.NESTED)
+    records = lines.where("trim(value) <> ''").withColumn("record", F.from_json("value", schema))
+    rows = records.select("record.*", left_over("value", "record", schema).alias("rescued"))
+    ingest.append_stream(rows, f"{root}/raw", f"{root}/checkpoint")
+    return spark.read.schema(rows.schema).parquet(f"{root}/raw")
+
+
 def rate_limited_hops(spark: SparkSession, landing: str, root: str, schema: StructType, columns: list[str]) -> tuple[DataFrame, int, int]:
     """Landing -> bronze -> silver, each hop admitting at most one file per micro-batch.
 

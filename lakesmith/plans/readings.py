@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakesmith.functions import times
-from lakesmith.functions.names import fold_name, normalize_name, register_normalize_name
+from lakesmith.functions.names import fold_name, matching_name, normalize_name, register_normalize_name
 from lakesmith.functions.temperatures import create_to_celsius
 from lakesmith.operators.dedup import duplicate_identities
 from lakesmith.operators.ranking import rank_within
@@ -220,6 +220,31 @@ def name_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def identified_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with its device id; if it has none, that of the only device with the name that it reports.
+
+    Names match without regard to accents, case and outer white space.  ``id_source`` is ``reported``, ``name`` or
+    ``none``.  Only distinct names are spelled and compared, and readings with an id take no part in the join.
+    """
+    readings = _readings(spark, tables_dir).select("device_id", "device_name", "timestamp", "source_file")
+    spell = matching_name()
+    devices = read_table(spark, tables_dir, "devices").where("device_id is not null").select("device_id", "device_name").distinct()
+    owners = devices.select("device_id", spell("device_name").alias("name")).where("name <> ''").groupBy("name").agg(
+        F.min("device_id").alias("owner"), F.max("device_id").alias("last")).where("owner = last")
+    unnamed = readings.where("device_id is null").drop("device_id")
+    reported = unnamed.where("device_name is not null").select("device_name").distinct()
+    found = reported.withColumn("name", spell("device_name")).join(owners, "name").select(F.col("device_name").alias("written"), "owner")
+    # Readings without a name skip the join, so that they do not meet in one task.
+    named = unnamed.where("device_name is not null").join(found, F.col("device_name") == F.col("written"), "left")
+    source = F.when(F.col("owner").isNotNull(), "name").otherwise("none")
+    rest = ["device_name", "timestamp", "source_file"]
+    return (
+        readings.where("device_id is not null").select("device_id", *rest, F.lit("reported").alias("id_source"))
+        .unionByName(named.select(F.col("owner").alias("device_id"), *rest, source.alias("id_source")))
+        .unionByName(unnamed.where("device_name is null").select(F.lit(None).cast("bigint").alias("device_id"), *rest, F.lit("none").alias("id_source")))
+    )
+
+
 LATE_AFTER_MINUTES = 60
 
 
@@ -365,3 +390,10 @@ CELSIUS_BY_COUNTRY_SQL = (
     "SELECT cn, count(*) AS readings, min(c), avg(c), max(c) FROM (SELECT cn, CASE scale WHEN 'Celsius' THEN temp::DOUBLE "
     "WHEN 'Fahrenheit' THEN (temp - 32) * 5 / 9 END AS c FROM device_readings) GROUP BY cn"
 )
+IDENTIFIED_BY_NAME_SQL = r"""
+WITH d AS (SELECT strip_accents(lower(regexp_replace(device_name, '^\s+|\s+$', '', 'g'))) AS name, min(device_id) AS id
+  FROM devices GROUP BY 1 HAVING count(DISTINCT device_id) = 1 AND name <> '')
+SELECT coalesce(r.device_id, d.id), r.device_name, r.timestamp, r.source_file,
+  CASE WHEN r.device_id IS NOT NULL THEN 'reported' WHEN d.id IS NOT NULL THEN 'name' ELSE 'none' END
+FROM device_readings r LEFT JOIN d ON strip_accents(lower(regexp_replace(r.device_name, '^\s+|\s+$', '', 'g'))) = d.name
+"""

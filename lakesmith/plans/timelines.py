@@ -1,11 +1,13 @@
 """Jobs that relate each row to what came before or after it: the firmware in force at a reading, the versions
-of a registered device, the time until a failed stream came back, and the growth of stream state."""
+of a registered device, the time until a failed stream came back, the growth of stream state, spells of alert and
+the executors that a pipeline held."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.functions.json_paths import strict_path
 from lakesmith.operators.ordered import carry_forward
 from lakesmith.plans.oplogs import complete_object, first_line
 from lakesmith.session import use_utc
@@ -132,6 +134,51 @@ def readings_state_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def device_alert_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken spell of red readings per device: start, last red reading, end and peak CO2.
+
+    Readings of one device and time form one moment, red if any of them is.  Red moments that are followed by the
+    same moment without red belong to one spell; a spell that none follows is still open.
+    """
+    use_utc(spark)
+    readings = read_table(spark, tables_dir, "device_readings").where("device_id is not null and timestamp is not null")
+    moments = readings.groupBy("device_id", "timestamp").agg(
+        F.coalesce(F.bool_or(F.col("lcd") == "red"), F.lit(False)).alias("red"), F.max("c02_level").alias("co2"),
+    ).withColumn("back", -F.col("timestamp"))
+    ended = F.when(~F.col("red"), F.col("timestamp"))
+    return carry_forward(moments, ["device_id"], ["back"], {"ended": ended}).where("red").groupBy("device_id", "ended").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("red_moments"), F.max("co2").alias("peak_co2"),
+    ).select(
+        "device_id", F.timestamp_millis("first").alias("started_at"), F.timestamp_millis("last").alias("last_red_at"),
+        F.timestamp_millis("ended").alias("ended_at"), "red_moments", "peak_co2",
+    )
+
+
+def flow_executor_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executor hours of every declared pipeline per UTC day, from the autoscale events of its updates.
+
+    A reported number of executors holds until the update reports the next one, the last until the update's last
+    event; of several at one time the greatest counts.  Stored repeats of an event therefore change nothing.
+    """
+    use_utc(spark)
+    update = ["pipeline_id", "update_id"]
+    reported = strict_path("details", "$.autoscale.current_num_executors")
+    events = read_table(spark, tables_dir, "flow_events").select(
+        "origin.pipeline_id", "origin.update_id", "timestamp",
+        F.when((F.col("event_type") == "autoscale") & reported.rlike("^[0-9]+$"), reported.try_cast("bigint")).alias("executors"),
+    ).where("pipeline_id is not null and update_id is not null and timestamp is not null")
+    counts = events.where("executors is not null").groupBy(*update, "timestamp").agg(F.max("executors").alias("executors"))
+    counts = carry_forward(counts.withColumn("back", -F.unix_micros("timestamp")), update, ["back"], {"next": F.col("timestamp")}, "previous")
+    ends = events.groupBy(*update).agg(F.max("timestamp").alias("end"))
+    held = counts.join(ends, update).withColumn("until", F.coalesce("next", "end")).where("until > timestamp")
+    days = held.withColumn("usage_date", F.explode(F.expr("sequence(date(timestamp), date(until - interval 1 microsecond))")))
+    hours = F.expr("(unix_micros(least(until, timestamp(usage_date + 1))) - unix_micros(greatest(timestamp, timestamp(usage_date)))) / 3.6e9D")
+    return days.groupBy("pipeline_id", "usage_date").agg(
+        F.sum(F.col("executors") * hours).alias("executor_hours"), F.max("executors").alias("peak_executors"),
+        F.count_distinct("update_id").alias("updates"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 READINGS_BY_FIRMWARE_SQL = """
 WITH u AS (
@@ -177,3 +224,24 @@ o AS (
 ), b AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY id, batch ORDER BY ts DESC, n DESC NULLS LAST, bytes DESC NULLS LAST) = 1)
 SELECT id, batch, ts, n, bytes, parts, n / nullif(parts, 0), n - lag(n) OVER (PARTITION BY id ORDER BY batch) FROM b
 """
+DEVICE_ALERT_SPELLS_SQL = """
+WITH m AS (
+  SELECT device_id, timestamp AS t, coalesce(bool_or(lcd = 'red'), false) AS red, max(c02_level) AS co2
+  FROM device_readings WHERE device_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2
+), g AS (SELECT *, count(*) FILTER (NOT red) OVER (PARTITION BY device_id ORDER BY t) AS calm FROM m),
+s AS (SELECT device_id, calm, min(t) AS a, max(t) AS b, count(*) AS n, max(co2) AS co2 FROM g WHERE red GROUP BY 1, 2)
+SELECT s.device_id, make_timestamptz(a * 1000), make_timestamptz(b * 1000), make_timestamptz(g.t * 1000), n, s.co2
+FROM s LEFT JOIN g ON g.device_id = s.device_id AND g.calm = s.calm + 1 AND NOT g.red
+"""
+FLOW_EXECUTOR_HOURS_SQL = """
+WITH e AS (
+  SELECT origin.pipeline_id AS p, origin.update_id AS u, timestamp AS t,
+    CASE WHEN event_type = 'autoscale' AND json_valid(details) THEN details->>'$.autoscale.current_num_executors' END AS n
+  FROM flow_events WHERE origin.pipeline_id IS NOT NULL AND origin.update_id IS NOT NULL
+), c AS (SELECT p, u, t, max(n::BIGINT) AS n FROM e WHERE regexp_full_match(n, '[0-9]+') GROUP BY 1, 2, 3),
+h AS (
+  SELECT p, u, n, t, coalesce(lead(t) OVER (PARTITION BY p, u ORDER BY t), (SELECT max(t) FROM e WHERE e.p = c.p AND e.u = c.u)) AS until FROM c
+), d AS (SELECT *, unnest(generate_series(date_trunc('day', t), until, INTERVAL 1 DAY)) AS day FROM h)
+SELECT p, day::DATE, sum(n * (epoch_us(least(until, day + INTERVAL 1 DAY)) - epoch_us(greatest(t, day))) / 3.6e9), max(n), count(DISTINCT u)
+FROM d WHERE least(until, day + INTERVAL 1 DAY) > greatest(t, day) GROUP BY 1, 2
+"""

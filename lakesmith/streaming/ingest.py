@@ -7,6 +7,7 @@ time order; ``max_files`` / ``max_bytes`` cap each micro-batch (admission contro
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable, Mapping
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakesmith.functions.json_paths import CORRUPT_RECORD
 from lakesmith.sources import files
 from lakesmith.streaming.runs import run_to_end, with_trigger
 
@@ -142,3 +144,24 @@ def saved_schema(spark: SparkSession, landing_dir: str, schema_path: str, fmt: s
     schema = spark.read.format(fmt).options(**(options or {})).load(landing_dir).schema
     files.write_text(spark, schema_path, schema.json())
     return schema
+
+
+def grown_schema(spark: SparkSession, landing_dir: str, schema_path: str) -> StructType:
+    """The schema of landed JSON files, saved at ``schema_path``, with the fields that newer files add to it.
+
+    Only files modified since the last call are read for it.  Fields that are known keep their type.
+    """
+    text = files.read_text(spark, schema_path)
+    saved = json.loads(text) if text else {"modified_ms": -1, "schema": StructType().jsonValue()}
+    schema = StructType.fromJson(saved["schema"])
+    newest = max((f.modified_ms for f in files.data_files(spark, landing_dir)), default=-1)
+    if newest > saved["modified_ms"]:
+        reader = spark.read.options(**NESTED)
+        if text:
+            since = dt.datetime.fromtimestamp(saved["modified_ms"] // 1000, dt.timezone.utc)
+            reader = reader.option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
+        for field in reader.json(landing_dir).schema:
+            if field.name not in schema.names and field.name != CORRUPT_RECORD:
+                schema.add(field)
+        files.write_text(spark, schema_path, json.dumps({"modified_ms": newest, "schema": schema.jsonValue()}))
+    return schema

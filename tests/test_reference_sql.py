@@ -24,6 +24,7 @@ CASES = [
     (readings.left_devices, readings.LEFT_DEVICES_SQL),
     (readings.name_normalized, readings.NAME_NORMALIZED_SQL),
     (readings.celsius_by_country, readings.CELSIUS_BY_COUNTRY_SQL),
+    (readings.identified_by_name, readings.IDENTIFIED_BY_NAME_SQL),
     (readings.arrival_delay, readings.ARRIVAL_DELAY_SQL),
     (readings.devices_last_seen, readings.DEVICES_LAST_SEEN_SQL),
     (registry.device_upsert, registry.DEVICE_UPSERT_SQL),

@@ -14,6 +14,8 @@ CASES = [
     (timelines.registry_history, timelines.REGISTRY_HISTORY_SQL),
     (timelines.stream_outages, timelines.STREAM_OUTAGES_SQL),
     (timelines.readings_state_growth, timelines.READINGS_STATE_GROWTH_SQL),
+    (timelines.device_alert_spells, timelines.DEVICE_ALERT_SPELLS_SQL),
+    (timelines.flow_executor_hours, timelines.FLOW_EXECUTOR_HOURS_SQL),
 ]
 
 
