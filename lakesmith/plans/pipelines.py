@@ -104,7 +104,7 @@ def drifting_landing(spark: SparkSession, landing: str, root: str) -> DataFrame:
 
     Fields that appear are added to the saved schema at the start of a run; rows ingested before have null there.
     ``rescued`` holds, as landed, the values that do not fit: of another type, or of a field that appeared while
-    the run was reading.
+    the run was reading.  As in every file stream, a file that lands over a week older than the newest is passed over.
     """
     use_utc(spark)
     schema = ingest.grown_schema(spark, landing, f"{root}/schema.json")

@@ -28,7 +28,7 @@ def test_fields_appear_and_types_change(spark, scratch):
             (None, None, None, '{"id": "four", "level": "7.5"}'), (None, None, None, json.dumps({"_corrupt_record": '{"id": 5, "lev'})),
         }
     # A file that is older than those known, with a field that no schema has.
-    land(landing, "c.json", 1_600_000_000, [{"id": 6, "unseen": [1, 2]}])
+    land(landing, "c.json", 1_699_999_000, [{"id": 6, "unseen": [1, 2]}])
     late = drifting_landing(spark, landing, root).where("id = 6").first()
     assert late.rescued == {"unseen": "[1,2]"}
 
