@@ -171,6 +171,31 @@ def _expand(texts: pa.RecordBatch, ids: pa.Array) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
+UNIT_IDS = pa.schema({"unit": pa.string(), "ids": pa.list_(pa.int32())})
+
+
+def _one_file(segmented: DataFrame, folder: str) -> str | None:
+    """Write a table of units and ids, of bounded size, to one file for all tasks; none for an empty table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with new_file(folder, ".arrow") as (out, uri):
+            with pa.ipc.new_stream(out, UNIT_IDS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                for batch in batches:
+                    writer.write_table(pa.Table.from_batches([batch]).cast(UNIT_IDS))
+        yield pa.RecordBatch.from_pydict({"file": [uri]})
+
+    files = segmented.coalesce(1).mapInArrow(run, "file string").collect()
+    return files[0].file if files else None
+
+
+def _read_units(uri: str | None) -> dict[str, pa.Array]:
+    if uri is None:
+        return {field.name: pa.array([], field.type) for field in UNIT_IDS}
+    with open_file(uri) as source:
+        table = pa.ipc.open_stream(source).read_all()
+    return {name: pa.concat_arrays([pa.array([], table[name].type), *table[name].chunks]) for name in UNIT_IDS.names}
+
+
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """SentencePiece ids of every whole text: ``doc_id, ids``, a row per input row.
 
@@ -178,9 +203,11 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     other columns are ignored; an empty table gives an empty result.
 
     Texts are cut into units once and kept, block by block, as numbers in the block's own list of units, in
-    files in the shared folder.  Only the lists are shuffled: each distinct unit is segmented, and its ids
-    return to the blocks that have it.  Units of over 64 characters, for which the fold would take long, are
-    encoded by the sentencepiece library, which gives the same ids.
+    files in the shared folder.  Each distinct unit is segmented once.  The units found in a quarter of all blocks
+    or more are kept in one file that every task reads: they are at most four times as many as a block has on
+    average.  Only the other units are shuffled, for their ids to return to the blocks that have them.  Units of
+    over 64 characters, for which the fold would take long, are encoded by the sentencepiece library, which gives
+    the same ids.
     """
     spark, pattern = docs.sparkSession, regex.compile(model.units)
     folder = qualified(spark, work_dir(spark, "unit-numbers"))
@@ -213,36 +240,60 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
                 number.clear()
                 doc_ids, numbers, held, blocks = [], [], 0, blocks + 1
 
+    blocks = written(rows.mapInArrow(cut, "block long, file string, units array<string>"), "unit-blocks")
+    units = written(blocks.select(F.explode("units").alias("unit")).groupBy("unit").count(), "units")
+    frequent = 4 * F.col("count") >= blocks.count()
+    common = _one_file(written(_segment_all(units.where(frequent).select("unit"), model), "common-units"), folder)
+    rare = written(_segment_all(units.where(~frequent).select("unit"), model), "rare-units")
+
+    def places(batch: pa.RecordBatch, known: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """The units of each block and their places among the common ones, -1 for rare units."""
+        for i in range(len(batch)):
+            own = batch["units"].slice(i, 1).flatten()
+            yield own, pc.fill_null(pc.index_in(own, value_set=known), -1).to_numpy(zero_copy_only=False)
+
+    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _read_units(common)["unit"]
+        for batch in batches:
+            at = pa.array([p for _, p in places(batch, known)], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["block"], pa.array(np.full(len(batch), -1, np.int32)), batch["file"], at], names=["block", "i", "file", "ids"])
+
+    def rare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _read_units(common)["unit"]
+        for batch in batches:
+            for block, (own, at) in zip(batch["block"].to_pylist(), places(batch, known)):
+                i = np.flatnonzero(at < 0).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(i), block)), pa.array(i), own.take(pa.array(i))], names=["block", "i", "unit"])
+
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, ids = None, []
+        known, file, at, ids = _read_units(common)["ids"], None, None, []
 
         def texts() -> Iterator[pa.RecordBatch]:
+            every = pa.concat_arrays([known, *ids])
+            order = np.where(at < 0, len(known) - 1 + np.cumsum(at < 0), at)
             with open_file(file) as source:
-                yield from _expand(pa.ipc.open_stream(source).read_next_batch(), pa.concat_arrays(ids))
+                yield from _expand(pa.ipc.open_stream(source).read_next_batch(), every.take(pa.array(order)))
 
         for batch in batches:
-            starts = np.flatnonzero(batch["i"].to_numpy() < 0)  # the row that names a block's file comes first
+            lists = batch["ids"].cast(known.type)
+            starts = np.flatnonzero(batch["i"].to_numpy() < 0)  # a block's header comes before its rare units
             for start, stop in zip([0, *starts], [*starts, len(batch)]):
                 if start == stop:
                     continue
                 if start in starts:
                     if file:
                         yield from texts()
-                    file, ids = batch["file"][int(start)].as_py(), [pa.array([], pa.list_(pa.int32()))]
+                    file, at, ids = batch["file"][int(start)].as_py(), lists.slice(start, 1).flatten().to_numpy(), []
                     start += 1
-                if stop > start:
-                    ids.append(batch["ids"].slice(start, stop - start).cast(pa.list_(pa.int32())))
+                ids.append(lists.slice(start, stop - start))
         if file:
             yield from texts()
 
-    blocks = written(rows.mapInArrow(cut, "block long, file string, units array<string>"), "unit-blocks")
-    units = written(blocks.select(F.explode("units").alias("unit")).distinct(), "units")
-    segmented = written(_segment_all(units, model), "segmented")
-    none = F.lit(None)
+    found = blocks.mapInArrow(rare_units, "block long, i int, unit string").join(rare, "unit")
     return (
-        blocks.select("block", F.posexplode("units").alias("i", "unit")).join(segmented, "unit")
-        .select("block", "i", none.cast("string").alias("file"), "ids")
-        .union(blocks.select("block", F.lit(-1), "file", none.cast("array<int>")))
+        found.select("block", "i", F.lit(None).cast("string").alias("file"), "ids")
+        .union(blocks.mapInArrow(headers, "block long, i int, file string, ids array<int>"))
         .repartition("block").sortWithinPartitions("block", "i").select("i", "file", "ids")
         .mapInArrow(complete, "doc_id long, ids array<int>")
     )
