@@ -127,6 +127,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000, seed: i
 
     ``labels`` has ``doc_id`` and ``good`` (1 or 0).  At most ``sample_rows`` labelled documents and half as
     many unlabelled ones, drawn by a hash of their id, are used; this is the only bound in the classifier.
+    Without documents of both kinds, as in empty tables, there is nothing to learn: the model then gives every
+    document 0.5, which keeps it.
     """
     draw = F.xxhash64("doc_id", F.lit(seed))
     labelled = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
@@ -145,7 +147,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 16_000, seed: i
     table = chosen.mapInArrow(run, "doc_id long, good int, words array<int>, metadata array<int>").toArrow().sort_by("doc_id")
     good = pc.fill_null(table["good"], -1).to_numpy()
     if not {0, 1} <= set(good.tolist()):
-        raise ValueError("training needs labelled documents of both kinds")
+        return Model(np.zeros(FEATURES + 1, np.float32), np.zeros(FEATURES + 1, np.float32), np.zeros(3))
     views = [[x.values.to_numpy() for x in table[c]] for c in ("words", "metadata")]
     known, unknown = np.flatnonzero(good >= 0), np.flatnonzero(good < 0)
     order = np.random.default_rng(seed).permutation(known)

@@ -27,5 +27,6 @@ def test_odd_rows(spark, sf_dir):
     got = score_documents(odd, model).collect()
     assert len(got) == 5 and all(0 <= r.good_score <= 1 for r in got)
     assert score_documents(odd.limit(0), model).count() == 0
-    with pytest.raises(ValueError, match="both kinds"):
-        train(docs, spark.createDataFrame([(1, 1)], "doc_id long, good int"))
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, good int")
+    for some, known in ((docs, labels), (docs, labels.limit(0)), (docs.limit(0), labels)):  # nothing to learn from
+        assert {(r.good_score, r.kept) for r in score_documents(odd, train(some, known)).collect()} == {(0.5, True)}
