@@ -9,7 +9,7 @@ them into the segmentation that the model defines: for unigram models the path w
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,7 @@ UNITS = (r" *\p{L}+| *[^\p{L} \n]+|\n| +", r" *[^ \n]+|\n| +")
 BLOCK_UNITS = 1 << 23  # units of a block of texts: some 30 MB of text
 EXPANDED_UNITS = 1 << 20  # units whose ids are put in place at a time
 LONGEST_UNIT = 64
+SAMPLED_BLOCKS = 8  # blocks that tell which units are common
 UNITS_PER_TASK = 1 << 14  # their edges are sorted in memory: some 50 MB
 
 
@@ -196,16 +197,34 @@ def _read_units(uri: str | None) -> dict[str, pa.Array]:
     return {name: pa.concat_arrays([pa.array([], table[name].type), *table[name].chunks]) for name in UNIT_IDS.names}
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
+def _write_texts(out, doc_ids: pa.Array, numbers: list[np.ndarray]) -> None:
+    """Write texts as unit numbers; their upper halves, mostly 0, are kept apart and so take little space."""
+    ends, flat = pa.array(np.cumsum([0, *map(len, numbers)]), pa.int32()), np.concatenate(numbers)
+    halves = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.uint16))) for x in (flat & 0xFFFF, flat >> 16)]
+    texts = pa.RecordBatch.from_arrays([doc_ids, *halves], names=["doc_id", "low", "high"])
+    with pa.ipc.new_stream(out, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(texts)
+
+
+def _read_texts(source) -> pa.RecordBatch:
+    texts = pa.ipc.open_stream(source).read_next_batch()
+    low, high = (texts[c].flatten().to_numpy().astype(np.int32) for c in ("low", "high"))
+    return pa.RecordBatch.from_arrays(
+        [texts["doc_id"], pa.ListArray.from_arrays(texts["low"].offsets, pa.array(high << 16 | low))], names=["doc_id", "units"])
+
+
+def encode(docs: DataFrame, model: PieceModel, with_text: bool = False) -> DataFrame:
     """SentencePiece ids of every whole text: ``doc_id, ids``, a row per input row.
 
+    ``with_text`` adds what ``decode`` makes of the ids, worked out in the same tasks.
+
     A null or empty text has no ids.  Repeated rows and rows without ``doc_id`` are encoded like others;
     other columns are ignored; an empty table gives an empty result.
 
     Texts are cut into units once and kept, block by block, as numbers in the block's own list of units, in
-    files in the shared folder.  Each distinct unit is segmented once.  The units found in a quarter of all blocks
-    or more are kept in one file that every task reads: they are at most four times as many as a block has on
-    average.  Only the other units are shuffled, for their ids to return to the blocks that have them.  Units of
+    files in the shared folder.  Each distinct unit is segmented once.  Those found in a quarter or more of eight
+    sampled blocks are kept in one file that every task reads: they are at most four times as many as a block has
+    on average.  Only the other units are shuffled, for their ids to return to the blocks that have them.  Units of
     over 64 characters, for which the fold would take long, are encoded by the sentencepiece library, which gives
     the same ids.
     """
@@ -228,23 +247,19 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
             doc_ids.append(batch["doc_id"])
             batch = next(parts, None)
             if held >= BLOCK_UNITS or batch is None:
-                ends = np.cumsum([0, *map(len, numbers)])
-                units = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(numbers)))
-                texts = pa.RecordBatch.from_arrays([pa.concat_arrays(doc_ids), units], names=["doc_id", "units"])
                 with new_file(folder, ".arrow") as (out, uri):
-                    with pa.ipc.new_stream(out, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                        writer.write_batch(texts)
+                    _write_texts(out, pa.concat_arrays(doc_ids), numbers)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part << 32 | blocks]), pa.array([uri]), pa.array([list(number)], pa.list_(pa.string()))],
                     names=["block", "file", "units"])
                 number.clear()
                 doc_ids, numbers, held, blocks = [], [], 0, blocks + 1
 
-    blocks = written(rows.mapInArrow(cut, "block long, file string, units array<string>"), "unit-blocks")
-    units = written(blocks.select(F.explode("units").alias("unit")).groupBy("unit").count(), "units")
-    frequent = 4 * F.col("count") >= blocks.count()
-    common = _one_file(written(_segment_all(units.where(frequent).select("unit"), model), "common-units"), folder)
-    rare = written(_segment_all(units.where(~frequent).select("unit"), model), "rare-units")
+    blocks = written(rows.mapInArrow(cut, "block long, file string, units array<string>"), "unit-blocks", "zstd")
+    sample = [r.block for r in blocks.select("block").orderBy(F.xxhash64("block"), "block").limit(SAMPLED_BLOCKS).collect()]
+    seen = blocks.where(F.col("block").isin(sample)).select(F.explode("units").alias("unit")).groupBy("unit").count()
+    frequent = written(seen.where(4 * F.col("count") >= len(sample)).select("unit"), "frequent-units", "zstd")
+    common = _one_file(written(_segment_all(frequent, model), "common-units", "zstd"), folder)
 
     def places(batch: pa.RecordBatch, known: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """The units of each block and their places among the common ones, -1 for rare units."""
@@ -273,7 +288,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
             every = pa.concat_arrays([known, *ids])
             order = np.where(at < 0, len(known) - 1 + np.cumsum(at < 0), at)
             with open_file(file) as source:
-                yield from _expand(pa.ipc.open_stream(source).read_next_batch(), every.take(pa.array(order)))
+                yield from _expand(_read_texts(source), every.take(pa.array(order)))
 
         for batch in batches:
             lists = batch["ids"].cast(known.type)
@@ -290,17 +305,21 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         if file:
             yield from texts()
 
-    found = blocks.mapInArrow(rare_units, "block long, i int, unit string").join(rare, "unit")
-    return (
-        found.select("block", "i", F.lit(None).cast("string").alias("file"), "ids")
+    others = blocks.mapInArrow(rare_units, "block long, i int, unit string")
+    rare = written(_segment_all(written(others.select("unit").distinct(), "units", "zstd"), model), "rare-units", "zstd")
+    joined = (
+        others.join(rare, "unit").select("block", "i", F.lit(None).cast("string").alias("file"), "ids")
         .union(blocks.mapInArrow(headers, "block long, i int, file string, ids array<int>"))
         .repartition("block").sortWithinPartitions("block", "i").select("i", "file", "ids")
-        .mapInArrow(complete, "doc_id long, ids array<int>")
     )
+    if not with_text:
+        return joined.mapInArrow(complete, "doc_id long, ids array<int>")
+    add_text = _decoder(model)
+    return joined.mapInArrow(lambda batches: add_text(complete(batches)), "doc_id long, ids array<int>, text string")
 
 
-def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``text``, the text that ``ids`` stand for; a null array gives null, a null in an array no text."""
+def _decoder(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that adds to batches of ``doc_id, ids`` the texts that the ids stand for."""
     table = [b""] * (1 + max(i for _, _, i in model.pieces))
     for piece, _, i in model.pieces:
         table[i] = piece.encode()
@@ -325,4 +344,9 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], text_of(part["ids"])], names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return run
+
+
+def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``text``, the text that ``ids`` stand for; a null array gives null, a null in an array no text."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(model), "doc_id long, ids array<int>, text string")

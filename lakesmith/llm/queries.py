@@ -14,7 +14,7 @@ from lakesmith.llm.mixture import count_words, mix_sources
 from lakesmith.llm.near_documents import near_documents
 from lakesmith.llm.near_vectors import near_vectors
 from lakesmith.llm.packing import cut_pieces, place_pieces
-from lakesmith.llm.pieces import PieceModel, decode, encode
+from lakesmith.llm.pieces import PieceModel, encode
 from lakesmith.llm.shards import assign_shards, write_shards
 from lakesmith.llm.tables import written
 from lakesmith.llm.token_files import read_token_files, write_token_files
@@ -106,8 +106,7 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 
 def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them."""
-    model = piece_model()
-    return decode(encode(read_table(spark, tables_dir, "documents"), model), model)
+    return encode(read_table(spark, tables_dir, "documents"), piece_model(), with_text=True)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lakesmith.session import work_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     This cuts the lineage: what follows survives lost executors without computing ``df`` again.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,6 +29,7 @@ def test_ids_equal_the_library_and_texts_come_back(spark, sf_dir, monkeypatch):
     key = lambda r: (r[0] is not None, r[0] or 0)
     want = sorted(((i, library.encode(t or ""), t or "") for i, t in rows), key=key)
     assert sorted(((r.doc_id, r.ids, r.text) for r in got), key=key) == want
+    assert sorted(((r.doc_id, r.ids, r.text) for r in encode(docs, model, with_text=True).collect()), key=key) == want
     assert encode(docs.limit(0), model).count() == 0
     letter = library.encode("a")[0]
     odd = spark.createDataFrame([(1, None), (2, []), (3, [letter, model.bytes_from + 0xE4])], "doc_id long, ids array<int>")
