@@ -14,7 +14,7 @@ from lakesmith.llm import queries
 from lakesmith.llm.classifier import keep_good_documents
 from lakesmith.llm.line_dedup import remove_repeated_lines
 from lakesmith.llm.near_documents import near_documents
-from lakesmith.llm.pieces import decode, encode
+from lakesmith.llm.pieces import encode
 from lakesmith.llm.tables import written
 from lakesmith.sources.tables import read_table
 
@@ -48,8 +48,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def to_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode every text as SentencePiece ids, beside the text decoded from them."""
-    model = queries.piece_model()
-    return decode(encode(docs, model), model)
+    return encode(docs, queries.piece_model(), with_text=True)
 
 
 STAGES = [
