@@ -1,6 +1,7 @@
 """Change-feed streams and keyed merges driven by micro-batches.
 
-The change table is append-only Parquet partitioned by ``_commit_version``; a version is one folder.
+The change table is append-only Parquet.  It may be partitioned by ``_commit_version``, but a folder per version
+makes a file or more of every commit, and a stream's time grows with its files: small commits better share files.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from lakesmith.streaming.ingest import append_stream, foreach_batch_stream
 
 def change_stream(spark: SparkSession, feed_dir: str, schema: StructType, starting_version: int | None = None,
                   max_files: int | None = None) -> DataFrame:
-    """Change rows as a stream, from ``starting_version`` on (partition folders below it are pruned)."""
+    """Change rows as a stream, from ``starting_version`` on (of a table partitioned by version, folders below it are pruned)."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
