@@ -94,6 +94,11 @@ def write_rebalanced(
             spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", prev)
 
 
+def files_for(total_bytes: int, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
+    """Files that hold so many bytes with none above the target size, at least one."""
+    return max(1, -(-total_bytes // target_file_bytes))
+
+
 def compact(
     spark: SparkSession,
     source: str,
@@ -103,8 +108,8 @@ def compact(
 ) -> None:
     """Rewrite a table fragmented into small files as fewer large ones at a new location.
 
-    Readers of ``source`` are undisturbed.  The rows are dealt evenly over as many files as reach the
-    target size, at least one.  For a partitioned table the rewrite goes through the rebalancing shuffle,
+    Readers of ``source`` are undisturbed.  The rows are read in parallel and
+    dealt evenly over as few files as stay within the target size.  For a partitioned table the rewrite goes through the rebalancing shuffle,
     so a partition value holding a large share of the rows is written by several tasks.
     """
     total_bytes = sum(f.size for f in files.data_files(spark, source))
@@ -112,9 +117,7 @@ def compact(
     if partition_cols:
         write_rebalanced(df, target, partition_cols, target_file_bytes)
         return
-    n = max(1, total_bytes // target_file_bytes)
-    out = df.repartition(n) if n > 1 else df.coalesce(1)
-    out.write.mode("errorifexists").parquet(target)
+    df.repartition(files_for(total_bytes, target_file_bytes)).write.mode("errorifexists").parquet(target)
 
 
 class AutoCompactingTable:
@@ -154,9 +157,8 @@ class AutoCompactingTable:
     def _compact_partition(self, part: str, old: list[files.FileInfo]) -> None:
         part_dir = f"{self.path}/{part}"
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:8]}"
-        n = max(1, sum(f.size for f in old) // self.target_file_bytes)
         rows = self.spark.read.parquet(*[f.path for f in old])
-        (rows.repartition(n) if n > 1 else rows.coalesce(1)).write.parquet(staging)
+        rows.repartition(files_for(sum(f.size for f in old), self.target_file_bytes)).write.parquet(staging)
         new = files.data_files(self.spark, staging)
         # Move the compacted file in before removing the files it replaces: a crash in between can
         # leave rows twice (visible, repairable) but never loses them.  There is no transaction log.
@@ -199,8 +201,7 @@ class LoadedTable:
         """Rewrite what has been loaded so far in files of the target size.  Streams must have taken it."""
         old, new = self._parts, self._next("compacted")
         size = sum(f.size for path in old for f in files.data_files(self.spark, path))
-        rows, n = self.spark.read.parquet(*old), max(1, size // DEFAULT_TARGET_FILE_BYTES)
-        (rows.repartition(n) if n > 1 else rows.coalesce(1)).write.parquet(new)
+        self.spark.read.parquet(*old).repartition(files_for(size)).write.parquet(new)
         self._parts = [new]
         for path in old:
             files.delete(self.spark, path)

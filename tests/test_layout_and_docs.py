@@ -207,3 +207,7 @@ def test_books_per_genre_counts_every_book(spark, odd_dir):
     for r in catalog_xml.books_from_xml(spark, odd_dir).collect():
         want[r.genre] = want.get(r.genre, 0) + 1
     assert counts == want and sum(counts.values()) > 0
+
+
+def test_no_compacted_file_holds_more_than_the_target_size():
+    assert [layout.files_for(n, 100) for n in (0, 1, 100, 101, 199, 201)] == [1, 1, 1, 2, 2, 3]
