@@ -250,3 +250,10 @@ def test_latest_per_key_table_replay_is_harmless(spark, scratch):
         t.merge_batch(b0, i)
     assert sorted(x for x in os.listdir(f"{scratch}/t") if "=" in x) == ["snapshot=2", "snapshot=3"]
     assert collect(t.read(), "k", "ts", "tag") == [(1, 5, "a"), (2, 9, "new")]
+
+
+def test_the_number_of_batches_does_not_grow_with_the_files(spark, scratch):
+    for i in range(9):
+        land(f"{scratch}/landing", f"{i}.parquet", [(i % 2, i, "t")], 1_000_000 + i)
+    assert ingest.files_per_batch(spark, f"{scratch}/landing", least=2, batches=3) == 3
+    assert ingest.files_per_batch(spark, f"{scratch}/landing", least=2, batches=9) == 2
