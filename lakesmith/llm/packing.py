@@ -236,7 +236,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
         part = TaskContext.get().partitionId()
         for batch in chunks(batches, "text"):
             if len(encoder.memo) > MEMORY_WORDS:
-                encoder.memo.clear()
+                encoder.forget()
             counts, ids = encoder.encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
             pieces = -(-counts // capacity)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,22 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.memo: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all words seen so far."""
+        self.memo: dict[str, int] = {}  # numbers the words; sizes, starts and ids hold what they encode to
+        self.sizes, self.starts, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        sizes, ids = [self.sizes], [self.ids]
+        for i in range(0, len(words), 10_000):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[i : i + 10_000], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        self.memo.update(zip(words, range(len(self.memo), len(self.memo) + len(words))))
+        self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids per text, and all ids in order."""
@@ -82,22 +98,17 @@ class WordEncoder:
             pc.fill_null(texts, ""), r"(\p{L})([.,;:!?]+)([\x20\x09-\x0D]|$)", r"\1 \2\3")
         lists = pc.ascii_split_whitespace(texts)
         coded = pc.list_flatten(lists).dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in words if w not in self.memo]
         if len(self.memo) + len(new) > MEMO_WORDS:
-            self.memo.clear()
+            self.forget()
             new = words
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.memo[w] = np.array(e.ids, np.uint32)
-        per_word = [self.memo[w] for w in words]
-        sizes = np.array([len(x) for x in per_word], np.int64)
-        flat, starts = np.concatenate([*per_word, np.empty(0, np.uint32)]), np.cumsum(sizes) - sizes
-        use = coded.indices.to_numpy()
-        count = sizes[use] if len(use) else np.empty(0, np.int64)
+        if new:
+            self._learn(new)
+        use = np.fromiter(map(self.memo.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+        count = self.sizes[use]
         before = np.cumsum(count) - count
-        ids = flat[np.arange(count.sum()) + np.repeat(starts[use] - before, count)] if len(use) else flat[:0]
+        ids = self.ids[np.arange(count.sum()) + np.repeat(self.starts[use] - before, count)]
         parent = pc.list_parent_indices(lists).to_numpy()
         return np.bincount(parent, weights=count, minlength=len(texts)).astype(np.int64), ids
 

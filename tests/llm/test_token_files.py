@@ -2,9 +2,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakesmith.llm.token_files import pack, read_token_files, unpack, write_token_files
+from lakesmith.llm.token_files import WordEncoder, pack, read_token_files, unpack, write_token_files
 
 
 def tokenizer_file():
@@ -40,3 +41,16 @@ def test_files_hold_what_the_tokenizer_gives(spark):
     assert [r.doc_id for r in got] == sorted((r.doc_id for r in got), key=lambda x: -1 if x is None else x)
     assert [r.start for r in got] == [0, *np.cumsum([len(x) for x in ids])[:-1].tolist()]
     assert read_token_files(write_token_files(docs.limit(0), tokenizer_file(), 2)).count() == 0
+
+
+def test_an_encoder_that_forgets_its_words_gives_the_same_ids():
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    texts = pa.array(["one two, one", None, "two three"])
+    first = encoder.encode(texts)
+    encoder.encode(pa.array(["other words"]))
+    again = encoder.encode(texts)
+    encoder.forget()
+    for got in (again, encoder.encode(texts)):
+        assert all(np.array_equal(x, y) for x, y in zip(first, got))
+    assert first[0].tolist() == [4, 0, 2]
