@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.session import settings
 from lakesmith.sources import files
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -99,6 +100,17 @@ def files_for(total_bytes: int, target_file_bytes: int = DEFAULT_TARGET_FILE_BYT
     return max(1, -(-total_bytes // target_file_bytes))
 
 
+def _write_packed(spark: SparkSession, sources: Sequence[str], target: str, target_file_bytes: int) -> None:
+    """Write the rows of Parquet files or folders again, in files of up to about the target size.
+
+    Each task reads as many old files as fill a new one.  No row is shuffled, as rows in transit take several times
+    the space that they take in a Parquet file.
+    """
+    packing = {"maxPartitionBytes": target_file_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
+    with settings(spark, {f"spark.sql.files.{k}": str(v) for k, v in packing.items()}):
+        spark.read.parquet(*sources).write.mode("errorifexists").parquet(target)
+
+
 def compact(
     spark: SparkSession,
     source: str,
@@ -108,16 +120,13 @@ def compact(
 ) -> None:
     """Rewrite a table fragmented into small files as fewer large ones at a new location.
 
-    Readers of ``source`` are undisturbed.  The rows are read in parallel and
-    dealt evenly over as few files as stay within the target size.  For a partitioned table the rewrite goes through the rebalancing shuffle,
+    Readers of ``source`` are undisturbed.  Each new file takes the rows of some old ones.  For a partitioned table the rewrite goes through the rebalancing shuffle,
     so a partition value holding a large share of the rows is written by several tasks.
     """
-    total_bytes = sum(f.size for f in files.data_files(spark, source))
-    df = spark.read.parquet(source)
     if partition_cols:
-        write_rebalanced(df, target, partition_cols, target_file_bytes)
+        write_rebalanced(spark.read.parquet(source), target, partition_cols, target_file_bytes)
         return
-    df.repartition(files_for(total_bytes, target_file_bytes)).write.mode("errorifexists").parquet(target)
+    _write_packed(spark, [source], target, target_file_bytes)
 
 
 class AutoCompactingTable:
@@ -157,8 +166,7 @@ class AutoCompactingTable:
     def _compact_partition(self, part: str, old: list[files.FileInfo]) -> None:
         part_dir = f"{self.path}/{part}"
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:8]}"
-        rows = self.spark.read.parquet(*[f.path for f in old])
-        rows.repartition(files_for(sum(f.size for f in old), self.target_file_bytes)).write.parquet(staging)
+        _write_packed(self.spark, [f.path for f in old], staging, self.target_file_bytes)
         new = files.data_files(self.spark, staging)
         # Move the compacted file in before removing the files it replaces: a crash in between can
         # leave rows twice (visible, repairable) but never loses them.  There is no transaction log.

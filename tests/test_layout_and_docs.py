@@ -211,3 +211,20 @@ def test_books_per_genre_counts_every_book(spark, odd_dir):
 
 def test_no_compacted_file_holds_more_than_the_target_size():
     assert [layout.files_for(n, 100) for n in (0, 1, 100, 101, 199, 201)] == [1, 1, 1, 2, 2, 3]
+
+
+def test_compaction_shuffles_no_rows_and_fills_files(spark, scratch):
+    spark.range(0, 200_000, numPartitions=40).withColumn("v", F.rand(1)).write.parquet(f"{scratch}/frag")
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/frag/*.parquet"))
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "compaction")
+    try:
+        layout.compact(spark, f"{scratch}/frag", f"{scratch}/compact", target_file_bytes=size // 3)
+    finally:
+        context._jsc.clearJobGroup()
+    jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup(scratch)]
+    assert jobs and all(len(j.stageIds) == 1 for j in jobs)
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{scratch}/compact/*.parquet")]
+    assert len(sizes) == 4 and sorted(sizes)[1] > size // 4 and max(sizes) < size // 2
+    assert spark.read.parquet(f"{scratch}/compact").exceptAll(spark.read.parquet(f"{scratch}/frag")).isEmpty()
+    assert spark.read.parquet(f"{scratch}/compact").count() == 200_000
