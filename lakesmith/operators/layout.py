@@ -208,8 +208,7 @@ class LoadedTable:
     def compact(self) -> None:
         """Rewrite what has been loaded so far in files of the target size.  Streams must have taken it."""
         old, new = self._parts, self._next("compacted")
-        size = sum(f.size for path in old for f in files.data_files(self.spark, path))
-        self.spark.read.parquet(*old).repartition(files_for(size)).write.parquet(new)
+        _write_packed(self.spark, old, new, DEFAULT_TARGET_FILE_BYTES)
         self._parts = [new]
         for path in old:
             files.delete(self.spark, path)

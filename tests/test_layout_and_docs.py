@@ -228,3 +228,17 @@ def test_compaction_shuffles_no_rows_and_fills_files(spark, scratch):
     assert len(sizes) == 4 and sorted(sizes)[1] > size // 4 and max(sizes) < size // 2
     assert spark.read.parquet(f"{scratch}/compact").exceptAll(spark.read.parquet(f"{scratch}/frag")).isEmpty()
     assert spark.read.parquet(f"{scratch}/compact").count() == 200_000
+
+
+def test_loaded_tables_compact_without_a_shuffle(spark, scratch):
+    table, context = layout.LoadedTable(spark, scratch), spark.sparkContext
+    table.append(spark.range(1000))
+    table.append(spark.range(500))
+    context.setJobGroup(table.path, "compaction")
+    try:
+        table.compact()
+    finally:
+        context._jsc.clearJobGroup()
+    jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup(table.path)]
+    assert jobs and all(len(j.stageIds) == 1 for j in jobs)
+    assert table.read().count() == 1500
