@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmith.functions import times
-from lakesmith.session import qualified, use_utc, work_dir
+from lakesmith.session import qualified, settings, use_utc, work_dir
 from lakesmith.sources.tables import READINGS_SCHEMA, read_table, stream_table
 from lakesmith.streaming import ingest, rate, routing, stateful
 from lakesmith.streaming.rowsink import PartitionFileWriter
 from lakesmith.streaming.runs import run_to_end, with_trigger
 
+# Dates that a task writes at the same time; only rows of further dates are sorted first, in memory.
+OPEN_DATES = 64
 ROUTE_COLUMNS = ["device_id", "timestamp", "humidity", "source_file"]
 PARITY_ROUTES = {"even": "even", "odd": "odd"}
 
@@ -39,7 +41,8 @@ def partitioned_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
         times.whole_seconds_instant("timestamp").alias("event_timestamp"),
         times.utc_date("timestamp").alias("event_date"),
     )
-    ingest.append_stream(df, f"{root}/table", f"{root}/checkpoint", partition_by=["event_date"], name="readings_by_event_date")
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DATES)}):
+        ingest.append_stream(df, f"{root}/table", f"{root}/checkpoint", partition_by=["event_date"], name="readings_by_event_date")
     schema = StructType(READINGS_SCHEMA.fields + [df.schema["event_timestamp"], df.schema["event_date"]])
     return spark.read.schema(schema).parquet(f"{root}/table")
 

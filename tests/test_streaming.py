@@ -2,13 +2,14 @@
 arrival, late rows under a watermark, closed windows, replay-safe writers and routing."""
 
 import os
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakesmith.plans import pipelines
+from lakesmith.plans import pipelines, streams
 from lakesmith.streaming import ingest, routing, stateful, tracking
 from lakesmith.streaming.rowsink import PartitionFileWriter
 
@@ -257,3 +258,19 @@ def test_the_number_of_batches_does_not_grow_with_the_files(spark, scratch):
         land(f"{scratch}/landing", f"{i}.parquet", [(i % 2, i, "t")], 1_000_000 + i)
     assert ingest.files_per_batch(spark, f"{scratch}/landing", least=2, batches=3) == 3
     assert ingest.files_per_batch(spark, f"{scratch}/landing", least=2, batches=9) == 2
+
+
+def test_trackers_tell_streams_apart(spark, scratch):
+    """Events of other streams of the session must not pass for those that a job waits for."""
+    tracker = tracking.TerminationTracker(spark, f"{scratch}/log")
+    for stream, run in (("other", "1"), ("other", "2"), ("mine", "3")):
+        tracker.onQueryTerminated(SimpleNamespace(id=stream, runId=run, exception=None))
+    assert tracker.stored["mine"] == 1 and tracker.stored["other"] == 2
+
+
+def test_stream_by_date_writes_dates_without_sorting(spark, sf_dir, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, append = spark.conf.get(name), ingest.append_stream
+    monkeypatch.setattr(ingest, "append_stream", lambda *a, **b: (seen.append(int(spark.conf.get(name))), append(*a, **b))[1])
+    assert streams.partitioned_by_date(spark, sf_dir).count() == spark.read.parquet(f"{sf_dir}/device_readings.parquet").count()
+    assert seen[0] > 31 and spark.conf.get(name) == before
