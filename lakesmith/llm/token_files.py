@@ -10,7 +10,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +35,20 @@ LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
     """Distinct ids by falling frequency, control bytes and data bytes."""
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < BLOCK_IDS:  # a count for every id that there may be is quicker than sorting them
+        counts, places = np.bincount(ids), ids
+        distinct = np.flatnonzero(counts)
+        counts = counts[distinct]
+    else:
+        distinct, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
-    ranks = rank[inverse]
+    if places is ids:
+        every = np.zeros(int(distinct[-1]) + 1 if len(distinct) else 0, np.uint32)
+        every[distinct] = rank
+        rank = every
+    ranks = rank[places]
     size = 1 + (ranks >> 8 > 0).astype(np.int64) + (ranks >> 16 > 0) + (ranks >> 24 > 0)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[: len(ids)] = size - 1
@@ -99,16 +108,20 @@ class WordEncoder:
         lists = pc.ascii_split_whitespace(texts)
         coded = pc.list_flatten(lists).dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in words if w not in self.memo]
+        numbers = np.fromiter(map(self.memo.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
         if len(self.memo) + len(new) > MEMO_WORDS:
             self.forget()
-            new = words
-        if new:
-            self._learn(new)
-        use = np.fromiter(map(self.memo.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
+            new = np.arange(len(words))
+        if len(new):
+            numbers[new] = np.arange(len(self.memo), len(self.memo) + len(new))
+            self._learn([words[i] for i in new])
+        use = numbers[coded.indices.to_numpy()]
         count = self.sizes[use]
         before = np.cumsum(count) - count
-        ids = self.ids[np.arange(count.sum()) + np.repeat(self.starts[use] - before, count)]
+        at = np.repeat(self.starts[use] - before, count)
+        at += np.arange(len(at))
+        ids = self.ids[at]
         parent = pc.list_parent_indices(lists).to_numpy()
         return np.bincount(parent, weights=count, minlength=len(texts)).astype(np.int64), ids
 
