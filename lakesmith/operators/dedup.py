@@ -1,6 +1,6 @@
 """Batch de-duplication and latest-row-per-key operators.
 
-All of them are aggregations with a map-side partial step, so a key that holds a large share of the
+Those by key are aggregations with a map-side partial step, so a key that holds a large share of the
 rows is combined inside each input task before the shuffle and never lands whole on one reducer.
 """
 
@@ -10,6 +10,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DoubleType, FloatType
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact copies collapse to one row.
+
+    Rows are dealt out before they are compared.  Otherwise every input task would first keep all of its different
+    rows in memory, which are nearly all rows where copies are few.
+    """
+    # Zeros of either sign are equal, and so are all NaN: Spark rewrites such columns before it compares them.
+    keys = [f.name for f in df.schema if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, (FloatType, DoubleType))]
+    return df.repartition(*(F.col(f"`{k}`") for k in keys)).distinct() if keys else df.distinct()
 
 
 def duplicate_identities(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakesmith.functions import times
 from lakesmith.functions.names import fold_name, matching_name, normalize_name, register_normalize_name
 from lakesmith.functions.temperatures import create_to_celsius
-from lakesmith.operators.dedup import duplicate_identities
+from lakesmith.operators.dedup import distinct_rows, duplicate_identities
 from lakesmith.operators.ranking import rank_within
 from lakesmith.session import use_utc, work_dir
 from lakesmith.sources.tables import READING_COLUMNS, read_table
@@ -29,7 +29,7 @@ def _epoch_ms(ts: dt.datetime) -> int:
 
 def readings_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact copies collapse to one row; rows differing in any column (even the landing file) stay."""
-    return _readings(spark, tables_dir).select(*READING_COLUMNS).distinct()
+    return distinct_rows(_readings(spark, tables_dir).select(*READING_COLUMNS))
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

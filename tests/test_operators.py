@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakesmith.operators import merge
-from lakesmith.operators.dedup import duplicate_identities, latest_per_key, rows_at_max
+from lakesmith.operators.dedup import distinct_rows, duplicate_identities, latest_per_key, rows_at_max
 from lakesmith.operators.ranking import rank_within
 
 
@@ -15,6 +15,14 @@ def rows(df, *cols):
     return sorted((tuple(r[c] for c in (cols or df.columns)) for r in df.collect()), key=repr)
 
 
+def test_distinct_rows_deal_out_rows_before_comparing_them(spark):
+    df = spark.createDataFrame([(1, 0.0), (1, -0.0), (None, 1.5), (None, 1.5), (2, float("nan")), (2, float("nan"))], "id int, x double")
+    found = distinct_rows(df)
+    assert sorted(map(str, found.collect())) == sorted(map(str, df.distinct().collect())) and found.count() == 3
+    plan = distinct_rows(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_duplicates_distinct_and_rank_ties(spark):
     df = spark.createDataFrame([(1,), (2,), (1,)], "id int")
     assert rows(df.distinct()) == sorted([(1,), (2,)], key=repr)
