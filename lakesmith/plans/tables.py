@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.operators import layout
 from lakesmith.operators.audit import AuditedTable
+from lakesmith.operators.dedup import distinct_rows
 from lakesmith.plans.readings import load_id
 from lakesmith.session import use_utc, work_dir
 from lakesmith.sources import files
@@ -77,7 +78,7 @@ def compact_auto(spark: SparkSession, tables_dir: str, writes: int = 6, min_file
     loads = spark.read.parquet(f"{root}/loads")
     if files_per_write is None:
         size = sum(f.size for f in files.data_files(spark, f"{root}/loads"))
-        files_per_write = max(2, -(-size // (writes * layout.DEFAULT_TARGET_FILE_BYTES)))
+        files_per_write = max(2, layout.files_for(size, writes * layout.DEFAULT_TARGET_FILE_BYTES))
     table = layout.AutoCompactingTable(spark, root, "lcd", min_files)
     for load in range(writes):
         part = loads.where(F.col("_load") == load).select("lcd", "device_id", "timestamp", "source_file")
@@ -100,7 +101,7 @@ def write_audit_history(spark: SparkSession, tables_dir: str, cutoff: dt.datetim
     table.write(r.where(early), "errorifexists")
     table.write(r.where(~early), "append")
     table.write(r.where(F.lit(False)), "append")
-    table.write(spark.read.parquet(table.path).distinct(), "overwrite")
+    table.write(distinct_rows(spark.read.parquet(table.path)), "overwrite")
     return table.history().select("version", "operation", "num_output_rows")
 
 
