@@ -144,30 +144,62 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     )
 
 
-def between_components(inside: DataFrame, some: bool) -> DataFrame:
-    """Pairs of documents that share a bucket but not a component ``c``.
+# Documents as similar as that differ in few of the lowest bits of their registers.
+SIMILAR_BITS = f"bit_count(low_bits ^ low_bits_x) + bit_count(high_bits ^ high_bits_x) <= {MOST_BITS_APART}"
 
-    One of the two is always outside the bucket's largest component.  With ``some``, the other one is among
-    up to 16 documents of the largest; else all are paired.
+
+def between_components(inside: DataFrame, similar: str, some: bool) -> DataFrame:
+    """Pairs of documents that share a ``key`` but not a component ``c``, and for which ``similar`` holds.
+
+    One of the two is always outside the key's largest component.  With ``some``, the other one is among
+    up to four documents of the largest; else all are paired.  ``similar`` names the columns of one document as
+    they are, and those of the other one with ``_x``.
     """
     largest = inside.groupBy("key", "c").count().groupBy("key").agg(
         F.count("*").alias("parts"), F.max_by("c", F.struct("count", "c")).alias("largest")
     ).where("parts > 1").drop("parts")
     rows = inside.join(largest, "key")
-    rest = rows.where("c <> largest").select(
-        "key", *(F.col(c).alias(f"{c}_x") for c in ("doc_id", "c", "low_bits", "high_bits")))
+    rest = rows.where("c <> largest").select("key", *(F.col(c).alias(f"{c}_x") for c in inside.columns if c != "key"))
     if some:
         rows = rows.where("c = largest").join(
-            rows.where("c = largest").groupBy("key", F.expr("pmod(xxhash64(doc_id), 16)"))
+            rows.where("c = largest").groupBy("key", F.expr("pmod(xxhash64(doc_id), 4)"))
             .agg(F.min("doc_id").alias("doc_id")).select("key", "doc_id"), ["key", "doc_id"])
     return (
-        rest.join(rows, "key").where("c_x <> c and (c = largest or doc_id_x < doc_id)")
-        .where(F.expr("bit_count(low_bits ^ low_bits_x) + bit_count(high_bits ^ high_bits_x)") <= MOST_BITS_APART)
+        rest.join(rows, "key").where("c_x <> c and (c = largest or doc_id_x < doc_id)").where(similar)
         .select(F.least("doc_id_x", "doc_id").alias("a"), F.greatest("doc_id_x", "doc_id").alias("b"))
         .distinct()
     )
 
 
+def rare_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest shingles of every text that other components ``c`` have too: ``key, doc_id, c, size, place``.
+
+    All shingles are put in one order: first those of a single component, then the others by the number of texts
+    that have them.  ``place`` counts the text's shingles before this one.  Texts that are ``percent`` % similar share
+    one of the first ``100 - percent`` % of their shingles, so a passage that many texts have in common brings together
+    only texts that hold little else.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            sets = pa.array([s.view(np.int64) for s in shingle_sets(batch["text"], width)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["c"], batch["text_id"], sets], names=["doc_id", "c", "text_id", "keys"]
+            )
+
+    texts = docs.select("doc_id", "c", F.xxhash64("text").alias("text_id"), "text").dropDuplicates(["doc_id", "text_id"])
+    sets = written(texts.mapInArrow(run, "doc_id long, c long, text_id long, keys array<long>"), "shingles")
+    each = sets.select("doc_id", "c", "text_id", F.size("keys").alias("size"), F.explode("keys").alias("key"))
+    common = each.groupBy("key").agg(F.count("*").alias("texts"), F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high")
+    ordered = each.join(common, "key").groupBy("doc_id", "c", "text_id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "key"))).alias("shared"))
+    return (
+        ordered.select("doc_id", "c", "size", (F.col("size") - F.size("shared")).alias("own"), F.posexplode("shared"))
+        .select("col.key", "doc_id", "c", "size", (F.col("own") + F.col("pos")).alias("place"))
+        .where(f"100 * place <= {100 - percent} * size")
+    )
+
+
 def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are at least ``percent`` % similar.
 
@@ -181,8 +213,9 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     Documents with equal sets form a class, and only its smallest ``doc_id`` takes part in the search.
     In a bucket of similar classes not every pair is tried: first each class is compared with a few
-    pivots, which joins nearly all of a large group; after that, only pairs from different components
-    are compared, each of them.  So no link between components is lost and none within is spent.
+    pivots, which joins nearly all of a large group; after that, documents from different components are
+    compared if they share a rare shingle, as all linked ones do.  So no link between components is lost and
+    none within is spent.
     """
     threshold = percent / 100
     sketch = written(sketches(docs, width), "sketches")
@@ -229,13 +262,21 @@ def near_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     links = written(links.union(confirmed(crossing, texts, width, percent)), "links")
     found = written(components(links), "components")
 
-    # In buckets that still hold several components, compare all but the largest with some rows of it, and
-    # what this leaves over with every other row.
-    for some in (True, False):
-        inside = written(label(shared, "doc_id", "c"), "inside")
-        across = written(estimated(between_components(inside, some), single, threshold), "across")
-        links = written(links.union(confirmed(across, texts, width, percent)), "links")
-        found = written(components(links), "components") if some else None
+    # In buckets that still hold several components, compare all but the largest with some rows of it.
+    inside = written(label(shared, "doc_id", "c"), "inside")
+    across = written(estimated(between_components(inside, SIMILAR_BITS, some=True), single, threshold), "across")
+    links = written(links.union(confirmed(across, texts, width, percent)), "links")
+    found = written(components(links), "components")
+
+    # What this leaves over is compared with every document of another component that shares a rare shingle.  From a
+    # shared one on, both sets must still have room for as many common shingles as the similarity takes.
+    inside = label(shared, "doc_id", "c")
+    split = inside.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high")
+    apart = inside.join(split, "key", "left_semi").select("doc_id", "c").distinct()
+    rare = written(rare_shingles(texts.join(apart, "doc_id"), width, percent), "rare")
+    room = f"{100 + percent} * least(size - place, size_x - place_x) >= {percent} * (size + size_x)"
+    across = written(estimated(between_components(rare, room, some=False), single, threshold), "across")
+    links = written(links.union(confirmed(across, texts, width, percent)), "links")
     found = components(links.union(same_id))
     return (
         sketch.select("doc_id", "n_shingles")

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from lakesmith.llm import near_documents as module
 from lakesmith.llm.near_documents import COLLISION, REGISTERS, near_documents, registers
 from lakesmith.llm.tables import components
 from lakesmith.llm.words import shingle_sets
@@ -58,6 +59,24 @@ def test_components_match_comparison_of_all_pairs(spark):
         assert got == brute_force(rows, width, 80)
 
 
+def test_a_common_passage_does_not_pair_all_its_texts(spark, monkeypatch):
+    # Invented texts: all hold the same 60 words; most have 20 to 30 of their own, some few enough to be alike.
+    passage = " ".join(f"p{i}" for i in range(60))
+    own = [2 if i % 20 == 0 else 20 + i % 11 for i in range(400)]
+    rows = [(i, passage + "".join(f" w{i}x{k}" for k in range(n))) for i, n in enumerate(own)]
+    tried = []
+
+    def counted(pairs, *args):
+        tried.append(pairs.count())
+        return estimated(pairs, *args)
+
+    estimated = module.estimated
+    monkeypatch.setattr(module, "estimated", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_force(rows, 5, 80)
+    assert sum(tried) < 20 * len(rows)
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_documents(empty).count() == 0
