@@ -41,5 +41,8 @@ def left_over(line, fitted, schema: StructType) -> Column:
     """
     landed, record = F.from_json(_c(line), "map<string,string>"), _c(fitted)
     held = F.array_compact(F.array(*(F.when(record[name].isNotNull(), F.lit(name)) for name in schema.names)))
-    rest = F.map_filter(landed, lambda name, value: value.isNotNull() & ~F.array_contains(held, name))
-    return F.when(~parses(line) | landed.isNull(), F.create_map(F.lit(CORRUPT_RECORD), _c(line))).when(F.size(rest) > 0, rest)
+    # As elements of an array, both are worked out once for a record, not once for each of its values.
+    rest = F.transform(F.array(F.struct(landed.alias("landed"), held.alias("held"))), lambda both: F.map_filter(
+        both["landed"], lambda name, value: value.isNotNull() & ~F.array_contains(both["held"], name)))
+    broken = F.create_map(F.lit(CORRUPT_RECORD), _c(line))
+    return F.when(~parses(line) | landed.isNull(), broken).otherwise(F.get(F.filter(rest, lambda values: F.size(values) > 0), F.lit(0)))

@@ -2,7 +2,12 @@
 
 import json
 import os
+import time
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from lakesmith.functions.json_paths import left_over
 from lakesmith.plans.pipelines import drifting_landing
 from lakesmith.plans.readings import identified_by_name
 
@@ -43,3 +48,15 @@ def test_names_match_without_accents_case_and_outer_space(spark, scratch):
     got = sorted((tuple(r) for r in identified_by_name(spark, scratch).collect()), key=repr)
     want = [(i, name, 1, "f", "name" if i else "none") for name, i in names.items()] * 2
     assert got == sorted(want + [(99, "twin", None, None, "reported"), (99, None, 1, None, "reported")], key=repr)
+
+
+def test_time_for_left_over_values_follows_the_fields(spark):
+    # Made-up records of 200 fields, one of them with text for a number.
+    names = [f"f{i}" for i in range(200)]
+    line = json.dumps(dict.fromkeys(names, 1) | {"f7": "45%"})
+    schema = StructType([StructField(name, LongType()) for name in names])
+    rows = spark.range(4000).select(F.concat(F.lit(line), F.expr("space(int(id % 9))")).alias("value"))
+    rows = rows.withColumn("record", F.from_json("value", schema))
+    start = time.monotonic()
+    assert [tuple(r) for r in rows.groupBy(F.to_json(left_over("value", "record", schema))).count().collect()] == [('{"f7":"45%"}', 4000)]
+    assert time.monotonic() - start < 20
