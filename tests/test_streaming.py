@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakesmith.plans import pipelines, streams
-from lakesmith.streaming import ingest, routing, stateful, tracking
+from lakesmith.streaming import ingest, routing, runs, stateful, tracking
 from lakesmith.streaming.rowsink import PartitionFileWriter
 
 SCHEMA = StructType([StructField("k", LongType()), StructField("ts", LongType()), StructField("tag", StringType())])
@@ -238,6 +238,19 @@ def test_rate_limited_hops_take_one_file_per_batch(spark, scratch):
     assert hop1 >= 4 and hop2 >= 4
 
 
+def test_streams_on_a_local_disk_write_light_logs(spark, scratch):
+    seen = []
+
+    def look(batch, batch_id):
+        seen.append(batch.sparkSession.conf.get(runs.CHECKPOINT_WRITER, None))
+
+    land(f"{scratch}/landing", "a.parquet", [(1, 1, "x")], 1_000_000)
+    for run in range(2):
+        ingest.foreach_batch_stream(ingest.file_stream(spark, f"{scratch}/landing", SCHEMA), look, f"{scratch}/checkpoint-{run}")
+    assert seen == [runs.LOCAL_DISK[runs.CHECKPOINT_WRITER]] * 2
+    assert spark.conf.get(runs.CHECKPOINT_WRITER, None) is None
+
+
 def test_latest_per_key_table_replay_is_harmless(spark, scratch):
     from lakesmith.streaming.changes import LatestPerKeyTable
 
